@@ -1,0 +1,87 @@
+"""Every report with an exact definition matches its reference SQL.
+
+Runs each Spark job on the 0.01 scale tables and on the small table set with
+nulls, repeated rows and repeated keys, and compares the rows (as a
+multiset) with the reference statement run by DuckDB on the same files.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from cityflow.plans import cleaning, geo, invoices, orders, records, sales, text
+from cityflow.plans import messages as msgs
+from cityflow.plans import reference_sql as ref
+from cityflow.streaming import jobs as streams
+from tests.compare import assert_same
+from tests.conftest import duck
+
+CASES = {
+    "record_audit": (records.record_audit, ref.RECORD_AUDIT_SQL),
+    "latest_records_preview": (records.latest_records_preview, ref.LATEST_RECORDS_PREVIEW_SQL),
+    "redelivered_records": (records.redelivered_records, ref.REDELIVERED_RECORDS_SQL),
+    "batch_offset_ranges": (records.batch_offset_ranges, ref.BATCH_OFFSET_RANGES_SQL),
+    "malformed_records": (records.malformed_records, ref.MALFORMED_RECORDS_SQL),
+    "message_parse": (records.message_parse, ref.MESSAGE_PARSE_SQL),
+    "lang_by_city": (msgs.lang_by_city, ref.LANG_BY_CITY_SQL),
+    "city_hourly_trend": (msgs.city_hourly_trend, ref.CITY_HOURLY_TREND_SQL),
+    "city_spelling_variants": (msgs.city_spelling_variants, ref.CITY_SPELLING_VARIANTS_SQL),
+    "retweet_rate_by_city_day": (msgs.retweet_rate_by_city_day, ref.RETWEET_RATE_BY_CITY_DAY_SQL),
+    "late_messages": (msgs.late_messages, ref.LATE_MESSAGES_SQL),
+    "user_activity": (msgs.user_activity, ref.USER_ACTIVITY_SQL),
+    "message_word_count": (msgs.message_word_count, ref.MESSAGE_WORD_COUNT_SQL),
+    "messages_in_box": (geo.messages_in_box, ref.MESSAGES_IN_BOX_SQL),
+    "messages_by_box": (geo.messages_by_box, ref.MESSAGES_BY_BOX_SQL),
+    "message_ingest_publish": (geo.message_ingest_publish, ref.MESSAGE_INGEST_PUBLISH_SQL),
+    "city_kpi_upsert": (streams.city_kpi_upsert, ref.CITY_KPI_UPSERT_SQL),
+    "city_window_counts_stream": (streams.city_window_counts_stream, ref.CITY_WINDOW_COUNTS_STREAM_SQL),
+    "message_dedup_stream": (streams.message_dedup_stream, ref.MESSAGE_DEDUP_STREAM_SQL),
+    "sales_lines": (sales.sales_lines, ref.SALES_LINES_SQL),
+    "revenue_by_city": (sales.revenue_by_city, ref.REVENUE_BY_CITY_SQL),
+    "sales_report": (sales.sales_report, ref.SALES_REPORT_SQL),
+    "sales_report_csv_export": (sales.sales_report_csv_export, ref.SALES_REPORT_SQL),
+    "state_revenue_window": (sales.state_revenue_window, ref.STATE_REVENUE_WINDOW_SQL),
+    "revenue_by_product_group": (sales.revenue_by_product_group, ref.REVENUE_BY_PRODUCT_GROUP_SQL),
+    "top_products_by_state": (sales.top_products_by_state, ref.TOP_PRODUCTS_BY_STATE_SQL),
+    "daily_revenue_by_state": (sales.daily_revenue_by_state, ref.DAILY_REVENUE_BY_STATE_SQL),
+    "orphan_order_lines": (sales.orphan_order_lines, ref.ORPHAN_ORDER_LINES_SQL),
+    "revenue_by_campaign": (orders.revenue_by_campaign, ref.REVENUE_BY_CAMPAIGN_SQL),
+    "revenue_by_payment_month": (orders.revenue_by_payment_month, ref.REVENUE_BY_PAYMENT_MONTH_SQL),
+    "customer_order_summary": (orders.customer_order_summary, ref.CUSTOMER_ORDER_SUMMARY_SQL),
+    "order_zipcode_check": (orders.order_zipcode_check, ref.ORDER_ZIPCODE_CHECK_SQL),
+    "order_units_per_line": (orders.order_units_per_line, ref.ORDER_UNITS_PER_LINE_SQL),
+    "order_ten_minute_windows": (orders.order_ten_minute_windows, ref.ORDER_TEN_MINUTE_WINDOWS_SQL),
+    "orders_clean_load": (orders.orders_clean_load, ref.ORDERS_CLEAN_LOAD_SQL),
+    "orders_orc_export": (orders.orders_orc_export, ref.ORDERS_ORC_EXPORT_SQL),
+    "invoice_country_revenue": (invoices.invoice_country_revenue, ref.INVOICE_COUNTRY_REVENUE_SQL),
+    "invoice_cancellations": (invoices.invoice_cancellations, ref.INVOICE_CANCELLATIONS_SQL),
+    "customer_invoice_recency": (invoices.customer_invoice_recency, ref.CUSTOMER_INVOICE_RECENCY_SQL),
+    "invoice_discount_tiers": (invoices.invoice_discount_tiers, ref.INVOICE_DISCOUNT_TIERS_SQL),
+    "invoice_daily_totals": (invoices.invoice_daily_totals, ref.INVOICE_DAILY_TOTALS_SQL),
+    "invoice_calendar": (invoices.invoice_calendar, ref.INVOICE_CALENDAR_SQL),
+    "product_features": (cleaning.product_features, ref.PRODUCT_FEATURES_SQL),
+    "product_ids_without_five_digits": (cleaning.product_ids_without_five_digits,
+                                        ref.PRODUCT_IDS_WITHOUT_FIVE_DIGITS_SQL),
+    "product_catalog_validation": (cleaning.product_catalog_validation, ref.PRODUCT_CATALOG_VALIDATION_SQL),
+    "phone_validation": (cleaning.phone_validation, ref.PHONE_VALIDATION_SQL),
+    "phone_validation_sql": (cleaning.phone_validation_sql, ref.PHONE_VALIDATION_SQL_SQL),
+    "contact_phone_report": (cleaning.contact_phone_report, ref.CONTACT_PHONE_REPORT_SQL),
+    "repair_integer_columns": (cleaning.repair_integer_columns, ref.REPAIR_INTEGER_COLUMNS_SQL),
+    "line_features": (text.line_features, ref.LINE_FEATURES_SQL),
+    "tokens_containing": (text.tokens_containing, ref.TOKENS_CONTAINING_SQL),
+    "line_token_filters": (text.line_token_filters, ref.LINE_TOKEN_FILTERS_SQL),
+    "first_token_counts": (text.first_token_counts, ref.FIRST_TOKEN_COUNTS_SQL),
+    "text_length_profile": (text.text_length_profile, ref.TEXT_LENGTH_PROFILE_SQL),
+    "repeated_lines": (text.repeated_lines, ref.REPEATED_LINES_SQL),
+    "text_file_stats": (text.text_file_stats, ref.TEXT_FILE_STATS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+
+    tables = str(data_root() / folder)
+    job, sql = CASES[name]
+    assert_same(job(spark, tables), duck(tables), sql)
