@@ -40,43 +40,55 @@ def _parse_struct(fields: list[str], extra: list[T.StructField]) -> T.StructType
 
 def parse_records(records: DataFrame, fields: list[str] | None = None,
                   extra: list[T.StructField] | None = None,
-                  keep: list[str] | None = None) -> DataFrame:
+                  keep: list[str] | None = None, only_messages: bool = False) -> DataFrame:
     """Parse every record whose value is neither null nor empty.
 
     Returns ``keep`` columns (default: all record columns), the requested
     message ``fields`` (default: all 15, in declared order), any ``extra``
-    undeclared fields, and ``malformed`` — true when the value is not a JSON
-    object, in which case every field is null.
+    undeclared fields, ``malformed`` — true when the value is not a JSON
+    object, in which case every field is null — and ``_text``, the value as
+    text. With ``only_messages`` the malformed rows are dropped, and so are
+    the ``malformed`` and ``_text`` columns.
+
+    Each value is parsed once. Rows are emitted through a generator rather
+    than filtered: a filter on parsed fields would be pushed below the parse
+    by the optimizer and re-parse the value once per field it mentions.
     """
     fields = list(MESSAGE_FIELDS if fields is None else fields)
     extra = list(extra or [])
     keep = list(records.columns if keep is None else keep)
     schema = _parse_struct(fields, extra)
-    text = value_text("value")
     names = fields + [f.name for f in extra]
+    text = value_text("value")
     present = records.where(F.col("value").isNotNull() & (F.length("value") > 0))
+    base = [F.col(c) for c in keep] + [text.alias("_text")]
     if names:
-        parsed = present.select(*[F.col(c) for c in keep], text.alias("_text"),
-                                F.from_json(text, schema).alias("_m"))
+        parsed = present.select(*base, F.from_json(text, schema).alias("_m"))
         all_null = reduce(lambda a, b: a & b, [F.col("_m")[n].isNull() for n in names])
     else:
-        parsed = present.select(*[F.col(c) for c in keep], text.alias("_text"))
+        parsed = present.select(*base)
         all_null = F.lit(True)
+    # json_object_keys is null exactly when the text is not a JSON object; it
+    # is only evaluated when no requested field came back.
     malformed = F.when(all_null, F.json_object_keys("_text").isNull()).otherwise(F.lit(False))
-    cols = [F.col(c) for c in keep]
+    cols = [F.col(c).alias(c) for c in keep]
     for n in names:
         v = F.col("_m")[n]
         if n == "event_date":
             v = strict_date(v)
         cols.append(v.alias(n))
-    return parsed.select(*cols, malformed.alias("malformed"), F.col("_text"))
+    if only_messages:
+        rows = F.when(~malformed, F.array(F.struct(*cols)))
+    else:
+        rows = F.array(F.struct(*cols, malformed.alias("malformed"), F.col("_text").alias("_text")))
+    return parsed.select(F.inline(rows))
 
 
 def messages(records: DataFrame, fields: list[str] | None = None,
              extra: list[T.StructField] | None = None,
              keep: list[str] | None = None) -> DataFrame:
     """Records whose value is a JSON object, with the requested fields parsed."""
-    return parse_records(records, fields, extra, keep).where(~F.col("malformed")).drop("malformed", "_text")
+    return parse_records(records, fields, extra, keep, only_messages=True)
 
 
 def retweeted(c: str = "retweetCount") -> Column:

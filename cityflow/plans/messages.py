@@ -167,11 +167,18 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 50) -> DataF
 
 # --- Sketches and samples ------------------------------------------------------------
 
-def approx_distinct_users_by_city(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per city (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_users_by_city(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per city from a mergeable HyperLogLog sketch.
+
+    Each task builds one sketch per city and the sketches are unioned after
+    the shuffle, so memory per city is fixed (2^lg_config_k registers)
+    whatever the number of users. With ``lg_config_k=14`` the relative
+    standard error is about 0.8%; small cities are counted in the sketch's
+    exact list mode.
+    """
     m = _messages(spark, tables_dir, ["userid", "City"], keep=())
-    return m.groupBy(F.col("City").alias("city")).agg(
-        F.approx_count_distinct("userid", rsd).alias("approx_users"))
+    out = m.groupBy(F.col("City").alias("city")).agg(F.hll_sketch_agg("userid", lg_config_k).alias("__sketch"))
+    return out.select("city", F.hll_sketch_estimate("__sketch").alias("approx_users"))
 
 
 def followers_quantiles_by_city(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:

@@ -88,10 +88,11 @@ def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Records whose value is null, empty or not a JSON object, with a reason."""
-    parsed = parse_records(records, fields=[], keep=["topic", "partition", "offset", "timestamp"])
-    bad = parsed.where(F.col("malformed")).select(
+    text = value_text("value")
+    present = records.where(F.col("value").isNotNull() & (F.length("value") > 0))
+    bad = present.where(F.json_object_keys(text).isNull()).select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrived_at"),
-        F.col("_text").alias("raw_value"), F.lit("malformed").alias("reason"))
+        text.alias("raw_value"), F.lit("malformed").alias("reason"))
     missing = records.where(F.col("value").isNull() | (F.length("value") == 0)).select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrived_at"),
         value_text("value").alias("raw_value"),
