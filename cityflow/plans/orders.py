@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import epoch_bucket
@@ -86,34 +86,44 @@ def order_ten_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Clean load -------------------------------------------------------------------
 
-def split_conflicts(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split orders into (kept, quarantined).
+def flag_conflicts(orders: DataFrame) -> DataFrame:
+    """Orders with ``__status``: 'kept' for one row of each id whose rows all
+    agree (nulls equal to nulls), 'quarantined' for every row of an id whose
+    rows differ, 'repeat' for further copies of a kept row.
 
-    Rows are grouped by ``orderid``; the smallest and largest full row of the
-    group are compared (nulls equal to nulls). Equal means every row agrees:
-    the order is kept once. Otherwise every row of that id is quarantined.
-    Aggregation is partial per task, so a repeated id costs one row per task.
+    Both window functions share one partitioning by ``orderid``, so the
+    table is shuffled once; each window group holds one id's few rows.
     """
     body = F.struct(*[F.col(c) for c in ORDER_FIELDS])
-    grouped = orders.groupBy("orderid").agg(F.min(body).alias("__lo"), F.max(body).alias("__hi"))
-    agree = F.col("__lo").eqNullSafe(F.col("__hi"))
-    kept = grouped.where(agree).select("__lo.*")
-    bad_ids = grouped.where(~agree).select("orderid")
-    quarantined = orders.join(bad_ids, "orderid", "left_semi")
+    by_id = Window.partitionBy("orderid")
+    ordered = by_id.orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_FIELDS])
+    agree = F.min(body).over(by_id).eqNullSafe(F.max(body).over(by_id))
+    first = F.row_number().over(ordered) == 1
+    status = F.when(~agree, F.lit("quarantined")).when(first, F.lit("kept")).otherwise(F.lit("repeat"))
+    return orders.select(*ORDER_FIELDS, status.alias("__status"))
+
+
+def split_conflicts(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split orders into (kept, quarantined); see :func:`flag_conflicts`."""
+    flagged = flag_conflicts(orders)
+    kept = flagged.where(F.col("__status") == "kept").drop("__status")
+    quarantined = flagged.where(F.col("__status") == "quarantined").drop("__status")
     return kept, quarantined
 
 
 def orders_clean_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per order id, quarantining ids whose rows disagree.
 
-    Writes ``orders`` and ``orders_quarantine`` Parquet tables under
-    ``out_dir`` (a fresh folder by default) and returns the kept orders read back.
+    Writes one pass over the orders into ``out_dir`` (a fresh folder by
+    default) as two tables, ``status=kept`` and ``status=quarantined``
+    (conflicting rows with their orderid), and returns the kept orders read
+    back.
     """
     out_dir = out_dir or fresh_path(spark, "orders_clean_load")
-    kept, quarantined = split_conflicts(_orders(spark, tables_dir).select(*ORDER_FIELDS))
-    kept.write.mode("overwrite").parquet(f"{out_dir}/orders")
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/orders_quarantine")
-    return spark.read.parquet(f"{out_dir}/orders")
+    flagged = flag_conflicts(_orders(spark, tables_dir).select(*ORDER_FIELDS))
+    (flagged.where(F.col("__status") != "repeat").withColumnRenamed("__status", "status")
+     .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+    return spark.read.parquet(f"{out_dir}/status=kept").select(*ORDER_FIELDS)
 
 
 # --- Encodings and exports ---------------------------------------------------------

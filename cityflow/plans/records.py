@@ -47,20 +47,35 @@ def latest_records_preview(spark: SparkSession, tables_dir: str, n: int = 20) ->
                            F.col("partition").desc(), F.col("offset").desc()).limit(n))
 
 
+def body_fingerprint(cols: list[str]) -> list[F.Column]:
+    """Two independent 64-bit hashes of the given columns, null markers included.
+
+    Used to tell whether rows agree without moving their (large) bodies
+    through a shuffle: differing fingerprints prove rows differ; equal
+    128-bit fingerprints of different rows are vanishingly unlikely.
+    """
+    nulls = [F.col(c).isNull() for c in cols]
+    h1 = F.xxhash64(*[F.col(c) for c in cols], *nulls)
+    h2 = F.xxhash64(F.lit("cityflow"), *nulls, *[F.col(c) for c in reversed(cols)])
+    return [h1, h2]
+
+
 def redelivered(records: DataFrame) -> DataFrame:
     """Positions (topic, partition, offset) present in more than one row.
 
-    ``identical`` compares the smallest and largest (key, value, timestamp)
-    of the position, so a single aggregation pass decides it.
+    One hash aggregation over the envelope: only fixed-width values (counts,
+    times and body fingerprints) cross the shuffle, never the record bodies.
+    ``identical`` holds when the smallest and largest fingerprints agree.
     """
-    body = F.struct("key", "value", "timestamp")
-    return (
-        records.groupBy("topic", "partition", "offset")
-        .agg(F.count(F.lit(1)).alias("copies"),
-             F.min(body).eqNullSafe(F.max(body)).alias("identical"),
-             F.min("timestamp").alias("first_arrived_at"))
-        .where(F.col("copies") > 1)
-    )
+    h1, h2 = body_fingerprint(["key", "value", "timestamp"])
+    g = (records.select("topic", "partition", "offset", "timestamp", h1.alias("h1"), h2.alias("h2"))
+         .groupBy("topic", "partition", "offset")
+         .agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_arrived_at"),
+              F.min("h1").alias("lo1"), F.max("h1").alias("hi1"),
+              F.min("h2").alias("lo2"), F.max("h2").alias("hi2"))
+         .where(F.col("copies") > 1))
+    identical = (F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2"))
+    return g.select("topic", "partition", "offset", "copies", identical.alias("identical"), "first_arrived_at")
 
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
