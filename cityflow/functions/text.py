@@ -16,6 +16,8 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+NON_WHITE_SPACE_CLASS = "[^" + WHITE_SPACE_CLASS[1:]
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,7 +52,19 @@ def split_single_space(c) -> Column:
 def white_space_words(c) -> Column:
     """Maximal runs of characters that are not Unicode white space."""
     parts = F.split(_col(c), WHITE_SPACE_CLASS + "+", -1)
-    return F.filter(parts, lambda t: t != "")
+    # array_remove is a native expression (code-generated); a lambda filter
+    # would be interpreted row by row.
+    return F.array_remove(parts, "")
+
+
+def word_count(c) -> Column:
+    """Number of white-space-delimited words, counted without building arrays."""
+    return F.regexp_count(_col(c), F.lit(NON_WHITE_SPACE_CLASS + "+"))
+
+
+def words_starting_with(c, prefix_regex: str) -> Column:
+    """Number of words whose first characters match ``prefix_regex``."""
+    return F.regexp_count(_col(c), F.lit(f"(?:^|{WHITE_SPACE_CLASS}){prefix_regex}"))
 
 
 def capitalize_first(c) -> Column:

@@ -75,3 +75,16 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
 
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def spread_for_iterations(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when its scan yields fewer partitions.
+
+    Meant for small derived rows (model features) that iterative algorithms
+    read many times: a large input already has many partitions and is left
+    as it is, so the raw data is never shuffled just for parallelism.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -7,16 +7,18 @@ numbers, independent of data size — reach the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.functions.messages import COORDINATE_FIELDS, messages
-from cityflow.functions.text import white_space_words
+from cityflow.functions.text import word_count, words_starting_with
+from cityflow.operators.grouping import spread_for_iterations
 from cityflow.session import use_utc
 from cityflow.sources.tables import read_table
 
@@ -32,15 +34,14 @@ def message_features(msgs: DataFrame) -> DataFrame:
     ``label`` is 1.0 when the message was retweeted (retweetCount > 0), 0.0
     when not, null when the count is unknown.
     """
-    words = white_space_words("text")
     hour = F.hour("timestamp").cast("double")
     return msgs.select(
         "id", "City", "timestamp",
         F.log1p(F.greatest(F.coalesce("followersCount", F.lit(0)), F.lit(0))).alias("log_followers"),
         F.log1p(F.greatest(F.coalesce("favoriteCount", F.lit(0)), F.lit(0))).alias("log_favorites"),
-        F.coalesce(F.size(words), F.lit(0)).cast("double").alias("words"),
-        F.coalesce(F.size(F.filter(words, lambda w: w.startswith("#"))), F.lit(0)).cast("double").alias("hashtags"),
-        F.coalesce(F.size(F.filter(words, lambda w: w.startswith("@"))), F.lit(0)).cast("double").alias("mentions"),
+        F.coalesce(word_count("text"), F.lit(0)).cast("double").alias("words"),
+        F.coalesce(words_starting_with("text", "#"), F.lit(0)).cast("double").alias("hashtags"),
+        F.coalesce(words_starting_with("text", "@"), F.lit(0)).cast("double").alias("mentions"),
         F.coalesce(F.col("text").startswith("RT @").cast("double"), F.lit(0.0)).alias("is_reply_share"),
         F.sin(hour * 3.141592653589793 / 12).alias("hour_sin"),
         F.cos(hour * 3.141592653589793 / 12).alias("hour_cos"),
@@ -49,14 +50,15 @@ def message_features(msgs: DataFrame) -> DataFrame:
     )
 
 
-def retweet_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def retweet_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="lang_key", outputCol="lang_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["lang_idx"], outputCols=["lang_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="numeric"),
-        StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["numeric_scaled", "lang_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
+        VectorAssembler(inputCols=NUMERIC_FEATURES + ["lang_vec"], outputCol="features"),
+        # Features are standardised inside the fit (coefficients are
+        # reported on the original scale), so no separate scaling pass.
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
+                           standardization=True),
     ])
 
 
@@ -83,12 +85,19 @@ def retweet_classifier(spark: SparkSession, tables_dir: str, train_fraction: flo
     use_utc(spark)
     msgs = messages(read_table(spark, tables_dir, RECORDS), fields=FEATURE_FIELDS, keep=["timestamp"])
     feats = message_features(msgs)
-    span = feats.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    if span["lo"] is None:
-        return score_schema_only(spark)
-    cutoff = span["lo"] + (span["hi"] - span["lo"]) * train_fraction
-    train, new = split_by_arrival(feats, cutoff)
-    model = retweet_pipeline().fit(train.where(F.col("label").isNotNull()))
+    # The feature rows (a dozen numbers each) are kept while the pipeline's
+    # stages make their passes, so the JSON is parsed once for training.
+    cached = spread_for_iterations(spark, feats).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        span = cached.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        if span["lo"] is None:
+            return score_schema_only(spark)
+        cutoff = span["lo"] + (span["hi"] - span["lo"]) * train_fraction
+        train, _ = split_by_arrival(cached, cutoff)
+        model = retweet_pipeline().fit(train.where(F.col("label").isNotNull()))
+    finally:
+        cached.unpersist()
+    _, new = split_by_arrival(feats, cutoff)
     return score(model, new)
 
 
@@ -106,8 +115,12 @@ def message_location_clusters(spark: SparkSession, tables_dir: str, k: int = 8,
     use_utc(spark)
     m = messages(read_table(spark, tables_dir, RECORDS), fields=[], extra=COORDINATE_FIELDS, keep=[])
     pts = m.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+    vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(pts).select("features")
+    cached = spread_for_iterations(spark, vec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(cached)
+    finally:
+        cached.unpersist()
     sizes = model.transform(vec).groupBy("cluster").agg(F.count(F.lit(1)).alias("messages"))
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.functions.text import (capitalize_first, count_suffix, is_blank_control,
-                                     split_single_space, trim_control, white_space_words)
+                                     split_single_space, trim_control, word_count)
 from cityflow.session import use_utc
 from cityflow.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def text_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(is_blank_control("value"), 1)).alias("blank_lines"),
-        F.sum(F.size(white_space_words("value"))).cast("long").alias("words"),
+        F.sum(word_count("value")).cast("long").alias("words"),
         F.sum(F.length("value")).cast("long").alias("chars"))
 
 
