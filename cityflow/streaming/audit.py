@@ -14,6 +14,19 @@ def record_audit_stream(records: DataFrame) -> DataFrame:
     return audit(records)
 
 
+def start_record_audit(records: DataFrame, path: str, checkpoint: str, trigger_seconds: int = 300,
+                       available_now: bool = False) -> StreamingQuery:
+    """Append every arriving record's envelope, key and value text to the Parquet table at ``path``.
+
+    The file sink commits each micro-batch together with the checkpoint, so
+    a restart neither loses nor repeats audit rows.
+    """
+    w = (record_audit_stream(records).writeStream.format("parquet").option("path", path)
+         .option("checkpointLocation", checkpoint).outputMode("append"))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
+    return w.start()
+
+
 def batch_counts(batch: DataFrame, batch_id: int) -> DataFrame:
     """Records per topic and partition in one micro-batch, with the offsets spanned."""
     return batch.groupBy("topic", "partition").agg(

@@ -19,6 +19,7 @@ from cityflow.sources.topics import file_record_stream, table_stream_path
 from cityflow.streaming.city_kpis import (KPI_STREAM_COLUMNS, append_parquet, read_city_kpi_upsert,
                                           read_city_window_counts, start_city_kpi_stream,
                                           start_city_kpi_upsert, start_city_window_counts)
+from cityflow.streaming.audit import start_batch_counts, start_record_audit
 from cityflow.streaming.dedup import read_message_dedup, start_message_dedup
 
 RECORDS = "tweet_records"
@@ -83,3 +84,21 @@ def message_dedup_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     _run(start_message_dedup(_replay(spark, tables_dir), f"{base}/table", f"{base}/checkpoint",
                              available_now=True))
     return read_message_dedup(spark, f"{base}/table")
+
+
+def record_audit_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit every record as it arrives: envelope plus key and value text, appended exactly once."""
+    base = out_dir or fresh_path(spark, "record_audit_stream")
+    _run(start_record_audit(_replay(spark, tables_dir), f"{base}/table", f"{base}/checkpoint",
+                            available_now=True))
+    return spark.read.parquet(f"{base}/table")
+
+
+def record_batch_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per micro-batch, topic and partition: records received and the offsets they span."""
+    base = out_dir or fresh_path(spark, "record_batch_counts")
+    _run(start_batch_counts(_replay(spark, tables_dir), f"{base}/table", f"{base}/checkpoint",
+                            available_now=True))
+    out = spark.read.parquet(f"{base}/table")
+    return out.select(out["batch_id"].cast("long").alias("batch_id"), "topic", "partition", "records",
+                      "min_offset", "max_offset")

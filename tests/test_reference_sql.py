@@ -36,6 +36,7 @@ CASES = {
     "city_kpi_upsert": (streams.city_kpi_upsert, ref.CITY_KPI_UPSERT_SQL),
     "city_window_counts_stream": (streams.city_window_counts_stream, ref.CITY_WINDOW_COUNTS_STREAM_SQL),
     "message_dedup_stream": (streams.message_dedup_stream, ref.MESSAGE_DEDUP_STREAM_SQL),
+    "record_audit_stream": (streams.record_audit_stream, ref.RECORD_AUDIT_SQL),
     "sales_lines": (sales.sales_lines, ref.SALES_LINES_SQL),
     "revenue_by_city": (sales.revenue_by_city, ref.REVENUE_BY_CITY_SQL),
     "sales_report": (sales.sales_report, ref.SALES_REPORT_SQL),

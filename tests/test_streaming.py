@@ -104,3 +104,16 @@ def test_keyed_table_replay_is_idempotent(spark):
     got = {r.k: r.n for r in read_latest(spark, path, ["k"], ["k", "n"]).collect()}
     assert got == {"a": 5, "b": 1}
     assert spark.read.parquet(path).count() == 3
+
+
+def test_batch_counts_stream_per_micro_batch(spark):
+    from cityflow.streaming.audit import start_batch_counts
+
+    base = tempfile.mkdtemp(prefix="counts-")
+    src = f"{base}/in"
+    write_slice(spark, src, "a", [rec(1, "Lille", "1", 0, 5), rec(2, "Lille", "2", 0, 6)])
+    write_slice(spark, src, "b", [rec(7, "Lille", "3", 0, 7)])
+    stream = file_record_stream(spark, f"{src}/*", max_files_per_trigger=1)
+    run(start_batch_counts(stream, f"{base}/t", f"{base}/cp", available_now=True))
+    got = sorted((r.records, r.min_offset, r.max_offset) for r in spark.read.parquet(f"{base}/t").collect())
+    assert got == [(1, 7, 7), (2, 1, 2)]
