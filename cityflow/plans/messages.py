@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cityflow.functions.dates import as_of_timestamp, epoch_bucket, strict_date, utc_date
 from cityflow.functions.messages import messages, retweeted
 from cityflow.functions.text import WHITE_SPACE_CLASS, white_space_words
-from cityflow.operators.grouping import null_safe_key_join, replicate_rows
+from cityflow.operators.grouping import replicate_rows
 from cityflow.session import use_utc
 from cityflow.sources.tables import read_table
 
@@ -78,11 +78,10 @@ def lang_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per city and language with the language's share of the city."""
     m = _messages(spark, tables_dir, ["lang", "City"], keep=())
     pairs = m.groupBy(F.col("City").alias("city"), "lang").agg(F.count(F.lit(1)).alias("message_count"))
-    # Shares are computed on the (small) aggregated pairs, not on messages.
-    totals = pairs.groupBy("city").agg(F.sum("message_count").alias("__city_total"))
-    out = null_safe_key_join(pairs, totals, ["city"])
-    return out.select("city", "lang", "message_count",
-                      (F.col("message_count") / F.col("__city_total")).alias("share"))
+    # The share's denominator is summed over the aggregated pairs (a handful
+    # of languages per city), so the window never holds raw messages.
+    city_total = F.sum("message_count").over(Window.partitionBy("city"))
+    return pairs.select("city", "lang", "message_count", (F.col("message_count") / city_total).alias("share"))
 
 
 def city_hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
