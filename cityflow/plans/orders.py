@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import epoch_bucket
@@ -86,43 +86,38 @@ def order_ten_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Clean load -------------------------------------------------------------------
 
-def flag_conflicts(orders: DataFrame) -> DataFrame:
-    """Orders with ``__status``: 'kept' for one row of each id whose rows all
-    agree (nulls equal to nulls), 'quarantined' for every row of an id whose
-    rows differ, 'repeat' for further copies of a kept row.
-
-    Both window functions share one partitioning by ``orderid``, so the
-    table is shuffled once; each window group holds one id's few rows.
-    """
-    body = F.struct(*[F.col(c) for c in ORDER_FIELDS])
-    by_id = Window.partitionBy("orderid")
-    ordered = by_id.orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_FIELDS])
-    agree = F.min(body).over(by_id).eqNullSafe(F.max(body).over(by_id))
-    first = F.row_number().over(ordered) == 1
-    status = F.when(~agree, F.lit("quarantined")).when(first, F.lit("kept")).otherwise(F.lit("repeat"))
-    return orders.select(*ORDER_FIELDS, status.alias("__status"))
+def split_conflicts(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split orders into (kept, quarantined).
 
+    An order id is kept, once, when all its rows are equal in every column
+    (nulls equal to nulls); otherwise every row of that id is quarantined.
 
-def split_conflicts(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split orders into (kept, quarantined); see :func:`flag_conflicts`."""
-    flagged = flag_conflicts(orders)
-    kept = flagged.where(F.col("__status") == "kept").drop("__status")
-    quarantined = flagged.where(F.col("__status") == "quarantined").drop("__status")
-    return kept, quarantined
+    Exact copies collapse map-side in the ``distinct`` (partial aggregation),
+    and distinct variants are counted per id with another partial
+    aggregation, so an id repeated any number of times never sends its
+    copies to a single task. Only the rows of conflicting ids are joined
+    back, and adaptive execution splits a skewed id across tasks there.
+    """
+    rows = orders.select(*ORDER_FIELDS)
+    variants = rows.distinct()
+    per_id = variants.groupBy("orderid").agg(F.count(F.lit(1)).alias("__variants"))
+    kept = variants.join(per_id.where(F.col("__variants") == 1).select("orderid"), "orderid", "left_semi")
+    bad_ids = per_id.where(F.col("__variants") > 1).select("orderid")
+    quarantined = rows.join(bad_ids, "orderid", "left_semi")
+    return kept.select(*ORDER_FIELDS), quarantined.select(*ORDER_FIELDS)
 
 
 def orders_clean_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per order id, quarantining ids whose rows disagree.
 
-    Writes one pass over the orders into ``out_dir`` (a fresh folder by
-    default) as two tables, ``status=kept`` and ``status=quarantined``
-    (conflicting rows with their orderid), and returns the kept orders read
-    back.
+    Writes ``out_dir`` (a fresh folder by default) in one job as two tables,
+    ``status=kept`` and ``status=quarantined`` (conflicting rows with their
+    orderid), and returns the kept orders read back.
     """
     out_dir = out_dir or fresh_path(spark, "orders_clean_load")
-    flagged = flag_conflicts(_orders(spark, tables_dir).select(*ORDER_FIELDS))
-    (flagged.where(F.col("__status") != "repeat").withColumnRenamed("__status", "status")
-     .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+    kept, quarantined = split_conflicts(_orders(spark, tables_dir))
+    both = kept.withColumn("status", F.lit("kept")).unionByName(quarantined.withColumn("status", F.lit("quarantined")))
+    both.write.mode("overwrite").partitionBy("status").parquet(out_dir)
     return spark.read.parquet(f"{out_dir}/status=kept").select(*ORDER_FIELDS)
 
 

@@ -86,3 +86,22 @@ def test_matches_reference_sql(spark, name, folder):
     tables = str(data_root() / folder)
     job, sql = CASES[name]
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_order_quarantine_holds_every_row_of_conflicting_ids(spark, odd):
+    import glob
+
+    from cityflow.plans.orders import orders_clean_load
+    from cityflow.session import fresh_path
+
+    out = fresh_path(spark, "clean-load-test")
+    kept = orders_clean_load(spark, odd, out_dir=out)
+    quarantined = spark.read.parquet(f"{out}/status=quarantined")
+    con = duck(odd)
+    want = con.sql("""
+        WITH bad AS (SELECT orderid FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY orderid HAVING count(*) > 1)
+        SELECT count(*), count(DISTINCT orderid) FROM shop_orders WHERE orderid IN (SELECT orderid FROM bad)""").fetchall()[0]
+    assert (quarantined.count(), quarantined.select("orderid").distinct().count()) == want
+    assert want[1] > 0
+    assert kept.join(quarantined, "orderid", "left_semi").count() == 0
+    assert glob.glob(f"{out}/status=kept/*.parquet")
