@@ -43,3 +43,23 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def cluster_settings(target_partition_bytes: str = "256m") -> dict[str, str]:
+    """Session settings these jobs are designed for on a large cluster.
+
+    Adaptive execution sizes shuffle partitions from run-time statistics
+    (coalescing small ones, splitting skewed join partitions) and turns
+    sort-merge joins into broadcasts when one side proves small; the state
+    store keeps streaming state off the JVM heap.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_partition_bytes,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": target_partition_bytes,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

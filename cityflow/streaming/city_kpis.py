@@ -74,7 +74,10 @@ def start_city_kpi_stream(records: DataFrame, write, checkpoint: str, trigger_se
     """Start the per-message KPI feed.
 
     ``records`` is a streaming DataFrame in topic layout; ``write`` receives
-    each non-empty batch's rows (for example :func:`append_parquet` or
+    each non-empty batch's rows. Processing-time triggers fire on
+    epoch-aligned multiples of the interval, so a micro-batch holds the
+    records that arrived in one 300-second interval; rows are still grouped
+    by each record's own interval, so stragglers form their own groups (for example :func:`append_parquet` or
     :func:`cityflow.sinks.jdbc.jdbc_append_writer`). Batches without messages
     write nothing, but their progress is still committed.
     """

@@ -117,3 +117,16 @@ def test_batch_counts_stream_per_micro_batch(spark):
     run(start_batch_counts(stream, f"{base}/t", f"{base}/cp", available_now=True))
     got = sorted((r.records, r.min_offset, r.max_offset) for r in spark.read.parquet(f"{base}/t").collect())
     assert got == [(1, 7, 7), (2, 1, 2)]
+
+
+def test_kpi_stream_appends_to_jdbc_table(spark):
+    from cityflow.sinks.jdbc import jdbc_append_writer, jdbc_read
+
+    # An embedded in-memory database inside this process: no server, no port.
+    url = "jdbc:derby:memory:kpi_stream_test;create=true"
+    base = tempfile.mkdtemp(prefix="kpi-jdbc-")
+    write_slice(spark, f"{base}/in", "a", [rec(1, "Lille", "1", 2, 10), rec(2, "Paris", None, 0, 20)])
+    stream = file_record_stream(spark, f"{base}/in/*")
+    run(start_city_kpi_stream(stream, jdbc_append_writer(url, "CITY_KPI_FEED"), f"{base}/cp", available_now=True))
+    rows = jdbc_read(spark, url, "CITY_KPI_FEED").collect()
+    assert sorted((r.city, r.tweet_count, r.retweeted_count) for r in rows) == [("Lille", 1, 1), ("Paris", 0, 0)]
