@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityflow.functions.dates import as_of_timestamp, epoch_bucket, strict_date, utc_date
+from cityflow.functions.dates import as_of_timestamp, epoch_bucket, utc_date
 from cityflow.functions.messages import messages, retweeted
 from cityflow.functions.text import WHITE_SPACE_CLASS, white_space_words
 from cityflow.operators.grouping import replicate_rows

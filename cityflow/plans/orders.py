@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityflow.functions.dates import epoch_bucket
 from cityflow.functions.numbers import truncated_ratio
 from cityflow.schemas import ORDER_FIELDS
 from cityflow.session import fresh_path, use_utc

@@ -446,3 +446,33 @@ SELECT path, count(*) AS lines,
        CAST(sum(len(list_filter(regexp_split_to_array(value, '{_WS}+'), lambda x: x <> ''))) AS BIGINT) AS words,
        CAST(sum(length(value)) AS BIGINT) AS chars
 FROM text_lines GROUP BY path"""
+
+# --- reports stamped with a reference time (as_of given as a literal) ------------------
+
+CITY_KPIS_BY_CITY_AT_SQL = _with("""
+SELECT TIMESTAMP '{as_of}' AS computed_at, City AS city, count(*) AS message_count, count(id) AS tweet_count,
+       count(*) FILTER (WHERE retweetCount > 0) AS retweeted_count
+FROM msg GROUP BY City""")
+
+CITY_KPIS_BY_MESSAGE_AT_SQL = _with("""
+SELECT TIMESTAMP '{as_of}' AS computed_at, City AS city,
+       count(id) OVER (PARTITION BY City) AS tweet_count,
+       count(*) FILTER (WHERE retweetCount > 0) OVER (PARTITION BY City) AS retweeted_count
+FROM msg""")
+
+_ENRICHED = f"""
+WITH a AS (
+  SELECT *, {_AMOUNT} AS amt,
+         CASE WHEN {_AMOUNT} < 15 THEN 0 WHEN {_AMOUNT} BETWEEN 15 AND 20 THEN 3 WHEN {_AMOUNT} > 20 THEN 4 END AS disc
+  FROM invoice_lines)
+SELECT InvoiceNo AS invoice_no, _c0 AS client_id,
+       CASE WHEN regexp_full_match(StockCode, '{_INT_TEXT}') THEN TRY_CAST(StockCode AS INTEGER) END AS stock_code_int,
+       50 AS constant_value, concat_ws('|', InvoiceNo, _c0) AS order_key, CAST(amt AS DOUBLE) AS total_amount,
+       TIMESTAMP '{{as_of}}' AS created_at, CASE WHEN amt > 15 THEN 3 ELSE 0 END AS threshold_flag,
+       disc AS discount, CAST(amt - disc AS DOUBLE) AS net_amount, Country AS country
+FROM a"""
+
+INVOICE_ENRICHMENT_AT_SQL = _ENRICHED
+
+INVOICE_UNDISCOUNTED_AT_SQL = ("SELECT * FROM (" + _ENRICHED + ") e "
+                               "WHERE discount = 0 AND country IN ('United Kingdom', 'France', 'USA')")
