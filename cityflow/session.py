@@ -20,9 +20,10 @@ def use_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Folder for checkpoints, stream state and intermediate tables.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session names none (a local session, as in tests) is a
-    fresh local folder created and registered as the checkpoint folder.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``
+    (an error is raised when it is unset). Only a local-mode session without
+    one (as in tests) gets a fresh local folder, registered as its
+    checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -31,6 +32,10 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        master = spark.sparkContext.master if hasattr(spark, "sparkContext") else ""
+        if not str(master).startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage: jobs keep "
+                               "checkpoints and intermediate tables there")
         root = tempfile.mkdtemp(prefix="cityflow-work-")
         spark.conf.set("spark.checkpoint.dir", root)
         try:
