@@ -76,3 +76,13 @@ def capitalize_first(c) -> Column:
 def count_suffix(tokens, suffix: str) -> Column:
     """Number of array elements that end with ``suffix`` (case-sensitive)."""
     return F.size(F.filter(_col(tokens), lambda t: t.endswith(suffix)))
+
+
+def keep_above(values, threshold) -> Column:
+    """Elements of a numeric array greater than ``threshold``."""
+    return F.filter(_col(values), lambda v: v > threshold)
+
+
+def keep_suffix(tokens, suffix: str) -> Column:
+    """Elements of a string array that end with ``suffix`` (case-sensitive)."""
+    return F.filter(_col(tokens), lambda t: t.endswith(suffix))

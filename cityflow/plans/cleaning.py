@@ -111,6 +111,28 @@ def repair_integer(df: DataFrame, column: str) -> DataFrame:
         f"{column}_defaulted", value.isNull())
 
 
+def repair_integers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """:func:`repair_integer` for several text columns of one table."""
+    for c in columns:
+        df = repair_integer(df, c)
+    return df
+
+
+def trimmed_lengths(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``<column>_trimmed_length``: code points after trimming U+0000..U+0020."""
+    return df.withColumns({f"{c}_trimmed_length": F.length(trim_control(c)) for c in columns})
+
+
+def ratio_columns(df: DataFrame, pairs: dict[str, tuple[str, str]], on_zero: str = "default") -> DataFrame:
+    """Add truncated ratio columns ``{name: (numerator, denominator)}``.
+
+    ``on_zero='default'`` gives 0.0 for a zero divisor; ``'raise'`` fails the job.
+    """
+    from cityflow.functions.numbers import truncated_ratio
+
+    return df.withColumns({name: truncated_ratio(n, d, on_zero) for name, (n, d) in pairs.items()})
+
+
 def repair_integer_columns(spark: SparkSession, tables_dir: str, column: str = "numunits") -> DataFrame:
     """Turn the order lines' unit counts into integers, defaulting unreadable text to 0."""
     ln = _table(spark, tables_dir, LINES).select("orderlineid", column)

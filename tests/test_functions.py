@@ -142,3 +142,23 @@ def test_strict_timestamp_and_buckets(spark):
     assert rows[1].w == dt.datetime(2026, 3, 2, 0, 0)
     assert rows[2].t is None and rows[3].t is None
     assert rows[0].d == dt.date(2026, 3, 2)
+
+
+def test_array_helpers(spark):
+    from cityflow.functions.text import keep_above, keep_suffix
+
+    # A stepped range from 1 up to 15 (exclusive) by 2, keeping values above 5.
+    r = spark.range(1).select(keep_above(F.sequence(F.lit(1), F.lit(15 - 1), F.lit(2)), 5).alias("a"),
+                              keep_suffix(F.array(F.lit("rides"), F.lit("ride"), F.lit("")), "s").alias("b")).first()
+    assert r.a == [7, 9, 11, 13]
+    assert r.b == ["rides"]
+
+
+def test_column_list_helpers(spark):
+    from cityflow.plans.cleaning import ratio_columns, repair_integers, trimmed_lengths
+
+    df = spark.createDataFrame([(" 15 ", "+7", "\ta ", 20, 8), ("x", "", "", -7, 0)],
+                               "a string, b string, t string, n int, d int")
+    out = ratio_columns(trimmed_lengths(repair_integers(df, ["a", "b"]), ["t"]), {"r": ("n", "d")}).collect()
+    assert [(r.a_int, r.a_defaulted, r.b_int, r.t_trimmed_length, r.r) for r in out] == [
+        (0, True, 7, 1, 2.0), (0, True, 0, 0, 0.0)]
