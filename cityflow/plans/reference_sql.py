@@ -476,3 +476,29 @@ INVOICE_ENRICHMENT_AT_SQL = _ENRICHED
 
 INVOICE_UNDISCOUNTED_AT_SQL = ("SELECT * FROM (" + _ENRICHED + ") e "
                                "WHERE discount = 0 AND country IN ('United Kingdom', 'France', 'USA')")
+
+_LINE_CONVERTED = f"""
+WITH c AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(orderlineid, ' '), '{_INT_TEXT}') THEN TRY_CAST(trim(orderlineid, ' ') AS BIGINT) END AS t_lid,
+    CASE WHEN regexp_full_match(trim(orderid, ' '), '{_INT_TEXT}') THEN TRY_CAST(trim(orderid, ' ') AS BIGINT) END AS t_oid,
+    nullif(trim(productid, ' '), '') AS t_pid,
+    CASE WHEN regexp_full_match(trim(shipdate, ' '), '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(trim(shipdate, ' ') AS DATE) END AS t_ship,
+    CASE WHEN regexp_full_match(trim(billdate, ' '), '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(trim(billdate, ' ') AS DATE) END AS t_bill,
+    CASE WHEN regexp_full_match(trim(unitprice, ' '), '{_DEC_TEXT}') THEN TRY_CAST(trim(unitprice, ' ') AS DOUBLE) END AS t_up,
+    CASE WHEN regexp_full_match(trim(numunits, ' '), '{_INT_TEXT}') THEN TRY_CAST(trim(numunits, ' ') AS INTEGER) END AS t_nu,
+    CASE WHEN regexp_full_match(trim(totalprice, ' '), '{_DEC_TEXT}') THEN TRY_CAST(trim(totalprice, ' ') AS DOUBLE) END AS t_tp
+  FROM order_lines)"""
+
+ORDER_LINES_TYPED_LOAD_SQL = _LINE_CONVERTED + """
+SELECT t_lid AS orderlineid, t_oid AS orderid, t_pid AS productid, t_ship AS shipdate, t_bill AS billdate,
+       t_up AS unitprice, t_nu AS numunits, t_tp AS totalprice
+FROM c
+WHERE t_lid IS NOT NULL AND t_oid IS NOT NULL AND t_pid IS NOT NULL AND t_nu IS NOT NULL AND t_tp IS NOT NULL"""
+
+ORDER_LINES_QUARANTINE_SQL = _LINE_CONVERTED + """
+SELECT orderlineid, orderid, productid, shipdate, billdate, unitprice, numunits, totalprice,
+       CASE WHEN t_lid IS NULL THEN 'orderlineid' WHEN t_oid IS NULL THEN 'orderid' WHEN t_pid IS NULL THEN 'productid'
+            WHEN t_nu IS NULL THEN 'numunits' ELSE 'totalprice' END AS failed_column
+FROM c
+WHERE t_lid IS NULL OR t_oid IS NULL OR t_pid IS NULL OR t_nu IS NULL OR t_tp IS NULL"""

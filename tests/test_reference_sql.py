@@ -46,6 +46,7 @@ CASES = {
     "top_products_by_state": (sales.top_products_by_state, ref.TOP_PRODUCTS_BY_STATE_SQL),
     "daily_revenue_by_state": (sales.daily_revenue_by_state, ref.DAILY_REVENUE_BY_STATE_SQL),
     "orphan_order_lines": (sales.orphan_order_lines, ref.ORPHAN_ORDER_LINES_SQL),
+    "order_lines_typed_load": (sales.order_lines_typed_load, ref.ORDER_LINES_TYPED_LOAD_SQL),
     "revenue_by_campaign": (orders.revenue_by_campaign, ref.REVENUE_BY_CAMPAIGN_SQL),
     "revenue_by_payment_month": (orders.revenue_by_payment_month, ref.REVENUE_BY_PAYMENT_MONTH_SQL),
     "customer_order_summary": (orders.customer_order_summary, ref.CUSTOMER_ORDER_SUMMARY_SQL),
@@ -105,3 +106,17 @@ def test_order_quarantine_holds_every_row_of_conflicting_ids(spark, odd):
     assert want[1] > 0
     assert kept.join(quarantined, "orderid", "left_semi").count() == 0
     assert glob.glob(f"{out}/status=kept/*.parquet")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_line_quarantine(spark, folder):
+    from cityflow.plans.sales import order_lines_typed_load
+    from cityflow.session import fresh_path
+    from tests.conftest import data_root
+
+    tables = str(data_root() / folder)
+    out = fresh_path(spark, "typed-load-test")
+    kept = order_lines_typed_load(spark, tables, out_dir=out)
+    quarantine = spark.read.parquet(f"{out}/lines_quarantine")
+    assert_same(quarantine, duck(tables), ref.ORDER_LINES_QUARANTINE_SQL)
+    assert kept.count() + quarantine.count() == spark.read.parquet(f"{tables}/order_lines.parquet").count()
