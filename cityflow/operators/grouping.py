@@ -84,7 +84,12 @@ def spread_for_iterations(spark: SparkSession, df: DataFrame) -> DataFrame:
     read many times: a large input already has many partitions and is left
     as it is, so the raw data is never shuffled just for parallelism.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context keep the scan's partitioning.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
