@@ -26,9 +26,12 @@ def write_epoch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """Current content: per key, the row written by the latest epoch.
 
-    ``max_by`` is a plain aggregate, so a key's versions are combined map-side.
+    A key has at most one row per epoch that changed it, so the window per
+    key is small; null key values group together.
     """
+    from pyspark.sql import Window
+
     raw = spark.read.parquet(path)
-    values = [c for c in columns if c not in keys]
-    latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("__row"))
-    return latest.select(*[F.col(k) for k in keys], *[F.col(f"__row.{c}").alias(c) for c in values]).select(*columns)
+    latest_first = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
+    ranked = raw.withColumn("__rank", F.row_number().over(latest_first))
+    return ranked.where(F.col("__rank") == 1).select(*columns)
