@@ -63,12 +63,24 @@ def kpi_rows(spark: SparkSession, totals: DataFrame, computed_at: _dt.datetime)
 
 
 def append_parquet(path: str):
-    """A batch writer appending to a Parquet table at ``path``."""
+    """A batch writer appending to a Parquet table at ``path`` (a replayed batch is appended again)."""
     def write(df: DataFrame) -> None:
         df.write.mode("append").parquet(path)
     return write
 
 
+def batch_partitioned_parquet(path: str):
+    """A batch writer that stores each batch in its own ``batch_id`` partition.
+
+    The partition is overwritten, so a batch replayed after a failure
+    replaces its own rows: no duplicates in the file table.
+    """
+    def write(df: DataFrame) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+    return write
+
+
 def start_city_kpi_stream(records: DataFrame, write, checkpoint: str, trigger_seconds: int = BATCH_SECONDS,
                           available_now: bool = False) -> StreamingQuery:
     """Start the per-message KPI feed.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cityflow.session import fresh_path, use_utc
 from cityflow.sources.topics import file_record_stream, table_stream_path
-from cityflow.streaming.city_kpis import (KPI_STREAM_COLUMNS, append_parquet, read_city_kpi_upsert,
+from cityflow.streaming.city_kpis import (KPI_STREAM_COLUMNS, batch_partitioned_parquet, read_city_kpi_upsert,
                                           read_city_window_counts, start_city_kpi_stream,
                                           start_city_kpi_upsert, start_city_window_counts)
 from cityflow.streaming.audit import start_batch_counts, start_record_audit
@@ -46,8 +46,8 @@ def city_kpi_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Append per-message city KPIs for each 300-second arrival batch to a table."""
     base = out_dir or fresh_path(spark, "city_kpi_stream")
     table = f"{base}/table"
-    _run(start_city_kpi_stream(_replay(spark, tables_dir), append_parquet(table), f"{base}/checkpoint",
-                               available_now=True))
+    _run(start_city_kpi_stream(_replay(spark, tables_dir), batch_partitioned_parquet(table),
+                               f"{base}/checkpoint", available_now=True))
     try:
         out = spark.read.schema(KPI_STREAM_SCHEMA).parquet(table)
     except AnalysisException:

@@ -130,3 +130,41 @@ def test_kpi_stream_appends_to_jdbc_table(spark):
     run(start_city_kpi_stream(stream, jdbc_append_writer(url, "CITY_KPI_FEED"), f"{base}/cp", available_now=True))
     rows = jdbc_read(spark, url, "CITY_KPI_FEED").collect()
     assert sorted((r.city, r.tweet_count, r.retweeted_count) for r in rows) == [("Lille", 1, 1), ("Paris", 0, 0)]
+
+
+def test_ingest_stream_forwards_located_messages(spark):
+    from cityflow.streaming.city_kpis import append_parquet
+    from cityflow.streaming.ingest import start_ingest
+
+    base = tempfile.mkdtemp(prefix="ingest-")
+
+    def located(offset, lon, lat):
+        # Made-up message payloads for the test.
+        body = {"id": str(offset), "City": "X"}
+        if lon is not None:
+            body.update(lon=lon, lat=lat)
+        return (None, json.dumps(body).encode(), "geo_messages", 0, offset, T0, 0)
+
+    write_slice(spark, f"{base}/in", "a", [located(1, 1.0, 2.0), located(2, 0.5, 2.0), located(3, 3.0, 2.0),
+                                           located(4, None, None)])
+    boxes = spark.createDataFrame([(1, "Town", 1.0, 1.0, 2.0, 3.0), (2, "Bad", 2.0, 1.0, 1.0, 3.0)],
+                                  "box_id int, town string, west double, south double, east double, north double")
+    stream = file_record_stream(spark, f"{base}/in/*")
+    run(start_ingest(stream, boxes, "town_messages", f"{base}/cp", write=append_parquet(f"{base}/out"),
+                     available_now=True))
+    out = spark.read.parquet(f"{base}/out").collect()
+    assert [(r.key, json.loads(r.value)["id"], r.topic) for r in out] == [("Town", "1", "town_messages")]
+
+
+def test_batch_partitioned_writer_replaces_a_replayed_batch(spark):
+    from cityflow.streaming.city_kpis import batch_partitioned_parquet
+
+    path = tempfile.mkdtemp(prefix="feed-") + "/t"
+    write = batch_partitioned_parquet(path)
+    b0 = spark.createDataFrame([("Lille", 2, 0), ("Paris", 1, 0)], "city string, tweet_count long, batch_id long")
+    b1 = spark.createDataFrame([("Lille", 1, 1)], "city string, tweet_count long, batch_id long")
+    write(b0)
+    write(b1)
+    write(b1)  # the same batch written again after a failure
+    assert sorted((r.city, r.batch_id) for r in spark.read.parquet(path).collect()) == [
+        ("Lille", 0), ("Lille", 1), ("Paris", 0)]
