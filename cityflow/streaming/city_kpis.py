@@ -8,9 +8,11 @@ as parsed and null City is a city of its own.
 Three jobs:
 
 * :func:`start_city_kpi_stream` appends, for every message, its batch and
-  city counts (the dashboard feed). Delivery is at-least-once: a failure
-  between the write and the checkpoint commit repeats a batch, and every row
-  carries ``batch_id`` so readers can drop the repeat.
+  city counts (the dashboard feed). Every row carries ``batch_id``. Into a
+  database (JDBC) delivery is at-least-once: a failure between the write and
+  the checkpoint commit repeats a batch, which readers drop by ``batch_id``.
+  Into files, :func:`batch_partitioned_parquet` makes a repeat replace its
+  own rows.
 * :func:`start_city_kpi_upsert` keeps per (batch, city) totals in a keyed
   table; replays and restarts leave its content unchanged.
 * :func:`start_city_window_counts` keeps per (ten-minute window, city)
