@@ -168,3 +168,30 @@ def test_batch_partitioned_writer_replaces_a_replayed_batch(spark):
     write(b1)  # the same batch written again after a failure
     assert sorted((r.city, r.batch_id) for r in spark.read.parquet(path).collect()) == [
         ("Lille", 0), ("Lille", 1), ("Paris", 0)]
+
+
+def test_failure_after_write_replays_without_duplicates(spark):
+    import pytest
+
+    from cityflow.streaming.city_kpis import batch_partitioned_parquet
+
+    base = tempfile.mkdtemp(prefix="kpi-fail-")
+    out, cp = f"{base}/out", f"{base}/cp"
+    write_slice(spark, f"{base}/in", "a", [rec(1, "Lille", "1", 2, 10), rec(2, "Lille", "2", 0, 20)])
+    calls = {"n": 0}
+
+    def write_then_fail(df):
+        batch_partitioned_parquet(out)(df)
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("made-up failure after the write, for the test")
+
+    q = start_city_kpi_stream(file_record_stream(spark, f"{base}/in/*"), write_then_fail, cp, available_now=True)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert spark.read.parquet(out).count() == 2  # written, but the batch was not committed
+    # The restart replays the uncommitted batch under the same id; its partition is replaced.
+    run(start_city_kpi_stream(file_record_stream(spark, f"{base}/in/*"), batch_partitioned_parquet(out), cp,
+                              available_now=True))
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 2 and {r.batch_id for r in rows} == {0}
