@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cityflow.sinks.files import orc_lookup_options, write_orc, write_single_csv, write_text_tuples
 from cityflow.sinks.jdbc import jdbc_append, jdbc_read
@@ -103,3 +104,17 @@ def test_topic_option_mappings(spark):
     assert sink["kafka.retries"] == "3" and sink["kafka.max.in.flight.requests.per.connection"] == "3"
     recs = topic_records(spark.createDataFrame([("Lille", "{}")], "t string, v string"), "v", "out", key="t")
     assert recs.columns == ["key", "value", "topic"] and recs.first().key == "Lille"
+
+
+def test_rows_and_catalog_reads(spark):
+    from cityflow.sinks.files import overwrite_table
+    from cityflow.sources.files import catalog_read, table_from_rows
+
+    # Three made-up employees and salaries, as small local rows.
+    staff = table_from_rows(spark, [("Anna", 170000), ("Bo", 140000), ("Cy", 200000)], ["employee", "salary"])
+    assert staff.columns == ["employee", "salary"] and staff.count() == 3
+    overwrite_table(staff.withColumn("salary", F.lit(100000)), "cityflow_test_db.staff")
+    back = catalog_read(spark, "cityflow_test_db.staff")
+    assert sorted(r.salary for r in back.collect()) == [100000] * 3
+    overwrite_table(staff, "cityflow_test_db.staff")
+    assert catalog_read(spark, "cityflow_test_db.staff").count() == 3
