@@ -40,6 +40,15 @@ def add_group_totals(rows: DataFrame, keys: list[str], aggs: list[Column]) -> Da
     return null_safe_key_join(rows, totals, keys)
 
 
+def shuffle_parallelism(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the cluster's cores when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return max(1, int(value))
+    except ValueError:
+        return spark.sparkContext.defaultParallelism
+
+
 def replicate_rows(spark: SparkSession, df: DataFrame, count_col: str,
                    chunk_rows: int = 1_000_000, parallelism: int | None = None) -> DataFrame:
     """Emit each row of ``df`` ``count_col`` times (the column is dropped).
@@ -51,7 +60,7 @@ def replicate_rows(spark: SparkSession, df: DataFrame, count_col: str,
     over ``parallelism`` tasks, so no single task generates a hot group.
     """
     if parallelism is None:
-        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        parallelism = shuffle_parallelism(spark)
     n = F.col(count_col)
     chunks = (
         df.where(n > 0)
