@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 # a JVM ``String.trim`` removes, unlike Spark's ``trim`` which strips spaces.
 CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
-# Unicode White_Space characters, written out so that the same class means the
-# same thing in Java regular expressions and in other engines.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{0B}\x{0C}\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-
-NON_WHITE_SPACE_CLASS = "[^" + WHITE_SPACE_CLASS[1:]
+# Unicode White_Space: U+0009..U+000D, U+0020, U+0085, U+00A0, U+1680,
+# U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000. In Java regular
+# expressions with the UNICODE_CHARACTER_CLASS flag, \s is exactly this
+# property, and it matches much faster than the same set written as ranges.
+WHITE_SPACE = r"(?U)\s"
+NON_WHITE_SPACE = r"(?U)\S"
 
 
 def _col(c) -> Column:
@@ -51,7 +49,7 @@ def split_single_space(c) -> Column:
 
 def white_space_words(c) -> Column:
     """Maximal runs of characters that are not Unicode white space."""
-    parts = F.split(_col(c), WHITE_SPACE_CLASS + "+", -1)
+    parts = F.split(_col(c), WHITE_SPACE + "+", -1)
     # array_remove is a native expression (code-generated); a lambda filter
     # would be interpreted row by row.
     return F.array_remove(parts, "")
@@ -59,12 +57,12 @@ def white_space_words(c) -> Column:
 
 def word_count(c) -> Column:
     """Number of white-space-delimited words, counted without building arrays."""
-    return F.regexp_count(_col(c), F.lit(NON_WHITE_SPACE_CLASS + "+"))
+    return F.regexp_count(_col(c), F.lit(NON_WHITE_SPACE + "+"))
 
 
 def words_starting_with(c, prefix_regex: str) -> Column:
     """Number of words whose first characters match ``prefix_regex``."""
-    return F.regexp_count(_col(c), F.lit(f"(?:^|{WHITE_SPACE_CLASS}){prefix_regex}"))
+    return F.regexp_count(_col(c), F.lit(rf"(?U)(?:^|\s){prefix_regex}"))
 
 
 def capitalize_first(c) -> Column:
@@ -86,3 +84,8 @@ def keep_above(values, threshold) -> Column:
 def keep_suffix(tokens, suffix: str) -> Column:
     """Elements of a string array that end with ``suffix`` (case-sensitive)."""
     return F.filter(_col(tokens), lambda t: t.endswith(suffix))
+
+
+def strip_white_space(c) -> Column:
+    """Remove Unicode white space at both ends."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")

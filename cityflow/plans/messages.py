@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cityflow.functions.dates import as_of_timestamp, epoch_bucket, utc_date
 from cityflow.functions.messages import messages, retweeted
-from cityflow.functions.text import WHITE_SPACE_CLASS, white_space_words
+from cityflow.functions.text import strip_white_space, white_space_words
 from cityflow.operators.grouping import replicate_rows
 from cityflow.session import use_utc
 from cityflow.sources.tables import read_table
@@ -103,8 +103,7 @@ def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities arriving under several spellings that differ in case or padding."""
     m = _messages(spark, tables_dir, ["City"], keep=()).where(F.col("City").isNotNull())
     per_raw = m.groupBy("City").agg(F.count(F.lit(1)).alias("n"))
-    ws = WHITE_SPACE_CLASS
-    normal = F.lower(F.regexp_replace("City", f"^{ws}+|{ws}+$", ""))
+    normal = F.lower(strip_white_space("City"))
     grouped = per_raw.groupBy(normal.alias("normal_city")).agg(
         F.sort_array(F.collect_list("City")).alias("variants"),
         F.sum("n").alias("message_count"))
