@@ -38,7 +38,7 @@ def epoch_bucket(ts, seconds: int) -> Column:
 
 
 def as_of_timestamp(as_of=None) -> Column:
-    """The job's reference time: a given value, or the query's processing time."""
+    """The job's as-of time: a given value, or the query's processing time."""
     if as_of is None:
         return F.current_timestamp()
     return F.lit(as_of).cast("timestamp")

@@ -1,4 +1,4 @@
-"""Reference statements of what the reports compute, in plain SQL.
+"""What the reports compute, stated in plain SQL.
 
 Each constant is a standalone query over the raw input tables (registered as
 views under their table names) written for DuckDB. They state the reports'
@@ -447,7 +447,7 @@ SELECT path, count(*) AS lines,
        CAST(sum(length(value)) AS BIGINT) AS chars
 FROM text_lines GROUP BY path"""
 
-# --- reports stamped with a reference time (as_of given as a literal) ------------------
+# --- reports stamped with a given time (as_of as a literal) ------------------
 
 CITY_KPIS_BY_CITY_AT_SQL = _with("""
 SELECT TIMESTAMP '{as_of}' AS computed_at, City AS city, count(*) AS message_count, count(id) AS tweet_count,

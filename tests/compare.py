@@ -45,4 +45,4 @@ def assert_same(spark_df, con, sql: str) -> None:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(f"rows differ: {sum(got.values())} vs {sum(want.values())}\n"
-                             f"only in Spark: {extra}\nonly in reference: {missing}")
+                             f"only in Spark: {extra}\nonly in the SQL statement: {missing}")

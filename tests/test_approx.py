@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from cityflow.plans import messages as msgs
 from cityflow.plans import models, orders
-from cityflow.plans import reference_sql as ref
+from cityflow.plans import report_sql as sql_of
 from tests.conftest import duck
 
 
 def _msg_rows(con, cols):
-    return con.sql("WITH " + ref.RECORDS_CTE + f"\nSELECT {cols} FROM msg").fetchall()
+    return con.sql("WITH " + sql_of.RECORDS_CTE + f"\nSELECT {cols} FROM msg").fetchall()
 
 
 def test_distinct_users_within_bound(spark, sf001):
     got = {r.city: r.approx_users for r in msgs.approx_distinct_users_by_city(spark, sf001).collect()}
-    exact = dict(duck(sf001).sql("WITH " + ref.RECORDS_CTE +
+    exact = dict(duck(sf001).sql("WITH " + sql_of.RECORDS_CTE +
                                  "\nSELECT City, count(DISTINCT userid) FROM msg GROUP BY City").fetchall())
     assert set(got) == set(exact)
     for city, n in exact.items():
@@ -95,6 +95,6 @@ def test_retweet_classifier_beats_base_rate_on_later_messages(spark, sf001):
 def test_location_clusters_cover_located_messages(spark, sf001):
     out = models.message_location_clusters(spark, sf001, k=5).collect()
     assert len(out) == 5
-    located = duck(sf001).sql("WITH " + ref.RECORDS_CTE +
+    located = duck(sf001).sql("WITH " + sql_of.RECORDS_CTE +
                               "\nSELECT count(*) FROM msg WHERE lon IS NOT NULL AND lat IS NOT NULL").fetchall()[0][0]
     assert sum(r.messages for r in out) == located

@@ -1,4 +1,4 @@
-"""Reports stamped with a reference time, checked with that time given."""
+"""Reports stamped with an as-of time, checked with that time given."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import json
 import pytest
 
 from cityflow.plans import invoices, messages, orders
-from cityflow.plans import reference_sql as ref
+from cityflow.plans import report_sql as sql_of
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -22,10 +22,10 @@ def tables(request):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (messages.city_kpis_by_city, ref.CITY_KPIS_BY_CITY_AT_SQL),
-    (messages.city_kpis_by_message, ref.CITY_KPIS_BY_MESSAGE_AT_SQL),
-    (invoices.invoice_enrichment, ref.INVOICE_ENRICHMENT_AT_SQL),
-    (invoices.invoice_undiscounted, ref.INVOICE_UNDISCOUNTED_AT_SQL),
+    (messages.city_kpis_by_city, sql_of.CITY_KPIS_BY_CITY_AT_SQL),
+    (messages.city_kpis_by_message, sql_of.CITY_KPIS_BY_MESSAGE_AT_SQL),
+    (invoices.invoice_enrichment, sql_of.INVOICE_ENRICHMENT_AT_SQL),
+    (invoices.invoice_undiscounted, sql_of.INVOICE_UNDISCOUNTED_AT_SQL),
 ], ids=["city_kpis_by_city", "city_kpis_by_message", "invoice_enrichment", "invoice_undiscounted"])
 def test_stamped_reports(spark, tables, job, sql):
     assert_same(job(spark, tables, as_of=AS_OF), duck(tables), sql.replace("{as_of}", AS_OF))
@@ -34,11 +34,11 @@ def test_stamped_reports(spark, tables, job, sql):
 def test_recency_and_calendar_with_given_date(spark, tables):
     con = duck(tables)
     got = {r.client_id: r.recency_days for r in invoices.customer_invoice_recency(spark, tables, as_of="2026-04-01").collect()}
-    pinned = ref.CUSTOMER_INVOICE_RECENCY_SQL.replace("current_date", "DATE '2026-04-01'")
+    pinned = sql_of.CUSTOMER_INVOICE_RECENCY_SQL.replace("current_date", "DATE '2026-04-01'")
     want = {r[0]: r[2] for r in con.sql(pinned).fetchall()}
     assert got == want
     cal = invoices.invoice_calendar(spark, tables, as_of="2026-04-01")
-    assert_same(cal, con, ref.INVOICE_CALENDAR_SQL.replace("current_date", "DATE '2026-04-01'"))
+    assert_same(cal, con, sql_of.INVOICE_CALENDAR_SQL.replace("current_date", "DATE '2026-04-01'"))
 
 
 def test_order_json_parses_back_to_the_row(spark, tables):
