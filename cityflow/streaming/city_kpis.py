@@ -167,9 +167,17 @@ def window_city_totals(records: DataFrame, window: str = "10 minutes") -> DataFr
 
 
 def start_city_window_counts(records: DataFrame, table_path: str, checkpoint: str, window: str = "10 minutes",
-                             trigger_seconds: int | None = None, available_now: bool = False) -> StreamingQuery:
-    """Keep per (window, City) totals in the keyed table at ``table_path``, however late records come."""
-    return start_keyed_totals(window_city_totals(records, window), table_path, checkpoint,
+                             trigger_seconds: int | None = None, available_now: bool = False,
+                             watermark: str | None = None) -> StreamingQuery:
+    """Keep per (window, City) totals in the keyed table at ``table_path``.
+
+    Without ``watermark`` every record counts however late it comes, and the
+    state keeps one small row per window and city ever seen. With a
+    watermark (for example ``'2 hours'``) Spark drops the state of windows
+    that closed longer ago, and ignores records that arrive later than that.
+    """
+    src = records.withWatermark("timestamp", watermark) if watermark else records
+    return start_keyed_totals(window_city_totals(src, window), table_path, checkpoint,
                               trigger_seconds, available_now)
 
 
