@@ -118,6 +118,24 @@ def retweet_rate_by_city_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("retweet_rate", F.col("retweeted_count") / F.col("message_count"))
 
 
+def city_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and UTC arrival day: messages, messages with an id, retweeted
+    messages and distinct users — the daily roll-up behind the city dashboards.
+
+    Distinct users are counted exactly with two aggregation levels (per city,
+    day and user first), so a hot user or town only ever contributes one row
+    per task to the shuffle.
+    """
+    m = _messages(spark, tables_dir, ["id", "userid", "retweetCount", "City"])
+    per_user = m.groupBy(F.col("City").alias("city"), utc_date("timestamp").alias("day"), "userid").agg(
+        F.count(F.lit(1)).alias("__n"), F.count("id").alias("__ids"), F.sum(retweeted()).alias("__rt"))
+    return per_user.groupBy("city", "day").agg(
+        F.sum("__n").cast("long").alias("message_count"),
+        F.sum("__ids").cast("long").alias("tweet_count"),
+        F.sum("__rt").cast("long").alias("retweeted_count"),
+        F.count("userid").alias("users"))
+
+
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose event date precedes their arrival day, per city and delay."""
     m = _messages(spark, tables_dir, ["event_date", "userid", "City"])

@@ -502,3 +502,12 @@ SELECT orderlineid, orderid, productid, shipdate, billdate, unitprice, numunits,
             WHEN t_nu IS NULL THEN 'numunits' ELSE 'totalprice' END AS failed_column
 FROM c
 WHERE t_lid IS NULL OR t_oid IS NULL OR t_pid IS NULL OR t_nu IS NULL OR t_tp IS NULL"""
+
+CITY_DAILY_ACTIVITY_SQL = _with(f"""
+SELECT City AS city, {_UTC_DAY} AS day, count(*) AS message_count, count(id) AS tweet_count,
+       count(*) FILTER (WHERE retweetCount > 0) AS retweeted_count, count(DISTINCT userid) AS users
+FROM msg GROUP BY ALL""")
+
+CITY_REVENUE_SHARE_SQL = SALES_CTE + """
+, per_city AS (SELECT state, city, CAST(sum(round(amount, 3)) AS DOUBLE) AS revenue FROM j GROUP BY state, city)
+SELECT state, city, revenue, revenue / sum(revenue) OVER (PARTITION BY state) AS state_share FROM per_city"""

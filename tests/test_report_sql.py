@@ -28,6 +28,7 @@ CASES = {
     "city_spelling_variants": (msgs.city_spelling_variants, sql_of.CITY_SPELLING_VARIANTS_SQL),
     "retweet_rate_by_city_day": (msgs.retweet_rate_by_city_day, sql_of.RETWEET_RATE_BY_CITY_DAY_SQL),
     "late_messages": (msgs.late_messages, sql_of.LATE_MESSAGES_SQL),
+    "city_daily_activity": (msgs.city_daily_activity, sql_of.CITY_DAILY_ACTIVITY_SQL),
     "user_activity": (msgs.user_activity, sql_of.USER_ACTIVITY_SQL),
     "message_word_count": (msgs.message_word_count, sql_of.MESSAGE_WORD_COUNT_SQL),
     "messages_in_box": (geo.messages_in_box, sql_of.MESSAGES_IN_BOX_SQL),
@@ -43,6 +44,7 @@ CASES = {
     "sales_report_csv_export": (sales.sales_report_csv_export, sql_of.SALES_REPORT_SQL),
     "state_revenue_window": (sales.state_revenue_window, sql_of.STATE_REVENUE_WINDOW_SQL),
     "revenue_by_product_group": (sales.revenue_by_product_group, sql_of.REVENUE_BY_PRODUCT_GROUP_SQL),
+    "city_revenue_share": (sales.city_revenue_share, sql_of.CITY_REVENUE_SHARE_SQL),
     "top_products_by_state": (sales.top_products_by_state, sql_of.TOP_PRODUCTS_BY_STATE_SQL),
     "daily_revenue_by_state": (sales.daily_revenue_by_state, sql_of.DAILY_REVENUE_BY_STATE_SQL),
     "orphan_order_lines": (sales.orphan_order_lines, sql_of.ORPHAN_ORDER_LINES_SQL),
