@@ -17,6 +17,7 @@ def executed_plan(df) -> str:
 JOBS = [records.redelivered_records, records.batch_offset_ranges, records.malformed_records,
         messages.city_kpis_by_city, messages.city_kpis_by_message, messages.lang_by_city,
         messages.city_hourly_trend, messages.message_word_count, messages.approx_distinct_users_by_city,
+        messages.city_daily_activity, sales.city_revenue_share,
         geo.messages_by_box, sales.sales_lines, sales.revenue_by_city, sales.state_revenue_window,
         sales.top_products_by_state, sales.orphan_order_lines, orders.customer_order_summary,
         invoices.invoice_country_revenue, invoices.customer_invoice_recency, cleaning.product_catalog_validation,
