@@ -47,6 +47,8 @@ def test_sales_scans_are_pruned(spark, sf001):
 
 def test_state_totals_are_aggregated_before_the_join(spark, sf001):
     plan = executed_plan(sales.state_revenue_window(spark, sf001))
-    # No window over whole states: totals are aggregated, then joined back.
+    # No window over whole states, and the order lines are not shuffled by
+    # state: the small totals are computed first and broadcast.
     assert "Window" not in plan
-    assert "partial_sum" in plan
+    assert "hashpartitioning" not in plan
+    assert "LocalTableScan" in plan
