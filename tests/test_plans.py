@@ -51,4 +51,4 @@ def test_state_totals_are_aggregated_before_the_join(spark, sf001):
     # state: the small totals are computed first and broadcast.
     assert "Window" not in plan
     assert "hashpartitioning" not in plan
-    assert "LocalTableScan" in plan
+    assert "BroadcastHashJoin" in plan
