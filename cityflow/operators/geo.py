@@ -1,10 +1,13 @@
 """Point-in-box joins between located rows and bounding boxes.
 
-Spark has no range join. When the box table is small — checked by counting
-it with a limit, not assumed — it is broadcast and every point is compared
-with every box inside the point's task. Beyond that bound the boxes are cut
-into grid cells and joined to points on the cell id (an equi-join that
-shuffles), then the exact edge test is applied.
+Spark has no range join. With a handful of boxes — checked by counting the
+box table with a limit, not assumed — the boxes are broadcast and every
+point is compared with each of them inside its own task. With more boxes,
+comparing every point with every box would cost points x boxes, so the
+boxes are cut into grid cells and points are joined to them on the cell id
+(a hash equi-join: each point meets only the boxes of its cell), then the
+exact edge test is applied. The cell table is broadcast when it is counted
+small, and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_BOXES = 10_000
+NESTED_LOOP_MAX_BOXES = 64
+BROADCAST_MAX_CELLS = 200_000
 
 
 def valid_boxes(boxes: DataFrame) -> DataFrame:
@@ -25,15 +29,15 @@ def _inside(lon, lat) -> F.Column:
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, lon: str = "lon", lat: str = "lat",
-                    cell_degrees: float = 0.5, broadcast_max: int = BROADCAST_MAX_BOXES) -> DataFrame:
+                    cell_degrees: float = 0.5, nested_loop_max: int = NESTED_LOOP_MAX_BOXES) -> DataFrame:
     """One row per (point, box) with the point inside the box, edges included.
 
     ``boxes`` must carry ``west, south, east, north`` plus any payload
     columns; null coordinates never match.
     """
     pts = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-    n_boxes = boxes.limit(broadcast_max + 1).count()
-    if n_boxes <= broadcast_max:
+    n_boxes = boxes.limit(nested_loop_max + 1).count()
+    if n_boxes <= nested_loop_max:
         return pts.join(F.broadcast(boxes), _inside(pts[lon], pts[lat]), "inner")
     return _grid_join(pts, boxes, lon, lat, cell_degrees)
 
@@ -47,6 +51,8 @@ def _grid_join(pts: DataFrame, boxes: DataFrame, lon: str, lat: str, size: float
         boxes.withColumn("__cx", F.explode(F.sequence(_cell(F.col("west"), size), _cell(F.col("east"), size))))
         .withColumn("__cy", F.explode(F.sequence(_cell(F.col("south"), size), _cell(F.col("north"), size))))
     )
+    from cityflow.operators.grouping import broadcast_if_small
+
     p = pts.withColumn("__cx", _cell(F.col(lon), size)).withColumn("__cy", _cell(F.col(lat), size))
-    joined = p.join(cells, ["__cx", "__cy"], "inner")
+    joined = p.join(broadcast_if_small(cells, BROADCAST_MAX_CELLS), ["__cx", "__cy"], "inner")
     return joined.where(_inside(F.col(lon), F.col(lat))).drop("__cx", "__cy")

@@ -54,3 +54,16 @@ def test_hot_city_totals_match_plain_counts(spark):
     hot = [r for r in rows if r.city == "Hot"]
     assert [(r.tweet_count, r.retweeted_count, r.n) for r in hot] == [(300, 150, 300)]
     assert sum(r.n for r in rows) == 900
+
+
+def test_box_join_paths_agree(spark, sf001):
+    from cityflow.functions.messages import COORDINATE_FIELDS, messages
+    from cityflow.operators.geo import points_in_boxes, valid_boxes
+    from cityflow.sources.tables import read_table
+
+    m = messages(read_table(spark, sf001, "tweet_records"), fields=["id"], extra=COORDINATE_FIELDS, keep=["offset"])
+    boxes = valid_boxes(read_table(spark, sf001, "geo_boxes"))
+    nested = points_in_boxes(m, boxes).select("offset", "id", "box_id")
+    grid = points_in_boxes(m, boxes, nested_loop_max=0, cell_degrees=0.25).select("offset", "id", "box_id")
+    a, b = sorted(map(tuple, nested.collect()), key=str), sorted(map(tuple, grid.collect()), key=str)
+    assert a == b and len(a) > 0
