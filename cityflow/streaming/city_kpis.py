@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.functions.dates import epoch_bucket
-from cityflow.functions.messages import messages, retweeted
+from cityflow.functions.messages import messages
 from cityflow.operators.grouping import replicate_rows
+from cityflow.plans.messages import city_kpi_totals
 from cityflow.streaming.keyed_table import read_latest, write_epoch
 
 BATCH_SECONDS = 300
@@ -45,11 +46,8 @@ def _trigger(writer, trigger_seconds: int | None, available_now: bool):
 def batch_city_totals(records: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """Per arrival batch and City: messages, messages with an id, retweeted messages."""
     m = messages(records, fields=KPI_FIELDS, keep=["timestamp"])
-    return m.groupBy(epoch_bucket("timestamp", batch_seconds).alias("batch_start"),
-                     F.col("City").alias("city")).agg(
-        F.count(F.lit(1)).alias("message_count"),
-        F.count("id").alias("tweet_count"),
-        F.sum(retweeted()).cast("long").alias("retweeted_count"))
+    m = m.withColumn("batch_start", epoch_bucket("timestamp", batch_seconds))
+    return city_kpi_totals(m, keys=("batch_start",))
 
 
 # --- Per-message append ---------------------------------------------------------------
@@ -156,14 +154,11 @@ WINDOW_COLUMNS = ["window_start", "window_end", "city", "message_count", "tweet_
 
 
 def window_city_totals(records: DataFrame, window: str = "10 minutes") -> DataFrame:
-    m = messages(records, fields=KPI_FIELDS, keep=["timestamp"])
-    w = F.window("timestamp", window)
-    return m.groupBy(w.alias("w"), F.col("City").alias("city")).agg(
-        F.count(F.lit(1)).alias("message_count"),
-        F.count("id").alias("tweet_count"),
-        F.sum(retweeted()).cast("long").alias("retweeted_count"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "city",
-             "message_count", "tweet_count", "retweeted_count")
+    """Per tumbling window of record time and City: the same three counts."""
+    m = messages(records, fields=KPI_FIELDS, keep=["timestamp"]).withColumn("w", F.window("timestamp", window))
+    return city_kpi_totals(m, keys=("w",)).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "city",
+        "message_count", "tweet_count", "retweeted_count")
 
 
 def start_city_window_counts(records: DataFrame, table_path: str, checkpoint: str, window: str = "10 minutes",
