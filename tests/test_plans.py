@@ -52,3 +52,23 @@ def test_state_totals_are_aggregated_before_the_join(spark, sf001):
     assert "Window" not in plan
     assert "hashpartitioning" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_bucketed_sales_tables_join_without_shuffle(spark, sf001):
+    from tests.compare import rows_multiset
+
+    # Disable run-time broadcasts so the join strategy shows what bucketing buys.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales.write_bucketed_sales_tables(spark, sf001, database="cityflow_bucket_test", buckets=8)
+        joined = sales.bucketed_joined_lines(spark, sf001, database="cityflow_bucket_test", product_cols=())
+        plan = executed_plan(joined.select("orderlineid", "state", "amount_exact"))
+        assert "SortMergeJoin" in plan
+        # Only the products side is shuffled; lines and orders meet bucket by bucket.
+        assert plan.count("Exchange hashpartitioning") == 2, plan
+        plain = sales.joined_lines(*sales._tables(spark, sf001), product_cols=())
+        cols = ["orderlineid", "orderid", "state", "amount_exact"]
+        assert rows_multiset(joined.select(*cols).collect()) == rows_multiset(plain.select(*cols).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
