@@ -7,6 +7,8 @@ numbers, independent of data size — reach the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -93,11 +95,19 @@ def retweet_classifier(spark: SparkSession, tables_dir: str, train_fraction: flo
         if span["lo"] is None:
             return score_schema_only(spark)
         cutoff = span["lo"] + (span["hi"] - span["lo"]) * train_fraction
+        if cutoff <= span["lo"]:
+            # Every message arrived at the same instant: train on all of them.
+            cutoff = span["hi"] + dt.timedelta(microseconds=1)
         train, _ = split_by_arrival(cached, cutoff)
-        model = retweet_pipeline().fit(train.where(F.col("label").isNotNull()))
+        labelled = train.where(F.col("label").isNotNull())
+        if labelled.limit(1).count() == 0:
+            return score_schema_only(spark)
+        model = retweet_pipeline().fit(labelled)
     finally:
         cached.unpersist()
     _, new = split_by_arrival(feats, cutoff)
+    if cutoff > span["hi"]:
+        new = feats
     return score(model, new)
 
 
@@ -118,6 +128,8 @@ def message_location_clusters(spark: SparkSession, tables_dir: str, k: int = 8,
     vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(pts).select("features")
     cached = spread_for_iterations(spark, vec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if cached.limit(1).count() == 0:
+            return spark.createDataFrame([], "cluster int, centre_lon double, centre_lat double, messages bigint")
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(cached)
     finally:
         cached.unpersist()

@@ -98,3 +98,20 @@ def test_location_clusters_cover_located_messages(spark, sf001):
     located = duck(sf001).sql("WITH " + sql_of.RECORDS_CTE +
                               "\nSELECT count(*) FROM msg WHERE lon IS NOT NULL AND lat IS NOT NULL").fetchall()[0][0]
     assert sum(r.messages for r in out) == located
+
+
+def test_models_on_tiny_and_empty_inputs(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from cityflow.schemas import TOPIC_RECORD_SCHEMA
+
+    # Made-up messages, all arriving at one instant and none located.
+    ts = dt.datetime(2026, 3, 2)
+    rows = [(None, json.dumps({"id": str(i), "text": "a b", "retweetCount": i % 2, "City": "X"}).encode(),
+             "t", 0, i, ts, 0) for i in range(6)]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(str(folder / "tweet_records.parquet"))
+    scored = models.retweet_classifier(spark, str(folder)).collect()
+    assert len(scored) == 6
+    assert models.message_location_clusters(spark, str(folder)).count() == 0
