@@ -205,16 +205,22 @@ def type_invoice_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_daily_files(spark: SparkSession, path: str) -> DataFrame:
+def read_daily_files(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """All daily invoice CSV files under ``path`` as one text table.
 
-    Every file is read with its header and all columns as text; files are
-    stacked by column position (the first file's header names the columns)
-    and repeated lines are kept. ``source_file`` is each line's file path.
+    Every file is read with its header line skipped and all columns as text,
+    named ``columns`` (the invoice columns by default) by position, so files
+    are stacked by column position and repeated lines are kept.
+    ``source_file`` is each line's file path.
     """
+    from pyspark.sql import types as T
+
+    from cityflow.schemas import INVOICE_FIELDS
+
     use_utc(spark)
-    raw = (spark.read.option("header", True).option("recursiveFileLookup", True)
-           .option("inferSchema", False).option("multiLine", False).csv(path))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (columns or INVOICE_FIELDS)])
+    raw = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+           .option("recursiveFileLookup", True).option("multiLine", False).csv(path))
     return raw.withColumn("source_file", F.col("_metadata.file_path"))
 
 

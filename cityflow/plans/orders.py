@@ -117,7 +117,10 @@ def orders_clean_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     kept, quarantined = split_conflicts(_orders(spark, tables_dir))
     both = kept.withColumn("status", F.lit("kept")).unionByName(quarantined.withColumn("status", F.lit("quarantined")))
     both.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return spark.read.parquet(f"{out_dir}/status=kept").select(*ORDER_FIELDS)
+    from cityflow.schemas import ORDER_SCHEMA
+    from cityflow.sources.tables import read_written
+
+    return read_written(spark, f"{out_dir}/status=kept", ORDER_SCHEMA)
 
 
 # --- Encodings and exports ---------------------------------------------------------

@@ -16,3 +16,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     pruned and pushed into the reader by the optimizer.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a Parquet table a job wrote, with its known schema.
+
+    A job whose input was empty may leave a folder without data files, or no
+    folder at all; both read as an empty table instead of failing.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -145,8 +145,14 @@ def start_city_kpi_upsert(records: DataFrame, table_path: str, checkpoint: str,
     return start_keyed_totals(totals, table_path, checkpoint, trigger_seconds, available_now)
 
 
+UPSERT_SCHEMA = ("batch_start timestamp, city string, message_count long, tweet_count long, "
+                 "retweeted_count long")
+WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, city string, message_count long, "
+                 "tweet_count long, retweeted_count long")
+
+
 def read_city_kpi_upsert(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, UPSERT_KEYS, UPSERT_COLUMNS)
+    return read_latest(spark, table_path, UPSERT_KEYS, UPSERT_COLUMNS, UPSERT_SCHEMA)
 
 
 WINDOW_KEYS = ["window_start", "city"]
@@ -177,4 +183,4 @@ def start_city_window_counts(records: DataFrame, table_path: str, checkpoint: st
 
 
 def read_city_window_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, WINDOW_KEYS, WINDOW_COLUMNS)
+    return read_latest(spark, table_path, WINDOW_KEYS, WINDOW_COLUMNS, WINDOW_SCHEMA)

@@ -33,5 +33,8 @@ def start_message_dedup(records: DataFrame, table_path: str, checkpoint: str,
     return start_keyed_totals(id_totals(records), table_path, checkpoint, trigger_seconds, available_now)
 
 
+DEDUP_SCHEMA = "id string, city string, first_arrived_at timestamp, copies long"
+
+
 def read_message_dedup(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, ["id"], DEDUP_COLUMNS)
+    return read_latest(spark, table_path, ["id"], DEDUP_COLUMNS, DEDUP_SCHEMA)

@@ -10,11 +10,11 @@ on a live topic.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cityflow.session import fresh_path, use_utc
+from cityflow.sources.tables import read_written
 from cityflow.sources.topics import file_record_stream, table_stream_path
 from cityflow.streaming.city_kpis import (KPI_STREAM_COLUMNS, batch_partitioned_parquet, read_city_kpi_upsert,
                                           read_city_window_counts, start_city_kpi_stream,
@@ -23,6 +23,10 @@ from cityflow.streaming.audit import start_batch_counts, start_record_audit
 from cityflow.streaming.dedup import read_message_dedup, start_message_dedup
 
 RECORDS = "tweet_records"
+AUDIT_SCHEMA = ("topic string, partition int, offset long, arrived_at timestamp, key_text string, "
+                "value_text string")
+BATCH_COUNTS_SCHEMA = ("topic string, partition int, records long, min_offset long, max_offset long, "
+                       "batch_id long")
 
 KPI_STREAM_SCHEMA = T.StructType([
     T.StructField("batch_start", T.TimestampType()), T.StructField("city", T.StringType()),
@@ -48,18 +52,7 @@ def city_kpi_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     table = f"{base}/table"
     _run(start_city_kpi_stream(_replay(spark, tables_dir), batch_partitioned_parquet(table),
                                f"{base}/checkpoint", available_now=True))
-    try:
-        out = spark.read.schema(KPI_STREAM_SCHEMA).parquet(table)
-    except AnalysisException:
-        out = spark.createDataFrame([], KPI_STREAM_SCHEMA)
-    return out.select(*KPI_STREAM_COLUMNS)
-
-
-def _keyed(spark, base, read):
-    try:
-        return read(spark, f"{base}/table")
-    except AnalysisException:
-        return None
+    return read_written(spark, table, KPI_STREAM_SCHEMA).select(*KPI_STREAM_COLUMNS)
 
 
 def city_kpi_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,7 +84,7 @@ def record_audit_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     base = out_dir or fresh_path(spark, "record_audit_stream")
     _run(start_record_audit(_replay(spark, tables_dir), f"{base}/table", f"{base}/checkpoint",
                             available_now=True))
-    return spark.read.parquet(f"{base}/table")
+    return read_written(spark, f"{base}/table", AUDIT_SCHEMA)
 
 
 def record_batch_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,6 +92,5 @@ def record_batch_counts_stream(spark: SparkSession, tables_dir: str, out_dir: st
     base = out_dir or fresh_path(spark, "record_batch_counts")
     _run(start_batch_counts(_replay(spark, tables_dir), f"{base}/table", f"{base}/checkpoint",
                             available_now=True))
-    out = spark.read.parquet(f"{base}/table")
-    return out.select(out["batch_id"].cast("long").alias("batch_id"), "topic", "partition", "records",
-                      "min_offset", "max_offset")
+    out = read_written(spark, f"{base}/table", BATCH_COUNTS_SCHEMA)
+    return out.select("batch_id", "topic", "partition", "records", "min_offset", "max_offset")

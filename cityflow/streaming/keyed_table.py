@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EPOCH = "epoch"
 
@@ -23,7 +24,8 @@ def write_epoch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(EPOCH).parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str],
+                schema: T.StructType | str | None = None) -> DataFrame:
     """Current content: per key, the row written by the latest epoch.
 
     A key has at most one row per epoch that changed it, so the window per
@@ -31,7 +33,13 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[s
     """
     from pyspark.sql import Window
 
-    raw = spark.read.parquet(path)
+    if schema is None:
+        raw = spark.read.parquet(path)
+    else:
+        from cityflow.sources.tables import read_written
+
+        struct = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        raw = read_written(spark, path, T.StructType(struct.fields + [T.StructField(EPOCH, T.LongType())]))
     latest_first = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
     ranked = raw.withColumn("__rank", F.row_number().over(latest_first))
     return ranked.where(F.col("__rank") == 1).select(*columns)

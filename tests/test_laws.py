@@ -53,3 +53,19 @@ def test_hourly_trend_previous_counts(spark, tables):
                     F.col("message_count").alias("expected"))
     j = t.join(prev, [t["city"].eqNullSafe(prev["city"]), t["hour_start"] == prev["hour_start"]], "left")
     assert j.where(F.coalesce("expected", F.lit(0)) != F.col("previous_count")).count() == 0
+
+
+def test_jobs_accept_empty_tables(spark, tmp_path):
+    from cityflow.plans import geo, invoices, orders, sales, text
+    from cityflow.streaming import jobs as streams
+    from tests.conftest import TABLES, data_root
+
+    src = data_root() / "sf0.01"
+    for t in TABLES:
+        spark.read.parquet(str(src / f"{t}.parquet")).limit(0).write.parquet(str(tmp_path / f"{t}.parquet"))
+    empty = str(tmp_path)
+    for job in [messages.city_kpis_by_message, geo.messages_by_box, sales.state_revenue_window,
+                orders.orders_clean_load, invoices.invoice_daily_totals, text.repeated_lines,
+                streams.city_kpi_stream, streams.city_kpi_upsert, streams.message_dedup_stream,
+                streams.record_batch_counts_stream]:
+        assert job(spark, empty).count() == 0, job.__name__
