@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +52,19 @@ def message_features(msgs: DataFrame) -> DataFrame:
     )
 
 
-def retweet_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
+def retweet_pipeline(reg_param: float = 0.01, max_iter: int = 30, languages: list[str] | None = None) -> Pipeline:
+    """Language one-hot, numeric features, logistic regression.
+
+    With ``languages`` given (the training vocabulary, learned elsewhere) the
+    language index needs no pass over the data of its own.
+    """
+    if languages is None:
+        indexer = StringIndexer(inputCol="lang_key", outputCol="lang_idx", handleInvalid="keep")
+    else:
+        indexer = StringIndexerModel.from_labels(sorted(languages), inputCol="lang_key", outputCol="lang_idx",
+                                                 handleInvalid="keep")
     return Pipeline(stages=[
-        StringIndexer(inputCol="lang_key", outputCol="lang_idx", handleInvalid="keep"),
+        indexer,
         OneHotEncoder(inputCols=["lang_idx"], outputCols=["lang_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC_FEATURES + ["lang_vec"], outputCol="features"),
         # Features are standardised inside the fit (coefficients are
@@ -64,6 +74,18 @@ def retweet_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
     ])
 
 
+MAX_LANGUAGES = 50
+
+
+def top_languages(features: DataFrame, limit: int = MAX_LANGUAGES) -> list[str]:
+    """The ``limit`` most frequent language keys (counted in a distributed
+    aggregation); rarer languages share the indexer's bucket for unseen values,
+    so the vocabulary brought to the driver stays bounded."""
+    top = (features.groupBy("lang_key").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.col("n").desc(), F.col("lang_key")).limit(limit).collect())
+    return [r.lang_key for r in top]
+
+
 def split_by_arrival(features: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
     """Messages arrived before ``cutoff`` train; later messages are scored as new."""
     c = F.lit(cutoff).cast("timestamp")
@@ -102,7 +124,7 @@ def retweet_classifier(spark: SparkSession, tables_dir: str, train_fraction: flo
         labelled = train.where(F.col("label").isNotNull())
         if labelled.limit(1).count() == 0:
             return score_schema_only(spark)
-        model = retweet_pipeline().fit(labelled)
+        model = retweet_pipeline(languages=top_languages(labelled)).fit(labelled)
     finally:
         cached.unpersist()
     _, new = split_by_arrival(feats, cutoff)
