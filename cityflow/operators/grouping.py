@@ -69,7 +69,7 @@ def shuffle_parallelism(spark: SparkSession) -> int:
 
 
 def replicate_rows(spark: SparkSession, df: DataFrame, count_col: str,
-                   chunk_rows: int = 1_000_000, parallelism: int | None = None) -> DataFrame:
+                   chunk_rows: int = 100_000, parallelism: int | None = None) -> DataFrame:
     """Emit each row of ``df`` ``count_col`` times (the column is dropped).
 
     Used when a per-row result is identical across a group, so the rows can
