@@ -101,23 +101,38 @@ def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offset_ranges(_records(spark, tables_dir))
 
 
+QUARANTINE_SCHEMA = ("topic string, partition int, offset long, arrived_at timestamp, raw_value string, "
+                     "reason string")
+
+
 def quarantine(records: DataFrame) -> DataFrame:
-    """Records whose value is null, empty or not a JSON object, with a reason."""
+    """Records whose value is null, empty or not a JSON object, with a reason.
+
+    One pass over the records; rows leave through a generator so the JSON
+    check is not repeated in a pushed-down filter.
+    """
     text = value_text("value")
-    present = records.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    bad = present.where(F.json_object_keys(text).isNull()).select(
-        "topic", "partition", "offset", F.col("timestamp").alias("arrived_at"),
-        text.alias("raw_value"), F.lit("malformed").alias("reason"))
-    missing = records.where(F.col("value").isNull() | (F.length("value") == 0)).select(
-        "topic", "partition", "offset", F.col("timestamp").alias("arrived_at"),
-        value_text("value").alias("raw_value"),
-        F.when(F.col("value").isNull(), F.lit("null")).otherwise(F.lit("empty")).alias("reason"))
-    return missing.unionByName(bad)
+    reason = (F.when(F.col("value").isNull(), F.lit("null"))
+              .when(F.length("value") == 0, F.lit("empty"))
+              .when(F.json_object_keys(text).isNull(), F.lit("malformed")))
+    row = F.struct(F.col("topic").alias("topic"), F.col("partition").alias("partition"),
+                   F.col("offset").alias("offset"), F.col("timestamp").alias("arrived_at"),
+                   text.alias("raw_value"), reason.alias("reason"))
+    return records.select(F.inline(F.when(reason.isNotNull(), F.array(row))))
+
 
+def malformed_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine the records that cannot be parsed: null, empty or not JSON objects.
+
+    The quarantined rows are written to their own table (``out_dir``, a
+    fresh folder by default), apart from the parsed messages, and read back.
+    """
+    from cityflow.session import fresh_path
+    from cityflow.sources.tables import read_written
 
-def malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine the records that cannot be parsed: null, empty or not JSON objects."""
-    return quarantine(_records(spark, tables_dir))
+    out_dir = out_dir or fresh_path(spark, "record_quarantine")
+    quarantine(_records(spark, tables_dir)).write.mode("overwrite").parquet(out_dir)
+    return read_written(spark, out_dir, QUARANTINE_SCHEMA)
 
 
 def message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
