@@ -25,7 +25,9 @@ from cityflow.sources.tables import read_table
 INVOICES = "invoice_lines"
 # Countries whose undiscounted lines are reported.
 UNDISCOUNTED_COUNTRIES = ["United Kingdom", "France", "USA"]
+# The constant column added to every enriched line.
 CONSTANT_VALUE = 50
+# Threshold flag: amounts above 15 are flagged with 3, all others with 0.
 THRESHOLD, THRESHOLD_HIT = 15, 3
 FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 

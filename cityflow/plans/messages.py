@@ -20,6 +20,7 @@ from cityflow.session import use_utc
 from cityflow.sources.tables import read_table
 
 RECORDS = "tweet_records"
+# The busiest town, sampled more thinly (2% instead of 20%).
 HOT_TOWN = "Vaudrelle"
 
 

@@ -16,6 +16,7 @@ from cityflow.session import use_utc
 from cityflow.sources.tables import read_table
 
 RECORDS = "tweet_records"
+# Length of an arrival batch, in seconds.
 BATCH_SECONDS = 300
 
 

@@ -17,6 +17,7 @@ from cityflow.session import use_utc
 from cityflow.sources.tables import read_table
 
 LINES = "text_lines"
+# The word searched for in text lines by default.
 NEEDLE = "banane"
 
 

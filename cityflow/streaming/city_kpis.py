@@ -33,6 +33,7 @@ from cityflow.operators.grouping import replicate_rows
 from cityflow.plans.messages import city_kpi_totals
 from cityflow.streaming.keyed_table import read_latest, write_epoch
 
+# Length of an arrival batch (and the default trigger interval), in seconds.
 BATCH_SECONDS = 300
 KPI_FIELDS = ["id", "retweetCount", "City"]
 
