@@ -118,3 +118,23 @@ def test_rows_and_catalog_reads(spark):
     assert sorted(r.salary for r in back.collect()) == [100000] * 3
     overwrite_table(staff, "cityflow_test_db.staff")
     assert catalog_read(spark, "cityflow_test_db.staff").count() == 3
+
+
+def test_inferred_csv_scan_types(spark, tmp_path):
+    from cityflow.sources.files import csv_scan_inferred
+
+    for day, rows in [("2025-12-01", "1,2.5,a\n2,3.0,b\n"), ("2025-12-02", "3,1.25,c\n")]:
+        (tmp_path / f"{day}.csv").write_text("n,price,code\n" + rows)
+    df = csv_scan_inferred(spark, str(tmp_path))
+    assert dict(df.dtypes) == {"n": "int", "price": "double", "code": "string"}
+    assert df.count() == 3
+
+
+def test_command_line_runner(spark, sf001, tmp_path):
+    from cityflow.__main__ import jobs, main
+
+    assert {"city_kpis_by_city", "sales_report", "city_kpi_upsert", "word_count_files"} - set(jobs()) == \
+        {"word_count_files"}
+    out = str(tmp_path / "kpis")
+    assert main(["city_kpis_by_city", sf001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
