@@ -30,8 +30,10 @@ def jobs() -> dict:
         for fname, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != name or fname.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "tables_dir"] and rest_have_defaults:
                 found[fname] = fn
     return found
 

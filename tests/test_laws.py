@@ -69,3 +69,17 @@ def test_jobs_accept_empty_tables(spark, tmp_path):
                 streams.city_kpi_stream, streams.city_kpi_upsert, streams.message_dedup_stream,
                 streams.record_batch_counts_stream]:
         assert job(spark, empty).count() == 0, job.__name__
+
+
+def test_reports_from_the_parsed_messages_table(spark, tables, tmp_path):
+    from tests.compare import rows_multiset
+
+    parsed = messages.write_messages_table(spark, tables, str(tmp_path / "messages"))
+    for job in [messages.lang_by_city, messages.city_hourly_trend, messages.user_activity,
+                messages.message_word_count, messages.late_messages, messages.city_daily_activity]:
+        assert rows_multiset(job(spark, tables, parsed=parsed).collect()) == \
+            rows_multiset(job(spark, tables).collect()), job.__name__
+    plan = messages.lang_by_city(spark, tables, parsed=parsed)
+    plan.write.format("noop").mode("overwrite").save()
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in text and "ReadSchema: struct<lang:string,City:string>" in text
