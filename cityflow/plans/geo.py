@@ -18,8 +18,12 @@ RECORDS = "tweet_records"
 BOXES = "geo_boxes"
 
 
-def _located(spark: SparkSession, tables_dir: str, fields: list[str], keep: list[str]) -> DataFrame:
+def _located(spark: SparkSession, tables_dir: str, fields: list[str], keep: list[str],
+             parsed: DataFrame | None = None) -> DataFrame:
+    """Messages with coordinates, from a parsed messages table when given."""
     use_utc(spark)
+    if parsed is not None:
+        return parsed.select(*keep, *fields, "lon", "lat")
     return messages(read_table(spark, tables_dir, RECORDS), fields=fields, extra=COORDINATE_FIELDS, keep=keep)
 
 
@@ -28,17 +32,18 @@ def _box(spark: SparkSession, tables_dir: str, box_id: int) -> DataFrame:
     return valid_boxes(read_table(spark, tables_dir, BOXES).where(F.col("box_id") == box_id))
 
 
-def messages_in_box(spark: SparkSession, tables_dir: str, box_id: int = 1) -> DataFrame:
+def messages_in_box(spark: SparkSession, tables_dir: str, box_id: int = 1,
+                    parsed: DataFrame | None = None) -> DataFrame:
     """Messages whose coordinates lie inside one box, edges included."""
-    m = _located(spark, tables_dir, ["id", "City"], keep=["timestamp"])
+    m = _located(spark, tables_dir, ["id", "City"], keep=["timestamp"], parsed=parsed)
     box = _box(spark, tables_dir, box_id).select("west", "south", "east", "north")
     hits = points_in_boxes(m, box)
     return hits.select("id", F.col("City").alias("city"), "lon", "lat", F.col("timestamp").alias("arrived_at"))
 
 
-def messages_by_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+def messages_by_box(spark: SparkSession, tables_dir: str, parsed: DataFrame | None = None) -> DataFrame:
     """For every valid box: messages and distinct users located inside it."""
-    m = _located(spark, tables_dir, ["userid"], keep=[])
+    m = _located(spark, tables_dir, ["userid"], keep=[], parsed=parsed)
     boxes = valid_boxes(read_table(spark, tables_dir, BOXES)).select("box_id", "town", "west", "south", "east", "north")
     hits = points_in_boxes(m, boxes)
     counts = hits.groupBy("box_id").agg(F.count(F.lit(1)).alias("message_count"),

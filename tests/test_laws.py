@@ -75,8 +75,11 @@ def test_reports_from_the_parsed_messages_table(spark, tables, tmp_path):
     from tests.compare import rows_multiset
 
     parsed = messages.write_messages_table(spark, tables, str(tmp_path / "messages"))
+    from cityflow.plans import geo
+
     for job in [messages.lang_by_city, messages.city_hourly_trend, messages.user_activity,
-                messages.message_word_count, messages.late_messages, messages.city_daily_activity]:
+                messages.message_word_count, messages.late_messages, messages.city_daily_activity,
+                geo.messages_by_box, geo.messages_in_box]:
         assert rows_multiset(job(spark, tables, parsed=parsed).collect()) == \
             rows_multiset(job(spark, tables).collect()), job.__name__
     plan = messages.lang_by_city(spark, tables, parsed=parsed)
