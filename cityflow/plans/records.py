@@ -140,3 +140,41 @@ def message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed message rows by the declared schema, flagging non-object values."""
     parsed = parse_records(_records(spark, tables_dir), keep=["topic", "partition", "offset", "timestamp"])
     return parsed.withColumnRenamed("timestamp", "arrived_at").drop("_text")
+
+
+def record_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival day: records, null, empty and malformed values, messages,
+    messages without a City, and redelivered extra copies.
+
+    One pass over the records. Each value is classified once (City is parsed;
+    the object check runs only when City is missing); records are first
+    counted per delivery position, so extra copies are the rows beyond the
+    first at each (topic, partition, offset), then summed per day.
+    """
+    from cityflow.functions.dates import utc_date
+
+    r = _records(spark, tables_dir)
+    text = value_text("value")
+    city = F.from_json(text, "City string")["City"]
+    is_object = F.when(city.isNotNull(), F.lit(True)).otherwise(F.json_object_keys(text).isNotNull())
+    status = (F.when(F.col("value").isNull(), F.lit("null")).when(F.length("value") == 0, F.lit("empty"))
+              .when(~is_object, F.lit("malformed")).otherwise(F.lit("message")))
+    rows = r.select(utc_date("timestamp").alias("day"), "topic", "partition", "offset",
+                    status.alias("status"), city.isNull().alias("no_city"))
+
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0))
+
+    per_position = rows.groupBy("day", "topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("n"),
+        n(F.col("status") == "null").alias("nulls"), n(F.col("status") == "empty").alias("empties"),
+        n(F.col("status") == "malformed").alias("malformed"), n(F.col("status") == "message").alias("msgs"),
+        n((F.col("status") == "message") & F.col("no_city")).alias("no_city"))
+    return per_position.groupBy("day").agg(
+        F.sum("n").cast("long").alias("records"),
+        F.sum("nulls").cast("long").alias("null_values"),
+        F.sum("empties").cast("long").alias("empty_values"),
+        F.sum("malformed").cast("long").alias("malformed_values"),
+        F.sum("msgs").cast("long").alias("messages"),
+        F.sum("no_city").cast("long").alias("messages_without_city"),
+        F.sum(F.col("n") - 1).cast("long").alias("extra_copies"))

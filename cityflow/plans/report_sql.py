@@ -511,3 +511,26 @@ FROM msg GROUP BY ALL""")
 CITY_REVENUE_SHARE_SQL = SALES_CTE + """
 , per_city AS (SELECT state, city, CAST(sum(round(amount, 3)) AS DOUBLE) AS revenue FROM j GROUP BY state, city)
 SELECT state, city, revenue, revenue / sum(revenue) OVER (PARTITION BY state) AS state_share FROM per_city"""
+
+RECORD_QUALITY_BY_DAY_SQL = _with(f"""
+, classified AS (
+  SELECT t.topic, t."partition", t."offset", {_UTC_DAY.replace('"timestamp"', 't."timestamp"')} AS day,
+         CASE WHEN t.value IS NULL THEN 'null' WHEN octet_length(t.value) = 0 THEN 'empty'
+              WHEN NOT m.malformed THEN 'message' ELSE 'malformed' END AS status,
+         m.City IS NULL AS no_city
+  FROM tweet_records t
+  LEFT JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp", value, malformed, City FROM msg_all) m
+    ON t.topic = m.topic AND t."partition" = m."partition" AND t."offset" = m."offset"
+   AND t."timestamp" = m."timestamp" AND t.value IS NOT DISTINCT FROM m.value
+),
+per_position AS (
+  SELECT day, topic, "partition", "offset", count(*) AS n,
+         count(*) FILTER (WHERE status = 'null') AS nulls, count(*) FILTER (WHERE status = 'empty') AS empties,
+         count(*) FILTER (WHERE status = 'malformed') AS malformed, count(*) FILTER (WHERE status = 'message') AS msgs,
+         count(*) FILTER (WHERE status = 'message' AND no_city) AS no_city
+  FROM classified GROUP BY ALL)
+SELECT day, CAST(sum(n) AS BIGINT) AS records, CAST(sum(nulls) AS BIGINT) AS null_values,
+       CAST(sum(empties) AS BIGINT) AS empty_values, CAST(sum(malformed) AS BIGINT) AS malformed_values,
+       CAST(sum(msgs) AS BIGINT) AS messages, CAST(sum(no_city) AS BIGINT) AS messages_without_city,
+       CAST(sum(n - 1) AS BIGINT) AS extra_copies
+FROM per_position GROUP BY day""")

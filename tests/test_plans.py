@@ -15,6 +15,7 @@ def executed_plan(df) -> str:
 
 
 JOBS = [records.redelivered_records, records.batch_offset_ranges, records.malformed_records,
+        records.record_quality_by_day,
         messages.city_kpis_by_city, messages.city_kpis_by_message, messages.lang_by_city,
         messages.city_hourly_trend, messages.message_word_count, messages.approx_distinct_users_by_city,
         messages.city_daily_activity, sales.city_revenue_share,

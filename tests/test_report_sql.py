@@ -122,3 +122,11 @@ def test_order_line_quarantine(spark, folder):
     quarantine = spark.read.parquet(f"{out}/lines_quarantine")
     assert_same(quarantine, duck(tables), sql_of.ORDER_LINES_QUARANTINE_SQL)
     assert kept.count() + quarantine.count() == spark.read.parquet(f"{tables}/order_lines.parquet").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_record_quality_by_day(spark, folder):
+    from tests.conftest import data_root
+
+    tables = str(data_root() / folder)
+    assert_same(records.record_quality_by_day(spark, tables), duck(tables), sql_of.RECORD_QUALITY_BY_DAY_SQL)
