@@ -115,3 +115,19 @@ def test_models_on_tiny_and_empty_inputs(spark, tmp_path):
     scored = models.retweet_classifier(spark, str(folder)).collect()
     assert len(scored) == 6
     assert models.message_location_clusters(spark, str(folder)).count() == 0
+
+
+def test_location_clusters_assign_nearest_centre(spark, sf001):
+    from cityflow.functions.messages import COORDINATE_FIELDS, messages
+    from cityflow.sources.tables import read_table
+
+    out = models.message_location_clusters(spark, sf001, k=4).collect()
+    centres = {r.cluster: (r.centre_lon, r.centre_lat) for r in out}
+    pts = messages(read_table(spark, sf001, "tweet_records"), fields=[], extra=COORDINATE_FIELDS, keep=[])
+    pts = pts.where("lon IS NOT NULL AND lat IS NOT NULL").collect()
+    counts = {c: 0 for c in centres}
+    for p in pts:
+        nearest = min(centres, key=lambda c: (p.lon - centres[c][0]) ** 2 + (p.lat - centres[c][1]) ** 2)
+        counts[nearest] += 1
+    # Sizes reported per cluster equal a brute-force nearest-centre assignment.
+    assert counts == {r.cluster: r.messages for r in out}

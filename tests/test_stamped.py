@@ -67,3 +67,21 @@ def test_first_orders_is_the_earliest(spark, tables):
     allrows = sorted(orders._orders(spark, tables).collect(),
                      key=lambda r: (r.orderdate is None, r.orderdate or 0, r.orderid))
     assert [(r.orderdate, r.orderid) for r in got] == [(r.orderdate, r.orderid) for r in allrows[:10]]
+
+
+def test_kpi_stream_matches_batch_counts(spark, tables):
+    from cityflow.streaming import jobs as streams
+
+    got = streams.city_kpi_stream(spark, tables).drop("computed_at")
+    sql = sql_of._with(f"""
+        , per AS (SELECT {sql_of._bucket(300)} AS batch_start, City AS city, count(id) AS tweet_count,
+                         count(*) FILTER (WHERE retweetCount > 0) AS retweeted_count, count(*) AS n
+                  FROM msg GROUP BY ALL)
+        SELECT batch_start, city, tweet_count, retweeted_count FROM per, range(n)""")
+    assert_same(got, duck(tables), sql)
+
+
+def test_order_topic_records(spark, tables):
+    rows = orders.orders_topic_publish(spark, tables, topic="orders").collect()
+    assert len(rows) == orders._orders(spark, tables).count()
+    assert all(r.key is None and r.topic == "orders" and json.loads(r.value)["orderid"] is not None for r in rows)
