@@ -32,7 +32,10 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        master = spark.sparkContext.master if hasattr(spark, "sparkContext") else ""
+        try:
+            master = spark.sparkContext.master
+        except Exception:
+            master = spark.conf.get("spark.master", "")
         if not str(master).startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage: jobs keep "
                                "checkpoints and intermediate tables there")
