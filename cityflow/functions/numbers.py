@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Decimal text: optional sign, digits, optional point followed by digits.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Exact decimal type used for money: 10 integer digits, 8 decimals. The
-# product of two such values is DECIMAL(37,16), still exact.
+# Decimal type used for money: 10 integer digits, 8 decimals. Text with more
+# decimals is rounded half-up to 8 on reading; larger values read as null.
+# The product of two such values is DECIMAL(37,16), exact.
 MONEY = "decimal(18,8)"
 
 
