@@ -94,7 +94,7 @@ def mined_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return (urls.select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token")
             .where(F.size(F.array_except("needed", "tokens")) == 0)
             .groupBy("url").agg(F.max(F.struct("confidence", "verdict")).alias("best"))
-            .select("url", F.col("best.verdict").alias("mined")))
+            .select("url", F.col("best.verdict").alias("_mined")))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = LISTED_RULES,
@@ -116,8 +116,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = LISTED_RULE
     mined = mined_verdicts(open_urls, mined_rules(labelled))
     return (judged.join(mined, "url", "left")
             .withColumns({"rule": F.col("_listed.rule"),
-                          "verdict": F.coalesce("_listed.verdict", "mined", F.lit(default))})
-            .drop("_listed", "mined"))
+                          "verdict": F.coalesce("_listed.verdict", "_mined", F.lit(default))})
+            .drop("_listed", "_mined"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
