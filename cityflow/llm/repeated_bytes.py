@@ -8,10 +8,13 @@ strings are neighbours in that order, and neighbours are compared byte by byte.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,24 +47,46 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each repeated anchor's place: the bytes of all windows that picked it."""
+    """For each repeated anchor's place: the bytes of all windows that picked it.
+
+    Places with equal bytes in one block repeat for certain. They leave as
+    merged spans (``bytes`` null, ``most`` the end) and one row of bytes, so a
+    line repeated through a long text does not become a row for each repeat.
+    """
     for batch in batches:
         keys, anchors = [batch.column(c).to_numpy() for c in ("key1", "key2")], listed(batch, "anchors")
         for first, data, bounds in text_blocks(batch.column("text")):
             at, owner, values, places = _picked(data, bounds)
             ends = np.searchsorted(owner, np.arange(len(bounds)))
+            found = []
             for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-                shared = next(anchors)
-                good = a + np.flatnonzero(np.isin(signed(values[a:b]), shared))
-                if not len(good):
-                    continue
+                good = a + np.flatnonzero(np.isin(signed(values[a:b]), next(anchors)))
                 heads = good[np.flatnonzero(np.diff(places[good], prepend=-1))]
                 tails = good[np.flatnonzero(np.diff(places[good], append=-1))]
-                n = len(heads)
+                found += zip(np.full(len(heads), first + i).tolist(), signed(values[heads]).tolist(), (at[heads] - bounds[i]).tolist(),
+                             (places[heads] - at[heads]).tolist(), (places[heads] - at[tails]).tolist(),
+                             [data[s:e + LENGTH].tobytes() for s, e in zip(at[heads], at[tails], strict=True)], strict=True)
+            times = Counter(f[3:] for f in found)
+            rows, sent = [], set()
+            for row, anchor, start, most, least, text in found:
+                same = (most, least, text)
+                if times[same] > 1:
+                    last = rows[-1] if rows and rows[-1][5] is None else None
+                    if last and last[0] == row and last[3] >= start:
+                        last[3] = max(last[3], start + len(text))
+                    else:
+                        rows.append([row, anchor, start, start + len(text), 0, None])
+                    if same in sent:
+                        continue
+                    sent.add(same)
+                    rows.insert(-1, [row, anchor, start, most, least, text])
+                else:
+                    rows.append([row, anchor, start, most, least, text])
+            if rows:
+                row, anchor, start, most, least, texts = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(values[heads])), pa.array(np.full(n, keys[0][first + i])), pa.array(np.full(n, keys[1][first + i])),
-                     pa.array(at[heads] - bounds[i]), pa.array(places[heads] - at[heads]), pa.array(places[heads] - at[tails]),
-                     pa.array([data[s:e + LENGTH].tobytes() for s, e in zip(at[heads], at[tails], strict=True)], pa.binary())],
+                    [pa.array(anchor, pa.int64()), *(pa.array(k[list(row)]) for k in keys),
+                     *(pa.array(x, pa.int64()) for x in (start, most, least)), pa.array(texts, pa.binary())],
                     ["anchor", "key1", "key2", "start", "most", "least", "bytes"])
 
 
@@ -141,7 +166,13 @@ def repeated_windows(data: np.ndarray, at: np.ndarray, end: np.ndarray, least: n
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removed spans from contexts sorted by anchor; whole groups are judged together."""
-    def judged(table: pa.Table) -> pa.RecordBatch:
+    names = ["key1", "key2", "start", "stop"]
+
+    def judged(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        certain = pc.is_null(table.column("bytes"))
+        for batch in table.filter(certain).select(["key1", "key2", "start", "most"]).to_batches():
+            yield pa.RecordBatch.from_arrays(batch.columns, names)
+        table = table.filter(pc.invert(certain))
         anchors, starts, most, least = (table.column(c).to_numpy() for c in ("anchor", "start", "most", "least"))
         texts = table.column("bytes").to_pylist()
         ends = np.cumsum([len(t) for t in texts])
@@ -151,22 +182,34 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.diff(np.pad(marks, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (rows, near), (_, far) = np.nonzero(edges == 1), np.nonzero(edges == -1)
         anchor_at = (starts + most)[rows]
-        return pa.RecordBatch.from_arrays(
+        yield pa.RecordBatch.from_arrays(
             [pa.array(table.column(c).to_numpy()[rows]) for c in ("key1", "key2")]
-            + [pa.array(anchor_at - far + 1), pa.array(anchor_at - near + LENGTH)], ["key1", "key2", "start", "stop"])
+            + [pa.array(anchor_at - far + 1), pa.array(anchor_at - near + LENGTH)], names)
+
+    def portions(table: pa.Table) -> Iterator[pa.Table]:
+        """Runs of whole groups of some 1,000 rows, or one larger group."""
+        anchors, start = table.column("anchor").to_numpy(), 0
+        while start < len(anchors):
+            stop = int(np.searchsorted(anchors, anchors[min(start + 1000, len(anchors) - 1)]))
+            if stop <= start:
+                stop = int(np.searchsorted(anchors, anchors[start], "right"))
+            elif start + 1000 >= len(anchors):
+                stop = len(anchors)
+            yield table.slice(start, stop - start)
+            start = stop
 
-    held = None
+    held = []
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = pa.concat_tables([held, table]) if held is not None else table
-        if len(held):
-            anchors = held.column("anchor").to_numpy()
-            whole = int(np.searchsorted(anchors, anchors[-1]))
-            if whole:
-                yield judged(held.slice(0, whole))
-                held = held.slice(whole)
-    if held is not None and len(held):
-        yield judged(held)
+        if not batch.num_rows:
+            continue
+        anchors = batch.column("anchor").to_numpy()
+        last = int(np.searchsorted(anchors, anchors[-1]))
+        if held and anchors[0] != held[-1].column("anchor")[-1].as_py() or last:
+            yield from chain.from_iterable(map(judged, portions(pa.Table.from_batches([*held, batch.slice(0, last)]))))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield from chain.from_iterable(map(judged, portions(pa.Table.from_batches(held))))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
