@@ -33,24 +33,22 @@ NUMBER = re.compile(r"[+-]?[$€£]?[0-9][0-9.,:/]*(st|nd|rd|th)?[%$€£]?\Z")
 KINDS = {"word": 0, "number": 1, "unit": 2, "name": 3}
 
 
-class Template:
-    """Template tokens of words, remembered by word."""
-
-    def __init__(self):
-        self.known: dict[bytes, tuple[int, int, bool]] = {}
-
-    def of(self, word: bytes) -> tuple[int, int, bool]:
-        """(kind, hash, whether a sentence ends here); hash 0 when only punctuation."""
-        if (found := self.known.get(word)) is None:
-            text = word.decode("utf-8", "replace")
-            bare = re.sub(r"\A[^\w$€£%]+|[^\w$€£%]+\Z", "", text)
-            low = bare.lower()
-            kind = "number" if NUMBER.match(low) else "unit" if low in UNITS else "name" if bare[:1].isupper() else "word"
-            value = int.from_bytes(hashlib.blake2b(low.encode(), digest_size=8).digest(), "little") | 1
-            found = KINDS[kind], value if low else 0, text.rstrip("\"')»”")[-1:] in (".", "!", "?", ":")
-            if len(self.known) > 500_000:
-                self.known.clear()
-            self.known[word] = found
+class Template(dict):
+    """Template token of each word: a hash, bit 2 for the end of a sentence, bits 0 and 1 for the kind.
+
+    The hash of a word that is only punctuation is 0.
+    """
+
+    def __missing__(self, word: bytes) -> int:
+        text = word.decode("utf-8", "replace")
+        bare = re.sub(r"\A[^\w$€£%]+|[^\w$€£%]+\Z", "", text)
+        low = bare.lower()
+        kind = "number" if NUMBER.match(low) else "unit" if low in UNITS else "name" if bare[:1].isupper() else "word"
+        value = int.from_bytes(hashlib.blake2b(low.encode(), digest_size=8).digest(), "little") | 8 if low else 0
+        ends = text.rstrip("\"')»”")[-1:] in (".", "!", "?", ":")
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = found = value & ~7 | ends << 2 | KINDS[kind]
         return found
 
 
@@ -63,8 +61,8 @@ def template_windows(words: list[bytes], template: Template) -> tuple[np.ndarray
     if not words:
         none = np.zeros(0, np.uint64)
         return none, none.astype(np.int64), none, none.astype(np.int64)
-    kinds, values, ends = (np.array(x) for x in zip(*map(template.of, words), strict=True))
-    values = values.astype(np.uint64)
+    codes = np.fromiter(map(template.__getitem__, words), np.uint64, len(words))
+    kinds, ends, values = (codes & np.uint64(3)).astype(np.int64), (codes & np.uint64(4)) > 0, codes & ~np.uint64(7)
     starts_sentence = np.concatenate([[True], ends[:-1]])
     kinds = np.where((kinds == KINDS["name"]) & starts_sentence, KINDS["word"], kinds)
     at = np.flatnonzero(values)

@@ -8,8 +8,11 @@ sequence crosses documents, and training batches take sequences of one length.
 from __future__ import annotations
 
 import os
+import re
+import sys
 import zlib
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,8 @@ from cityflow.llm.hashing import text_blocks
 from cityflow.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 500_000
+FINAL_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r]|\Z)")
+CACHED_WORDS = 800_000
 
 
 def power_lengths(n: int, longest: int) -> list[int]:
@@ -29,6 +33,18 @@ def power_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
+def separate_words(text: bytes) -> list[bytes]:
+    """Parts of a text that the tokenizer handles apart from one another.
+
+    It ignores case and parts letters from punctuation, so small letters and a
+    separate final comma or full stop give the same tokens with fewer distinct
+    words. Texts with ``<|`` may name special tokens, whose case counts.
+    """
+    if b"<|" in text:
+        return text.split()
+    return FINAL_MARK.sub(rb" \1", text.lower()).split()
+
+
 def packed_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text",
                   longest: int = 4096, with_tokens: bool = True) -> DataFrame:
     """One row per sequence: doc_id, start, length, ids_crc32, doc_tokens, tokens, sequence_id.
@@ -43,14 +59,17 @@ def packed_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        ids: dict[bytes, bytes] = {}  # little-endian 32-bit token ids of each word
+        # Kept between the tasks of one Python worker: little-endian 32-bit token ids of each word.
+        store = sys.modules.setdefault("cityflow_word_tokens", SimpleNamespace(source=None))
+        if store.source != tokenizer_json:
+            store.source, store.tokenizer, store.ids = tokenizer_json, Tokenizer.from_str(tokenizer_json), {}
+        tokenizer, ids = store.tokenizer, store.ids
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column("text")):
                 if len(ids) > CACHED_WORDS:
                     ids.clear()
-                words = [data[a:b].tobytes().split() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                words = [separate_words(data[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 missing = list(set().union(*words).difference(ids))
                 found = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
                 ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, found, strict=True))

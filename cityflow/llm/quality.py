@@ -105,7 +105,7 @@ def _documents(column: pa.Array) -> Iterator[tuple[bytes, dict[str, int]]]:
 
 
 def rule_order(texts: DataFrame, rules: dict[str, Rule], sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejections per second over up to ``sample_rows`` rows of ``texts`` (one column, ``text``)."""
+    """Rule names by rejections per second over some ``sample_rows`` rows of ``texts`` (one column, ``text``)."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spent, failed = dict.fromkeys(rules, 1e-9), dict.fromkeys(rules, 0)
         for batch in batches:
@@ -116,7 +116,8 @@ def rule_order(texts: DataFrame, rules: dict[str, Rule], sample_rows: int = 2000
                     spent[name] += time.perf_counter() - began
         yield pa.RecordBatch.from_pydict({"rule": list(rules), "s": list(spent.values()), "failed": list(failed.values())})
 
-    totals = texts.limit(sample_rows).mapInArrow(measure, "rule string, s double, failed long").groupBy("rule").agg(
+    share = min(1.0, sample_rows / max(texts.count(), 1))
+    totals = texts.sample(share, seed=11).mapInArrow(measure, "rule string, s double, failed long").groupBy("rule").agg(
         (F.sum("failed") / F.sum("s")).alias("rate")).collect()
     rates = {r["rule"]: r["rate"] for r in totals}
     return sorted(rules, key=lambda name: (-rates.get(name, 0.0), name))
