@@ -13,13 +13,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_timestamp(c, pattern: str = ISO_DATETIME, regex: str = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$") -> Column:
+def strict_timestamp(c, pattern: str = ISO_DATETIME, regex: str = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z") -> Column:
     """Timestamp of text in exactly ``pattern`` (read in the session zone), else null."""
     s = _col(c)
     return F.when(s.rlike(regex), F.try_to_timestamp(s, F.lit(pattern)))
 
 
-def strict_date(c, pattern: str = ISO_DATE, regex: str = r"^\d{4}-\d{2}-\d{2}$") -> Column:
+def strict_date(c, pattern: str = ISO_DATE, regex: str = r"\A\d{4}-\d{2}-\d{2}\z") -> Column:
     """Date of text in exactly ``pattern``, else null."""
     s = _col(c)
     return F.when(s.rlike(regex), F.try_to_date(s, pattern))

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional sign, ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # Decimal text: optional sign, digits, optional point followed by digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # Decimal type used for money: 10 integer digits, 8 decimals. Text with more
 # decimals is rounded half-up to 8 on reading; larger values read as null.
 # The product of two such values is DECIMAL(37,16), exact.

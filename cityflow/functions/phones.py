@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cityflow.functions.text import trim_control
 
 # A valid number: '0' followed by exactly nine ASCII digits.
-PHONE_PATTERN = r"^0[0-9]{9}$"
+PHONE_PATTERN = r"\A0[0-9]{9}\z"
 
 
 def valid_phone(c) -> Column:
@@ -23,7 +23,7 @@ VALID_PHONE_FUNCTION_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(phone STRING)
 RETURNS BOOLEAN
 RETURN coalesce(
-  regexp_replace(phone, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '') RLIKE '^0[0-9]{{9}}$',
+  regexp_replace(phone, '\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z', '') RLIKE '\\A0[0-9]{{9}}\\z',
   false)
 """
 

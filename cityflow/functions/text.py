@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020 (controls, tab, line breaks and space): the set
 # a JVM ``String.trim`` removes, unlike Spark's ``trim`` which strips spaces.
-CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Unicode White_Space: U+0009..U+000D, U+0020, U+0085, U+00A0, U+1680,
 # U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000. In Java regular
@@ -28,7 +28,7 @@ def trim_control(c) -> Column:
 
 def is_blank_control(c) -> Column:
     """True when the text is empty or made only of U+0000..U+0020."""
-    return _col(c).rlike(r"^[\x00-\x20]*$")
+    return _col(c).rlike(r"\A[\x00-\x20]*\z")
 
 
 def split_single_space(c) -> Column:
@@ -88,4 +88,4 @@ def keep_suffix(tokens, suffix: str) -> Column:
 
 def strip_white_space(c) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)\A\s+|\s+\z", "")

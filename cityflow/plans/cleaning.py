@@ -60,7 +60,7 @@ def product_catalog_validation(spark: SparkSession, tables_dir: str) -> DataFram
     per_row = p.groupBy(*PRODUCT_FIELDS).agg(F.count(F.lit(1)).alias("__n"))
     per_id = per_row.groupBy(F.trim("PRODUCTID").alias("productid")).agg(
         F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    well_formed = F.coalesce(F.col("productid").rlike(r"^[0-9]{5}$"), F.lit(False))
+    well_formed = F.coalesce(F.col("productid").rlike(r"\A[0-9]{5}\z"), F.lit(False))
     out = per_id.select("productid", "rows", "distinct_rows", well_formed.alias("well_formed"),
                         (F.col("distinct_rows") > 1).alias("conflicting"))
     return out.where(F.col("productid").isNull() | ~F.col("well_formed") | F.col("conflicting"))
@@ -106,7 +106,7 @@ def repair_integer(df: DataFrame, column: str) -> DataFrame:
     Readable means exactly an optional sign and ASCII digits, no spaces,
     within 32 bits.
     """
-    value = F.when(F.col(column).rlike(r"^[+-]?[0-9]+$"), F.col(column).try_cast("int"))
+    value = F.when(F.col(column).rlike(r"\A[+-]?[0-9]+\z"), F.col(column).try_cast("int"))
     return df.withColumn(f"{column}_int", F.coalesce(value, F.lit(0))).withColumn(
         f"{column}_defaulted", value.isNull())
 

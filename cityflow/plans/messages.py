@@ -232,10 +232,10 @@ def approx_distinct_users_by_city(spark: SparkSession, tables_dir: str, lg_confi
     the shuffle, so memory per city is fixed (2^lg_config_k registers)
     whatever the number of users. With ``lg_config_k=14`` the relative
     standard error is about 0.8%; small cities are counted in the sketch's
-    exact list mode.
+    exact list mode. The sketch ignores empty text, so ids carry a prefix.
     """
     m = _messages(spark, tables_dir, ["userid", "City"], keep=(), parsed=parsed)
-    out = m.groupBy(F.col("City").alias("city")).agg(F.hll_sketch_agg("userid", lg_config_k).alias("__sketch"))
+    out = m.groupBy(F.col("City").alias("city")).agg(F.hll_sketch_agg(F.concat(F.lit("u"), "userid"), lg_config_k).alias("__sketch"))
     return out.select("city", F.hll_sketch_estimate("__sketch").alias("approx_users"))
 
 
@@ -260,10 +260,12 @@ def message_sample_by_city(spark: SparkSession, tables_dir: str, seed: int = 7,
         parsed: DataFrame | None = None) -> DataFrame:
     """A per-city Bernoulli sample of messages, thinner for the busiest town.
 
-    Each message is kept independently with its city's fraction; the random
-    stream is seeded, so the same input and seed give the same rows.
+    Each message is kept with its city's fraction. The draw is a hash of the
+    seed, id and arrival time, so the same seed gives the same rows however the
+    input is split; redelivered copies stay or go together.
     """
     m = _messages(spark, tables_dir, ["id", "City"], parsed=parsed)
     p = F.when(F.col("City") == hot_town, F.lit(hot_fraction)).otherwise(F.lit(fraction))
-    return m.where(F.rand(seed) < p).select("id", F.col("City").alias("city"),
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "timestamp"), 11) / F.lit(float(1 << 53))
+    return m.where(draw < p).select("id", F.col("City").alias("city"),
                                             F.col("timestamp").alias("arrived_at"))

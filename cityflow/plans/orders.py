@@ -66,7 +66,7 @@ def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_zipcode_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag orders whose zip code, spaces trimmed, is not exactly five ASCII digits."""
     o = _orders(spark, tables_dir)
-    ok = F.coalesce(F.trim("zipcode").rlike(r"^[0-9]{5}$"), F.lit(False))
+    ok = F.coalesce(F.trim("zipcode").rlike(r"\A[0-9]{5}\z"), F.lit(False))
     return o.select("orderid", "zipcode", ok.alias("zipcode_ok"))
 
 

@@ -21,9 +21,9 @@ def one_col(spark, values, ddl="v string"):
 
 def test_phone_validation_cases(spark):
     # Made-up phone numbers for the test.
-    cases = {"0612345678": True, " 0612345678\n": True, "0709789485": True, "+33612345678": False,
+    cases = {"0612345678": True, " 0612345678\n": True, "0655512034": True, "+33612345678": False,
              "06123O5678": False, "06123456789": False, "": False, None: False, "06 12 34 56 78": False,
-             "０６１２３４５６７８": False, "\t0767219221\n": True, "061234567": False}
+             "０６１２３４５６７８": False, "\t0655598107\n": True, "061234567": False}
     df = one_col(spark, list(cases)).select("v", valid_phone("v").alias("ok"))
     got = {r.v: r.ok for r in df.collect()}
     assert got == cases
@@ -78,10 +78,10 @@ def test_truncated_ratio_can_fail(spark):
 
 
 def test_trim_control_and_length(spark):
-    df = one_col(spark, ["exemple de caractères", "", "\ta ", "crème brûlée", None, "  x  "])
+    df = one_col(spark, ["deux lignes, un café", "", "\ta ", "crème brûlée", None, "  x  "])
     got = [r.n for r in df.select(F.length(trim_control("v")).alias("n")).collect()]
     # A no-break space is not trimmed: only U+0000..U+0020 are.
-    assert got == [21, 0, 1, 12, None, 3]
+    assert got == [20, 0, 1, 12, None, 3]
 
 
 def test_single_space_tokens(spark):
@@ -147,10 +147,9 @@ def test_strict_timestamp_and_buckets(spark):
 def test_array_helpers(spark):
     from cityflow.functions.text import keep_above, keep_suffix
 
-    # A stepped range from 1 up to 15 (exclusive) by 2, keeping values above 5.
-    r = spark.range(1).select(keep_above(F.sequence(F.lit(1), F.lit(15 - 1), F.lit(2)), 5).alias("a"),
+    r = spark.range(1).select(keep_above(F.array(*[F.lit(n) for n in (40, 3, 12, 11, 12)]), 11).alias("a"),
                               keep_suffix(F.array(F.lit("rides"), F.lit("ride"), F.lit("")), "s").alias("b")).first()
-    assert r.a == [7, 9, 11, 13]
+    assert r.a == [40, 12, 12]
     assert r.b == ["rides"]
 
 
@@ -162,3 +161,16 @@ def test_column_list_helpers(spark):
     out = ratio_columns(trimmed_lengths(repair_integers(df, ["a", "b"]), ["t"]), {"r": ("n", "d")}).collect()
     assert [(r.a_int, r.a_defaulted, r.b_int, r.t_trimmed_length, r.r) for r in out] == [
         (0, True, 7, 1, 2.0), (0, True, 0, 0, 0.0)]
+
+
+def test_checks_reject_a_trailing_line_end(spark):
+    from cityflow.functions.numbers import decimal_text, integer_text
+    from cityflow.functions.phones import register_valid_phone, valid_phone
+
+    register_valid_phone(spark)
+    for end in ("\n", "\u0085", "\u2028"):
+        df = spark.createDataFrame([("15" + end, "0612345678" + end)], "n string, phone string")
+        r = df.select(integer_text("n").alias("i"), decimal_text("n").alias("d"), valid_phone("phone").alias("p"),
+                      F.expr("valid_phone(phone)").alias("s")).first()
+        # A line feed around a phone number is trimmed; the other two are part of it.
+        assert (r.i, r.d, r.p, r.s) == (None, None, end == "\n", end == "\n")

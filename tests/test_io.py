@@ -110,14 +110,13 @@ def test_rows_and_catalog_reads(spark):
     from cityflow.sinks.files import overwrite_table
     from cityflow.sources.files import catalog_read, table_from_rows
 
-    # Three made-up employees and salaries, as small local rows.
-    staff = table_from_rows(spark, [("Anna", 170000), ("Bo", 140000), ("Cy", 200000)], ["employee", "salary"])
-    assert staff.columns == ["employee", "salary"] and staff.count() == 3
-    overwrite_table(staff.withColumn("salary", F.lit(100000)), "cityflow_test_db.staff")
-    back = catalog_read(spark, "cityflow_test_db.staff")
-    assert sorted(r.salary for r in back.collect()) == [100000] * 3
-    overwrite_table(staff, "cityflow_test_db.staff")
-    assert catalog_read(spark, "cityflow_test_db.staff").count() == 3
+    totals = table_from_rows(spark, [("Lille", 12.5), ("Metz", 0.0)], ["city", "revenue"])
+    assert totals.columns == ["city", "revenue"]
+    name = "cityflow_test_db.city_totals"
+    overwrite_table(totals, name)
+    assert {tuple(r) for r in catalog_read(spark, name).collect()} == {("Lille", 12.5), ("Metz", 0.0)}
+    overwrite_table(totals.where("revenue > 0").withColumn("day", F.lit("2026-03-02")), name)
+    assert [tuple(r) for r in catalog_read(spark, name).collect()] == [("Lille", 12.5, "2026-03-02")]
 
 
 def test_inferred_csv_scan_types(spark, tmp_path):
