@@ -10,18 +10,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.llm.components import components
 from cityflow.llm.hashing import STEP, PrefixHash, Words, mixed, powers, signed, text_blocks
-from cityflow.session import fresh_path
+from cityflow.llm.stored import stored
 from cityflow.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 75
 # A pair at the threshold shares none of 56 bands of 5 values once in four million.
 BANDS, BAND_VALUES = 56, 5
+# Of the sketch's 560 values, nodes keep 4 bits each. Pairs at the threshold
+# agree in 429 of them on average; 383 is four and a half standard deviations less.
+SKETCH, LEAST_AGREEING = 560, 383
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -58,25 +61,44 @@ def similarity_sketch(keys: np.ndarray, size: int) -> np.ndarray:
     return bins
 
 
-def band_keys(keys: np.ndarray) -> np.ndarray:
+def band_keys(sketch: np.ndarray) -> np.ndarray:
     """One hash for each band of the sketch."""
-    bands = similarity_sketch(keys, BANDS * BAND_VALUES).reshape(BANDS, BAND_VALUES)
+    bands = sketch[:BANDS * BAND_VALUES].reshape(BANDS, BAND_VALUES)
     return mixed((mixed(bands) * powers(int(STEP), BAND_VALUES)).sum(axis=1, dtype=np.uint64)
                  + np.arange(BANDS, dtype=np.uint64) * STEP)
 
 
+def signature(sketch: np.ndarray) -> np.ndarray:
+    """4 bits of each value, 16 values in a 64-bit number."""
+    bits = (mixed(sketch) >> np.uint64(60)).reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+    return bits.sum(axis=1, dtype=np.uint64)
+
+
+def may_be_similar(n: Column, other_n: Column, marks: Column, other_marks: Column) -> Column:
+    """Whether set sizes and signatures allow a similarity at the threshold."""
+    def differing(total: Column, x: Column) -> Column:
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        return total + F.bit_count(x)
+
+    apart = F.aggregate(F.zip_with(marks, other_marks, lambda x, y: x.bitwiseXOR(y)), F.lit(0), differing)
+    sizes = 100 * F.least(n, other_n) >= PERCENT * F.greatest(n, other_n)
+    return sizes & (apart <= SKETCH - LEAST_AGREEING)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for keys in shingle_sets(batch.column("text")):
-            spread = mixed(keys ^ STEP)
-            rows.append((len(keys), keys.sum(dtype=np.uint64).astype(np.int64), spread.sum(dtype=np.uint64).astype(np.int64),
-                         signed(band_keys(keys)) if len(keys) else []))
-        n, set1, set2, bands = zip(*rows, strict=True) if rows else ((), (), (), ())
+            sums = (x.sum(dtype=np.uint64).astype(np.int64) for x in (keys, mixed(keys ^ STEP)))
+            sketch = similarity_sketch(keys, SKETCH) if len(keys) else None
+            rows.append((len(keys), *sums, *((signed(band_keys(sketch)), signed(signature(sketch)))
+                                             if len(keys) else ([], []))))
+        n, set1, set2, bands, marks = zip(*rows, strict=True) if rows else ((), (), (), (), ())
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("doc_id", "key1", "key2")), pa.array(n, pa.int64()), pa.array(set1, pa.int64()),
-             pa.array(set2, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "key1", "key2", "n_shingles", "set1", "set2", "bands"])
+             pa.array(set2, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
+            ["doc_id", "key1", "key2", "n_shingles", "set1", "set2", "bands", "marks"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +109,6 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(linked)
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     keys = nodes.select("node", "key1", "key2")
@@ -100,7 +116,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
         "a", "b", F.col("text").alias("text_a"))
     both = left.join(keys.withColumnRenamed("node", "b"), "b").join(texts, ["key1", "key2"]).select(
         "a", "b", "text_a", F.col("text").alias("text_b"))
-    return _stored(both.mapInArrow(_similar, "a long, b long").distinct(), "similar")
+    return stored(both.mapInArrow(_similar, "a long, b long").distinct(), "similar")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -120,33 +136,37 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(F.lit(1), id_column, text).alias("key1"),
                        F.xxhash64(F.lit(2), text, id_column).alias("key2"), text.cast("binary").alias("text"))
-    sketches = _stored(rows.mapInArrow(
-        _sketches, "doc_id long, key1 long, key2 long, n_shingles long, set1 long, set2 long, bands array<long>"),
+    sketches = stored(rows.mapInArrow(
+        _sketches, "doc_id long, key1 long, key2 long, n_shingles long, set1 long, set2 long, bands array<long>, "
+        "marks array<long>"),
         "sketches")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key1", "key2")
-    nodes = _stored(sketches.where("n_shingles > 0").groupBy("set1", "set2").agg(
-        F.min(place).alias("place"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-        .select(F.monotonically_increasing_id().alias("node"), "set1", "set2", "place", "n", "bands",
+    nodes = stored(sketches.where("n_shingles > 0").groupBy("set1", "set2").agg(
+        F.min(place).alias("place"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+        F.first("marks").alias("marks"))
+        .select(F.monotonically_increasing_id().alias("node"), "set1", "set2", "place", "n", "bands", "marks",
                 "place.key1", "place.key2"), "nodes")
 
-    banded = nodes.select("node", "n", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min(F.col("node")).alias("leader"), F.count("*").alias("size")).where("size > 1")
-    shared = _stored(banded.join(leaders.drop("size"), "band"), "shared-bands")
-    sizes = nodes.select(F.col("node").alias("leader"), F.col("n").alias("leader_n"))
-    near = lambda x, y: (100 * F.least(x, y) >= PERCENT * F.greatest(x, y))
-    pairs = (shared.where("node > leader").groupBy("node", "leader").agg(F.first("n").alias("n")).join(sizes, "leader")
-             .where(near("n", "leader_n")).select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    shared = stored(banded.join(leaders.drop("size"), "band"), "shared-bands")
+    traits = nodes.select("node", "n", "marks")
+    others = traits.toDF("other", "other_n", "other_marks")
+    similar = may_be_similar(*[F.col(c) for c in ("n", "other_n", "marks", "other_marks")])
+    pairs = (shared.where("node > leader").select("node", F.col("leader").alias("other")).distinct()
+             .join(traits, "node").join(others, "other").where(similar)
+             .select(F.col("node").alias("a"), F.col("other").alias("b")))
     texts = rows.select("key1", "key2", "text")
-    links = _verified(_stored(pairs, "pairs"), nodes, texts)
+    links = _verified(stored(pairs, "pairs"), nodes, texts)
     roots = components(links)
 
-    grouped = shared.join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
-    mixed_bands = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_nodes = _stored(grouped.join(mixed_bands.select("band"), "band"), "open-bands")
-    other = open_nodes.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "root")])
-    rest = (open_nodes.join(other, "band").where((F.col("root") < F.col("other_root")) & near("n", "other_n"))
+    grouped = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_nodes = stored(grouped.join(split.select("band"), "band").join(traits, "node"), "open-bands")
+    others = open_nodes.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "marks", "root")])
+    rest = (open_nodes.join(others, "band").where((F.col("root") < F.col("other_root")) & similar)
             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
-    rest = _stored(rest, "pairs")
+    rest = stored(rest, "pairs")
     if not rest.isEmpty():
         roots = components(links.union(_verified(rest, nodes, texts)))
 
