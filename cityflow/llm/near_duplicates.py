@@ -22,9 +22,9 @@ SHINGLE = 5
 PERCENT = 75
 # A pair at the threshold shares none of 56 bands of 5 values once in four million.
 BANDS, BAND_VALUES = 56, 5
-# Of the sketch's 560 values, nodes keep 4 bits each. Pairs at the threshold
-# agree in 429 of them on average; 383 is four and a half standard deviations less.
-SKETCH, LEAST_AGREEING = 560, 383
+# Of the sketch's 1,120 values, nodes keep 4 bits each. Pairs at the threshold
+# agree in 857 of them on average; 793 is four and a half standard deviations less.
+SKETCH, LEAST_AGREEING = 1120, 793
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
