@@ -3,14 +3,12 @@
 A record's ``value`` is UTF-8 JSON. Parsing uses ``from_json`` with only the
 fields a job needs: the JSON reader then materialises just those fields,
 which is the dominant cost on large record tables. A value is a message when
-it is a JSON object; ``json_object_keys`` (null for anything else) is only
-evaluated for the rare rows where every requested field came back null.
+it is exactly one JSON object. Cheap tests of the text settle that, and the
+types of its text fields, for most records; only the others are parsed again.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +25,10 @@ def value_text(c: str = "value") -> Column:
     return F.col(c).cast("string")
 
 
+CORRUPT = "_corrupt_record"
+STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
+
+
 def _parse_struct(fields: list[str], extra: list[T.StructField]) -> T.StructType:
     by_name = {f.name: f for f in MESSAGE_SCHEMA.fields}
     out = []
@@ -35,7 +37,28 @@ def _parse_struct(fields: list[str], extra: list[T.StructField]) -> T.StructType
         # event_date is read as text and converted with a strict pattern.
         dtype = T.StringType() if name == "event_date" else f.dataType
         out.append(T.StructField(name, dtype))
-    return T.StructType(out + list(extra))
+    return T.StructType([*out, *extra, T.StructField(CORRUPT, T.StringType())])
+
+
+def _nothing_follows(text: Column) -> Column:
+    """Whether a text that starts with a JSON object ends with it."""
+    only_brace_is_last = F.instr(text, "}") == F.length(text)
+    return only_brace_is_last | F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def _clean(parsed: Column) -> Column:
+    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+
+
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is one JSON object and nothing else."""
+    return F.coalesce(_clean(F.from_json(text, f"_ string, {CORRUPT} string", STRICT)) & _nothing_follows(text),
+                      F.lit(False))
+
+
+def _not_all_text(text: Column, names: list[str]) -> Column:
+    """Whether one of the keys may hold something other than text or null."""
+    return text.rlike(f'"(?:{"|".join(names)})"\\s*:\\s*[^\\s"n]')
 
 
 def parse_records(records: DataFrame, fields: list[str] | None = None,
@@ -62,21 +85,26 @@ def parse_records(records: DataFrame, fields: list[str] | None = None,
     text = value_text("value")
     present = records.where(F.col("value").isNotNull() & (F.length("value") > 0))
     base = [F.col(c) for c in keep] + [text.alias("_text")]
+    texts = [f.name for f in schema.fields if f.dataType == T.StringType() and f.name not in (CORRUPT, "event_date")]
     if names:
-        parsed = present.select(*base, F.from_json(text, schema).alias("_m"))
-        all_null = reduce(lambda a, b: a & b, [F.col("_m")[n].isNull() for n in names])
+        # Numbers, lists and the like read as text lose their type, so texts that may hold some are read as variants too.
+        kinds = F.when(_not_all_text(text, texts), F.from_json(text, ", ".join(f"`{n}` variant" for n in texts), STRICT)) \
+            if texts else F.lit(None)
+        parsed = present.select(*base, F.from_json(text, schema, STRICT).alias("_m"), kinds.alias("_kinds"))
+        # A wrongly typed field marks the record as corrupt too, so a marked one is looked at again.
+        message = F.when(_clean(F.col("_m")), _nothing_follows(F.col("_text"))).otherwise(is_json_object(F.col("_text")))
     else:
         parsed = present.select(*base)
-        all_null = F.lit(True)
-    # json_object_keys is null exactly when the text is not a JSON object; it
-    # is only evaluated when no requested field came back.
-    malformed = F.when(all_null, F.json_object_keys("_text").isNull()).otherwise(F.lit(False))
+        message = is_json_object(F.col("_text"))
+    malformed = ~message
     cols = [F.col(c).alias(c) for c in keep]
     for n in names:
         v = F.col("_m")[n]
         if n == "event_date":
             v = strict_date(v)
-        cols.append(v.alias(n))
+        elif n in texts:
+            v = F.when(F.col("_kinds").isNull() | (F.schema_of_variant(F.col("_kinds")[n]) == "STRING"), v)
+        cols.append((v if only_messages else F.when(message, v)).alias(n))
     if only_messages:
         rows = F.when(~malformed, F.array(F.struct(*cols)))
     else:

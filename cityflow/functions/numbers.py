@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # Decimal text: optional sign, digits, optional point followed by digits.
 DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-# Decimal type used for money: 10 integer digits, 8 decimals. Text with more
-# decimals is rounded half-up to 8 on reading; larger values read as null.
-# The product of two such values is DECIMAL(37,16), exact.
-MONEY = "decimal(18,8)"
+# Decimal type used for money: 26 integer digits and 12 decimals, of the 38
+# digits that Spark's decimals hold.
+MONEY = "decimal(38,12)"
+# Usual amounts fit this type, whose products keep every digit.
+SHORT_MONEY = "decimal(18,8)"
 
 
 def _col(c) -> Column:
@@ -38,6 +39,15 @@ def decimal_text(c, kind: str = MONEY, trim: bool = True) -> Column:
     return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(kind))
 
 
+def _by_length(a, b, finish) -> Column:
+    """``finish(a * b)``. Spark cuts the decimals of a product of two long types
+    to six, so factors that fit the short type are multiplied in it."""
+    a, b = _col(a), _col(b)
+    short_a, short_b = a.try_cast(SHORT_MONEY), b.try_cast(SHORT_MONEY)
+    return F.when((short_a == a) & (short_b == b), finish(short_a * short_b)).otherwise(
+        finish(F.try_multiply(a.cast(MONEY), b.cast(MONEY))))
+
+
 def exact_amount(a, b, scale: int) -> Column:
     """``a * b`` computed on decimals and rounded half-up to ``scale`` places.
 
@@ -45,7 +55,12 @@ def exact_amount(a, b, scale: int) -> Column:
     as 1.005; decimals keep line amounts and their sums exact. Cast to double
     only for the final result.
     """
-    return F.round(_col(a) * _col(b), scale)
+    return _by_length(a, b, lambda product: F.round(product, scale))
+
+
+def double_amount(a, b) -> Column:
+    """``a * b`` computed on decimals, then given as a double."""
+    return _by_length(a, b, to_double)
 
 
 def to_double(c) -> Column:

@@ -1,22 +1,17 @@
 """Point-in-box joins between located rows and bounding boxes.
 
-Spark has no range join. With a handful of boxes — checked by counting the
-box table with a limit, not assumed — the boxes are broadcast and every
-point is compared with each of them inside its own task. With more boxes,
-comparing every point with every box would cost points x boxes, so the
-boxes are cut into grid cells and points are joined to them on the cell id
-(a hash equi-join: each point meets only the boxes of its cell), then the
-exact edge test is applied. The cell table is broadcast when it is counted
-small, and joined by shuffle otherwise.
+Spark has no range join. Each box is cut at a grid whose cells are at least as
+large as the box, so it lies in at most four cells whatever its size, and
+points meet only the boxes of their own cell in a hash join. Grids double in
+size from one to the next; a point has one cell in each grid that some box uses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NESTED_LOOP_MAX_BOXES = 64
-BROADCAST_MAX_CELLS = 200_000
+SMALLEST_CELL = -7  # power of two, in degrees: about 900 m
 
 
 def valid_boxes(boxes: DataFrame) -> DataFrame:
@@ -24,35 +19,25 @@ def valid_boxes(boxes: DataFrame) -> DataFrame:
     return boxes.where((F.col("west") <= F.col("east")) & (F.col("south") <= F.col("north")))
 
 
-def _inside(lon, lat) -> F.Column:
-    return (lon >= F.col("west")) & (lon <= F.col("east")) & (lat >= F.col("south")) & (lat <= F.col("north"))
+def _cell(x: Column, grid: Column) -> Column:
+    return F.floor(x / F.pow(F.lit(2.0), grid))
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, lon: str = "lon", lat: str = "lat",
-                    cell_degrees: float = 0.5, nested_loop_max: int = NESTED_LOOP_MAX_BOXES) -> DataFrame:
+def points_in_boxes(points: DataFrame, boxes: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """One row per (point, box) with the point inside the box, edges included.
 
     ``boxes`` must carry ``west, south, east, north`` plus any payload
-    columns; null coordinates never match.
+    columns; null coordinates never match. The grids in use are looked up
+    first: there are few, as each is twice as wide as the one before.
     """
-    pts = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-    n_boxes = boxes.limit(nested_loop_max + 1).count()
-    if n_boxes <= nested_loop_max:
-        return pts.join(F.broadcast(boxes), _inside(pts[lon], pts[lat]), "inner")
-    return _grid_join(pts, boxes, lon, lat, cell_degrees)
-
-
-def _cell(x, size: float):
-    return F.floor(x / F.lit(size)).cast("long")
-
-
-def _grid_join(pts: DataFrame, boxes: DataFrame, lon: str, lat: str, size: float) -> DataFrame:
-    cells = (
-        boxes.withColumn("__cx", F.explode(F.sequence(_cell(F.col("west"), size), _cell(F.col("east"), size))))
-        .withColumn("__cy", F.explode(F.sequence(_cell(F.col("south"), size), _cell(F.col("north"), size))))
-    )
-    from cityflow.operators.grouping import broadcast_if_small
-
-    p = pts.withColumn("__cx", _cell(F.col(lon), size)).withColumn("__cy", _cell(F.col(lat), size))
-    joined = p.join(broadcast_if_small(cells, BROADCAST_MAX_CELLS), ["__cx", "__cy"], "inner")
-    return joined.where(_inside(F.col(lon), F.col(lat))).drop("__cx", "__cy")
+    longest = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"), F.lit(2.0 ** SMALLEST_CELL))
+    placed = boxes.withColumn("__grid", F.ceil(F.log2(longest)))
+    grids = [r[0] for r in placed.select("__grid").distinct().collect() if r[0] is not None]
+    for axis, low, high in (("__cx", "west", "east"), ("__cy", "south", "north")):
+        placed = placed.withColumn(axis, F.explode(F.sequence(_cell(F.col(low), F.col("__grid")),
+                                                              _cell(F.col(high), F.col("__grid")))))
+    located = (points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+               .withColumn("__grid", F.explode(F.array(*map(F.lit, grids)).cast("array<long>")))
+               .withColumn("__cx", _cell(F.col(lon), F.col("__grid"))).withColumn("__cy", _cell(F.col(lat), F.col("__grid"))))
+    inside = F.col(lon).between(F.col("west"), F.col("east")) & F.col(lat).between(F.col("south"), F.col("north"))
+    return located.join(placed, ["__grid", "__cx", "__cy"]).where(inside).drop("__grid", "__cx", "__cy")

@@ -15,33 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` as a broadcast relation when it has at most ``max_rows`` rows.
-
-    The rows are computed and counted first (one small job); only a result
-    proven to be that small is shipped to every task. A larger ``df`` is
-    returned unchanged, to be joined by shuffle.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
-def null_safe_key_join(rows: DataFrame, totals: DataFrame, keys: list[str], how: str = "inner",
-                       broadcast_max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+def null_safe_key_join(rows: DataFrame, totals: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``totals`` (one row per key) onto ``rows``; null keys match null keys.
 
-    Totals of at most ``broadcast_max_rows`` rows are computed first and
-    broadcast, so ``rows`` is joined in place and never shuffled by the key
-    (a hot key would otherwise fill one task). Larger totals, or
-    ``broadcast_max_rows=None``, give a shuffle join whose skewed partitions
-    adaptive execution splits.
+    Totals are written to the work folder first. Spark then knows their size:
+    it broadcasts small ones, so that ``rows`` is never shuffled by the key, and
+    splits the skewed partitions of a shuffle join otherwise.
     """
-    t = broadcast_if_small(totals, broadcast_max_rows) if broadcast_max_rows else totals
+    from cityflow.session import fresh_path
+    from cityflow.sources.tables import read_written
+
+    path = fresh_path(rows.sparkSession, "group_totals")
+    totals.write.parquet(path)
+    t = read_written(rows.sparkSession, path, totals.schema)
     renamed = {k: f"__key_{i}" for i, k in enumerate(keys)}
     for k, r in renamed.items():
         t = t.withColumnRenamed(k, r)

@@ -67,10 +67,15 @@ def ingest_records(spark: SparkSession, tables_dir: str, box_id: int = 1,
 
 
 def message_ingest_publish(spark: SparkSession, tables_dir: str, box_id: int = 1,
-                           topic: str = "town_messages") -> DataFrame:
+                           topic: str = "town_messages", servers: str | None = None) -> DataFrame:
     """Forward the messages located in a town's box to an outgoing topic, keyed by town.
 
-    Returns the records to publish; ``cityflow.sinks.topics.publish`` writes
-    them to the brokers with acknowledgement by all replicas.
+    With ``servers`` the records are written to the brokers, acknowledged by
+    all replicas. Returns the records.
     """
-    return ingest_records(spark, tables_dir, box_id, topic)
+    from cityflow.sinks.topics import publish
+
+    records = ingest_records(spark, tables_dir, box_id, topic)
+    if servers:
+        publish(records, servers)
+    return records

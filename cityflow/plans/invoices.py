@@ -29,7 +29,8 @@ UNDISCOUNTED_COUNTRIES = ["United Kingdom", "France", "USA"]
 CONSTANT_VALUE = 50
 # Threshold flag: amounts above 15 are flagged with 3, all others with 0.
 THRESHOLD, THRESHOLD_HIT = 15, 3
-FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
+# The last date in a path, as parent folders may be dated too.
+FILE_DATE_PATTERN = r"(?s)\A.*(\d{4}-\d{2}-\d{2})"
 
 
 def _invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,25 +219,14 @@ def read_daily_files(spark: SparkSession, path: str, columns: list[str] | None =
     from pyspark.sql import types as T
 
     from cityflow.schemas import INVOICE_FIELDS
+    from cityflow.sources.files import read_exact_csv
 
     use_utc(spark)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in (columns or INVOICE_FIELDS)])
-    raw = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
-           .option("recursiveFileLookup", True).option("multiLine", False).csv(path))
-    return raw.withColumn("source_file", F.col("_metadata.file_path"))
+    return read_exact_csv(spark, path, schema).withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def load_daily_files(spark: SparkSession, path: str, out_path: str) -> DataFrame:
     """Load the daily files under ``path`` into one typed Parquet table at ``out_path``."""
     type_invoice_lines(read_daily_files(spark, path)).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
-
-
-def read_inferred(spark: SparkSession, paths: list[str] | str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Several daily files as one table, column types inferred from the contents.
-
-    Inference costs an extra pass over the files (or over a ``sampling_ratio``
-    share of their rows); prefer a declared schema for recurring loads.
-    """
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("samplingRatio", sampling_ratio).option("recursiveFileLookup", True).csv(paths))

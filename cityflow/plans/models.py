@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,20 +52,14 @@ def message_features(msgs: DataFrame) -> DataFrame:
     )
 
 
-def retweet_pipeline(reg_param: float = 0.01, max_iter: int = 30, languages: list[str] | None = None) -> Pipeline:
-    """Language one-hot, numeric features, logistic regression.
+def retweet_pipeline(reg_param: float = 0.01, max_iter: int = 30, language_slots: int = 1 << 14) -> Pipeline:
+    """Hashed language, numeric features, logistic regression.
 
-    With ``languages`` given (the training vocabulary, learned elsewhere) the
-    language index needs no pass over the data of its own.
+    Each language has its own slot by its hash, however rare it is, so no
+    vocabulary is gathered and new languages need no special case.
     """
-    if languages is None:
-        indexer = StringIndexer(inputCol="lang_key", outputCol="lang_idx", handleInvalid="keep")
-    else:
-        indexer = StringIndexerModel.from_labels(sorted(languages), inputCol="lang_key", outputCol="lang_idx",
-                                                 handleInvalid="keep")
     return Pipeline(stages=[
-        indexer,
-        OneHotEncoder(inputCols=["lang_idx"], outputCols=["lang_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["lang_key"], outputCol="lang_vec", numFeatures=language_slots),
         VectorAssembler(inputCols=NUMERIC_FEATURES + ["lang_vec"], outputCol="features"),
         # Features are standardised inside the fit (coefficients are
         # reported on the original scale), so no separate scaling pass.
@@ -74,18 +68,6 @@ def retweet_pipeline(reg_param: float = 0.01, max_iter: int = 30, languages: lis
     ])
 
 
-MAX_LANGUAGES = 50
-
-
-def top_languages(features: DataFrame, limit: int = MAX_LANGUAGES) -> list[str]:
-    """The ``limit`` most frequent language keys (counted in a distributed
-    aggregation); rarer languages share the indexer's bucket for unseen values,
-    so the vocabulary brought to the driver stays bounded."""
-    top = (features.groupBy("lang_key").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("lang_key")).limit(limit).collect())
-    return [r.lang_key for r in top]
-
-
 def split_by_arrival(features: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
     """Messages arrived before ``cutoff`` train; later messages are scored as new."""
     c = F.lit(cutoff).cast("timestamp")
@@ -107,11 +89,14 @@ def retweet_classifier(spark: SparkSession, tables_dir: str, train_fraction: flo
     are scored. Returns the scored messages with their known label.
     """
     use_utc(spark)
-    msgs = messages(read_table(spark, tables_dir, RECORDS), fields=FEATURE_FIELDS, keep=["timestamp"])
-    feats = message_features(msgs)
+    records = read_table(spark, tables_dir, RECORDS)
+
+    def features(rows: DataFrame) -> DataFrame:
+        return message_features(messages(rows, fields=FEATURE_FIELDS, keep=["timestamp"]))
+
     # The feature rows (a dozen numbers each) are kept while the pipeline's
     # stages make their passes, so the JSON is parsed once for training.
-    cached = spread_for_iterations(spark, feats).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread_for_iterations(spark, features(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         span = cached.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
         if span["lo"] is None:
@@ -124,13 +109,12 @@ def retweet_classifier(spark: SparkSession, tables_dir: str, train_fraction: flo
         labelled = train.where(F.col("label").isNotNull())
         if labelled.limit(1).count() == 0:
             return score_schema_only(spark)
-        model = retweet_pipeline(languages=top_languages(labelled)).fit(labelled)
+        model = retweet_pipeline().fit(labelled)
     finally:
         cached.unpersist()
-    _, new = split_by_arrival(feats, cutoff)
-    if cutoff > span["hi"]:
-        new = feats
-    return score(model, new)
+    # Records are filtered before parsing, so older ones are not parsed again.
+    new = records if cutoff > span["hi"] else split_by_arrival(records, cutoff)[1]
+    return score(model, features(new))
 
 
 def score_schema_only(spark: SparkSession) -> DataFrame:
@@ -153,11 +137,9 @@ def message_location_clusters(spark: SparkSession, tables_dir: str, k: int = 8,
         if cached.limit(1).count() == 0:
             return spark.createDataFrame([], "cluster int, centre_lon double, centre_lat double, messages bigint")
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(cached)
+        sizes = model.summary.clusterSizes
     finally:
         cached.unpersist()
-    sizes = model.transform(vec).groupBy("cluster").agg(F.count(F.lit(1)).alias("messages"))
-    centres = spark.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
-        "cluster int, centre_lon double, centre_lat double")
-    return centres.join(sizes, "cluster", "left").select(
-        "cluster", "centre_lon", "centre_lat", F.coalesce("messages", F.lit(0)).alias("messages"))
+    return spark.createDataFrame(
+        [(i, float(c[0]), float(c[1]), int(n)) for i, (c, n) in enumerate(zip(model.clusterCenters(), sizes, strict=True))],
+        "cluster int, centre_lon double, centre_lat double, messages bigint")

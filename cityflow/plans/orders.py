@@ -145,22 +145,28 @@ def order_topic_records(orders: DataFrame, topic: str) -> DataFrame:
                          F.lit(topic).alias("topic"))
 
 
-def orders_topic_publish(spark: SparkSession, tables_dir: str, topic: str = "orders") -> DataFrame:
-    """Every order as an unkeyed JSON record for the order topic.
+def orders_topic_publish(spark: SparkSession, tables_dir: str, topic: str = "orders",
+                         servers: str | None = None) -> DataFrame:
+    """Publish every order as an unkeyed JSON record and return the records.
 
-    ``cityflow.sinks.topics.publish(..., idempotent=True)`` writes them with
-    producer idempotence, 3 retries, 3 requests in flight and acks from all
-    replicas. There is no transaction, so a task retry may publish twice.
+    With ``servers`` they are written to the brokers with producer idempotence,
+    3 retries, 3 requests in flight and acks from all replicas. There is no
+    transaction, so a task retry may publish twice.
     """
-    return order_topic_records(_orders(spark, tables_dir), topic)
+    from cityflow.sinks.topics import publish
 
+    records = order_topic_records(_orders(spark, tables_dir), topic)
+    if servers:
+        publish(records, servers, idempotent=True)
+    return records
 
-def orders_orc_export(spark: SparkSession, tables_dir: str, path: str | None = None, files: int = 4,
+
+def orders_orc_export(spark: SparkSession, tables_dir: str, path: str | None = None, files: int | None = None,
                       dictionary_key_threshold: float = 1.0, direct_columns=("zipcode",)) -> DataFrame:
     """Write the orders as ORC tuned for lookups by order and customer id.
 
-    Bloom filters on ``orderid`` and ``customerid``, rows sorted by order id
-    within each of ``files`` files. Returns the written files read back.
+    Bloom filters on ``orderid`` and ``customerid``; each file holds a sorted
+    range of order ids. Returns the written files read back.
     """
     from cityflow.sinks.files import orc_lookup_options, write_orc
 

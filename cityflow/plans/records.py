@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import epoch_bucket
-from cityflow.functions.messages import parse_records, value_text
+from cityflow.functions.messages import is_json_object, parse_records, value_text
 from cityflow.session import use_utc
 from cityflow.sources.tables import read_table
 
@@ -115,7 +115,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     text = value_text("value")
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.length("value") == 0, F.lit("empty"))
-              .when(F.json_object_keys(text).isNull(), F.lit("malformed")))
+              .when(~is_json_object(text), F.lit("malformed")))
     row = F.struct(F.col("topic").alias("topic"), F.col("partition").alias("partition"),
                    F.col("offset").alias("offset"), F.col("timestamp").alias("arrived_at"),
                    text.alias("raw_value"), reason.alias("reason"))
@@ -146,35 +146,37 @@ def record_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC arrival day: records, null, empty and malformed values, messages,
     messages without a City, and redelivered extra copies.
 
-    One pass over the records. Each value is classified once (City is parsed;
-    the object check runs only when City is missing); records are first
-    counted per delivery position, so extra copies are the rows beyond the
-    first at each (topic, partition, offset), then summed per day.
+    Copies of a delivery position (topic, partition, offset) beyond its first
+    are extra, also when they arrive on a later day. Records are moved once, by
+    position, and reduced to counts there.
     """
+    from pyspark.sql import Window
+
     from cityflow.functions.dates import utc_date
 
+    position = ["topic", "partition", "offset"]
     r = _records(spark, tables_dir)
-    text = value_text("value")
-    city = F.from_json(text, "City string")["City"]
-    is_object = F.when(city.isNotNull(), F.lit(True)).otherwise(F.json_object_keys(text).isNotNull())
-    status = (F.when(F.col("value").isNull(), F.lit("null")).when(F.length("value") == 0, F.lit("empty"))
-              .when(~is_object, F.lit("malformed")).otherwise(F.lit("message")))
-    rows = r.select(utc_date("timestamp").alias("day"), "topic", "partition", "offset",
-                    status.alias("status"), city.isNull().alias("no_city"))
+    parsed = parse_records(r, fields=["City"], keep=[*position, "timestamp"])
+    blank = r.where(F.col("value").isNull() | (F.length("value") == 0))
+    rows = parsed.select(utc_date("timestamp").alias("day"), *position, F.col("City").isNull().alias("no_city"),
+                         F.when(F.col("malformed"), "malformed").otherwise("message").alias("status"))
+    rows = rows.unionByName(blank.select(utc_date("timestamp").alias("day"), *position, F.lit(True).alias("no_city"),
+                                         F.when(F.col("value").isNull(), "null").otherwise("empty").alias("status")))
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0))
 
-    per_position = rows.groupBy("day", "topic", "partition", "offset").agg(
+    per_position = rows.repartition(*position).groupBy("day", *position).agg(
         F.count(F.lit(1)).alias("n"),
         n(F.col("status") == "null").alias("nulls"), n(F.col("status") == "empty").alias("empties"),
         n(F.col("status") == "malformed").alias("malformed"), n(F.col("status") == "message").alias("msgs"),
         n((F.col("status") == "message") & F.col("no_city")).alias("no_city"))
-    return per_position.groupBy("day").agg(
+    first = (F.min("day").over(Window.partitionBy(*position)).eqNullSafe(F.col("day"))).cast("int")
+    return per_position.withColumn("first", first).groupBy("day").agg(
         F.sum("n").cast("long").alias("records"),
         F.sum("nulls").cast("long").alias("null_values"),
         F.sum("empties").cast("long").alias("empty_values"),
         F.sum("malformed").cast("long").alias("malformed_values"),
         F.sum("msgs").cast("long").alias("messages"),
         F.sum("no_city").cast("long").alias("messages_without_city"),
-        F.sum(F.col("n") - 1).cast("long").alias("extra_copies"))
+        F.sum(F.col("n") - F.col("first")).cast("long").alias("extra_copies"))

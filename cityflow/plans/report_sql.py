@@ -532,5 +532,6 @@ per_position AS (
 SELECT day, CAST(sum(n) AS BIGINT) AS records, CAST(sum(nulls) AS BIGINT) AS null_values,
        CAST(sum(empties) AS BIGINT) AS empty_values, CAST(sum(malformed) AS BIGINT) AS malformed_values,
        CAST(sum(msgs) AS BIGINT) AS messages, CAST(sum(no_city) AS BIGINT) AS messages_without_city,
-       CAST(sum(n - 1) AS BIGINT) AS extra_copies
-FROM per_position GROUP BY day""")
+       CAST(sum(n - is_first) AS BIGINT) AS extra_copies
+FROM (SELECT *, CASE WHEN day = min(day) OVER (PARTITION BY topic, "partition", "offset") THEN 1 ELSE 0 END AS is_first
+      FROM per_position) GROUP BY day""")

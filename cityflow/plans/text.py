@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from cityflow.functions.text import (capitalize_first, count_suffix, is_blank_control,
                                      split_single_space, trim_control, word_count)
 from cityflow.session import use_utc
+from cityflow.sinks.files import write_text_tuples
+from cityflow.sources.files import text_scan
 from cityflow.sources.tables import read_table
 
 LINES = "text_lines"
@@ -92,8 +94,7 @@ def count_tokens(lines: DataFrame) -> DataFrame:
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every text file under ``folder``, with the file's path."""
-    t = spark.read.option("recursiveFileLookup", True).text(folder)
-    return t.select(F.col("_metadata.file_path").alias("path"), "value")
+    return text_scan(spark, folder, with_path=True)
 
 
 def save_counts_as_text(counts: DataFrame, out_dir: str) -> None:
@@ -102,14 +103,13 @@ def save_counts_as_text(counts: DataFrame, out_dir: str) -> None:
     Fails if ``out_dir`` exists. The counts are computed in parallel; only
     the final rows are gathered into the single writing task.
     """
-    line = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("count").cast("string"), F.lit(")"))
-    counts.select(line.alias("value")).repartition(1).write.mode("errorifexists").text(out_dir)
+    write_text_tuples(counts.select("word", "count"), out_dir)
 
 
 def read_saved_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Parse ``(word,count)`` lines back; the count follows the last comma."""
-    t = spark.read.text(out_dir)
-    m = r"^\((.*),([0-9]+)\)$"
+    t = text_scan(spark, out_dir)
+    m = r"(?s)\A\((.*),([0-9]+)\)\z"
     return t.select(F.regexp_extract("value", m, 1).alias("word"),
                     F.regexp_extract("value", m, 2).cast("long").alias("count"))
 

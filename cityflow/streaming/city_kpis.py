@@ -8,11 +8,13 @@ as parsed and null City is a city of its own.
 Three jobs:
 
 * :func:`start_city_kpi_stream` appends, for every message, its batch and
-  city counts (the dashboard feed). Every row carries ``batch_id``. Into a
-  database (JDBC) delivery is at-least-once: a failure between the write and
-  the checkpoint commit repeats a batch, which readers drop by ``batch_id``.
-  Into files, :func:`batch_partitioned_parquet` makes a repeat replace its
-  own rows.
+  city counts (the dashboard feed). Every row carries ``batch_id``. When more
+  messages of an interval and city arrive later, all its rows are appended
+  again with the new counts; those of the highest ``batch_id`` are current.
+  Into a database (JDBC) delivery is at-least-once: a failure between the write
+  and the checkpoint commit repeats a batch. Into files,
+  :func:`batch_partitioned_parquet` makes a repeat replace its own rows, and
+  :func:`read_city_kpi_feed` gives the current ones.
 * :func:`start_city_kpi_upsert` keeps per (batch, city) totals in a keyed
   table; replays and restarts leave its content unchanged.
 * :func:`start_city_window_counts` keeps per (ten-minute window, city)
@@ -86,33 +88,42 @@ def start_city_kpi_stream(records: DataFrame, write, checkpoint: str, trigger_se
                           available_now: bool = False) -> StreamingQuery:
     """Start the per-message KPI feed.
 
-    ``records`` is a streaming DataFrame in topic layout; ``write`` receives
-    each non-empty batch's rows. Processing-time triggers fire on
-    epoch-aligned multiples of the interval, so a micro-batch holds the
-    records that arrived in one 300-second interval; rows are still grouped
-    by each record's own interval, so stragglers form their own groups (for example :func:`append_parquet` or
-    :func:`cityflow.sinks.jdbc.jdbc_append_writer`). Batches without messages
-    write nothing, but their progress is still committed.
+    ``records`` is a streaming DataFrame in topic layout; ``write`` receives the
+    rows of each micro-batch (for example :func:`append_parquet` or
+    :func:`cityflow.sinks.jdbc.jdbc_append_writer`). The counts of an interval
+    are kept as state, so they are whole even when several micro-batches bring
+    its messages. Micro-batches without messages write nothing, but their
+    progress is still committed.
     """
-    spark = records.sparkSession
-
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
+    def run_batch(totals: DataFrame, batch_id: int) -> None:
         computed_at = _dt.datetime.now(_dt.timezone.utc)
-        # The per-city totals are tiny; keeping them avoids parsing the batch
-        # twice (once to test for messages, once to write).
-        totals = batch_city_totals(batch).persist()
+        # A state aggregation must run once per micro-batch, also when nothing is written.
+        totals = totals.persist()
         try:
             if totals.isEmpty():
                 return
-            rows = kpi_rows(spark, totals, computed_at)
+            rows = kpi_rows(totals.sparkSession, totals, computed_at)
             write(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
         finally:
             totals.unpersist()
 
-    writer = records.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = (batch_city_totals(records).writeStream.outputMode("update").foreachBatch(run_batch)
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger_seconds, available_now).start()
 
 
+def read_city_kpi_feed(feed: DataFrame) -> DataFrame:
+    """The current rows of a per-message feed: those written last for each interval and city.
+
+    Rows of one write are alike, so they are counted, and only the counts are
+    compared and spread out again.
+    """
+    keys, values = ["batch_start", "city"], ["tweet_count", "retweeted_count", "computed_at"]
+    written = feed.groupBy(*keys, "batch_id", *values).agg(F.count(F.lit(1)).alias("messages"))
+    last = written.groupBy(*keys).agg(F.max_by(F.struct(*values, "messages"), "batch_id").alias("last"))
+    return replicate_rows(feed.sparkSession, last.select(*keys, "last.*"), "messages")
+
+
 # --- Keyed upserts ----------------------------------------------------------------------
 
 UPSERT_KEYS = ["batch_start", "city"]

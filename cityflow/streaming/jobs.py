@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from cityflow.session import fresh_path, use_utc
 from cityflow.sources.tables import read_written
 from cityflow.sources.topics import file_record_stream, table_stream_path
-from cityflow.streaming.city_kpis import (KPI_STREAM_COLUMNS, batch_partitioned_parquet, read_city_kpi_upsert,
+from cityflow.streaming.city_kpis import (KPI_STREAM_COLUMNS, batch_partitioned_parquet, read_city_kpi_feed,
+                                          read_city_kpi_upsert,
                                           read_city_window_counts, start_city_kpi_stream,
                                           start_city_kpi_upsert, start_city_window_counts)
 from cityflow.streaming.audit import start_batch_counts, start_record_audit
@@ -52,7 +53,7 @@ def city_kpi_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     table = f"{base}/table"
     _run(start_city_kpi_stream(_replay(spark, tables_dir), batch_partitioned_parquet(table),
                                f"{base}/checkpoint", available_now=True))
-    return read_written(spark, table, KPI_STREAM_SCHEMA).select(*KPI_STREAM_COLUMNS)
+    return read_city_kpi_feed(read_written(spark, table, KPI_STREAM_SCHEMA)).select(*KPI_STREAM_COLUMNS)
 
 
 def city_kpi_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

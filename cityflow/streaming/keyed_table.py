@@ -4,8 +4,9 @@ Streaming aggregations in update mode emit, per micro-batch, the new totals
 of the keys that changed. Each micro-batch is written into its own
 ``epoch=<batch id>`` partition with dynamic partition overwrite, so a
 replayed batch replaces exactly its own rows and never duplicates them. A
-reader keeps, per key, the row of the latest epoch. Writes are plain
-parallel Parquet appends; no driver-side merge, no rewrite of old data.
+reader keeps, per key, the row written last, also when a lost checkpoint made
+the epochs start again. Writes are plain parallel Parquet appends.
+:func:`compacted` copies the current rows once the history has grown long.
 """
 
 from __future__ import annotations
@@ -14,32 +15,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EPOCH = "epoch"
+EPOCH, WRITTEN_AT = "epoch", "written_at"
 
 
 def write_epoch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as the partition ``epoch=batch_id``, replacing it."""
-    (df.withColumn(EPOCH, F.lit(int(batch_id)).cast("long"))
+    (df.withColumn(WRITTEN_AT, F.current_timestamp()).withColumn(EPOCH, F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(EPOCH).parquet(path))
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str],
                 schema: T.StructType | str | None = None) -> DataFrame:
-    """Current content: per key, the row written by the latest epoch.
+    """Current content: the row of each key that was written last.
 
-    A key has at most one row per epoch that changed it, so the window per
-    key is small; null key values group together.
+    Null key values are one key. Rows of a key meet in a partial aggregation
+    before the shuffle, so a long history stays where it is.
     """
-    from pyspark.sql import Window
+    from cityflow.sources.tables import read_written
 
     if schema is None:
         raw = spark.read.parquet(path)
     else:
-        from cityflow.sources.tables import read_written
-
         struct = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-        raw = read_written(spark, path, T.StructType(struct.fields + [T.StructField(EPOCH, T.LongType())]))
-    latest_first = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
-    ranked = raw.withColumn("__rank", F.row_number().over(latest_first))
-    return ranked.where(F.col("__rank") == 1).select(*columns)
+        raw = read_written(spark, path, T.StructType([*struct.fields, T.StructField(WRITTEN_AT, T.TimestampType()),
+                                                      T.StructField(EPOCH, T.LongType())]))
+    last = F.max_by(F.struct(*columns), F.struct(WRITTEN_AT, EPOCH)).alias("__last")
+    return raw.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(last).select("__last.*")
+
+
+def compacted(spark: SparkSession, path: str, new_path: str, keys: list[str], columns: list[str],
+              schema: T.StructType | str | None = None) -> None:
+    """Write the current rows of the table at ``path`` to a new table at ``new_path``.
+
+    Run it while the stream is stopped, then restart the stream on the new
+    table with its old checkpoint. The old table is left as it is.
+    """
+    write_epoch(read_latest(spark, path, keys, columns, schema), new_path, -1)

@@ -53,14 +53,14 @@ def test_text_numbers(spark):
     assert got[""] == (None, None)
     assert got[None] == (None, None)
     assert got["-2.50"] == (None, -2.5)
-    # Beyond the exact money type (10 integer digits): null rather than rounded.
-    assert got["99999999999999999999"] == (None, None)
+    assert got["99999999999999999999"] == (None, 1e20)
 
 
 def test_exact_amount_rounds_half_up(spark):
-    df = spark.createDataFrame([("1.005", "1"), ("-1.005", "1"), ("10.40", "1"), ("2", "0.125")], "q string, p string")
+    df = spark.createDataFrame([("1.005", "1"), ("-1.005", "1"), ("10.40", "1"), ("2", "0.125"),
+                                ("1", "12345678901.505")], "q string, p string")
     got = [r.a for r in df.select(exact_amount(decimal_text("q"), decimal_text("p"), 2).cast("double").alias("a")).collect()]
-    assert got == [1.01, -1.01, 10.4, 0.25]
+    assert got == [1.01, -1.01, 10.4, 0.25, 12345678901.51]
 
 
 def test_truncated_ratio(spark):

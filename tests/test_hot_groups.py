@@ -56,14 +56,17 @@ def test_hot_city_totals_match_plain_counts(spark):
     assert sum(r.n for r in rows) == 900
 
 
-def test_box_join_paths_agree(spark, sf001):
-    from cityflow.functions.messages import COORDINATE_FIELDS, messages
-    from cityflow.operators.geo import points_in_boxes, valid_boxes
-    from cityflow.sources.tables import read_table
-
-    m = messages(read_table(spark, sf001, "tweet_records"), fields=["id"], extra=COORDINATE_FIELDS, keep=["offset"])
-    boxes = valid_boxes(read_table(spark, sf001, "geo_boxes"))
-    nested = points_in_boxes(m, boxes).select("offset", "id", "box_id")
-    grid = points_in_boxes(m, boxes, nested_loop_max=0, cell_degrees=0.25).select("offset", "id", "box_id")
-    a, b = sorted(map(tuple, nested.collect()), key=str), sorted(map(tuple, grid.collect()), key=str)
-    assert a == b and len(a) > 0
+def test_boxes_of_any_width_match_plain_comparison(spark):
+    import random
+
+    from cityflow.operators.geo import points_in_boxes
+
+    rng = random.Random(5)
+    boxes = [(i, w, s, w + 10 ** rng.uniform(-4, 2.5), s + 10 ** rng.uniform(-4, 2.2))
+             for i in range(90) for w, s in [(rng.uniform(-180, 170), rng.uniform(-90, 80))]]
+    boxes += [(90, -1e12, -1e12, 1e12, 1e12), (91, 2.0, 3.0, 2.0, 3.0), (92, 0.0, 0.0, 0.0, 5.0)]
+    points = [(i, rng.uniform(-180, 180), rng.uniform(-90, 90)) for i in range(300)] + [(300, 2.0, 3.0), (301, 0.0, 5.0)]
+    got = points_in_boxes(spark.createDataFrame([*points, (302, None, 1.0)], "id int, lon double, lat double"),
+                          spark.createDataFrame(boxes, "box int, west double, south double, east double, north double"))
+    want = sorted((p, b) for p, x, y in points for b, w, s, e, n in boxes if w <= x <= e and s <= y <= n)
+    assert sorted((r.id, r.box) for r in got.select("id", "box").collect()) == want

@@ -13,20 +13,19 @@ from pyspark.sql import functions as F
 from cityflow.sinks.files import orc_lookup_options, write_orc, write_single_csv, write_text_tuples
 from cityflow.sinks.jdbc import jdbc_append, jdbc_read
 from cityflow.sinks.topics import producer_options, topic_records
-from cityflow.sources.files import (csv_scan, file_inventory, text_scan, tsv_scan, tsv_scan_typed,
+from cityflow.sources.files import (csv_scan, file_inventory, read_exact_csv, text_scan, tsv_scan, tsv_scan_typed,
                                     union_by_position)
 from cityflow.sources.topics import broker_source_options
 
 
 def test_single_csv_file_with_header_and_nulls(spark):
     path = tempfile.mkdtemp(prefix="csv-") + "/report"
-    # A null is written as an empty field and read back as null.
-    df = spark.createDataFrame([("S1", "a, b", 1.5), (None, "q\"x", None), ("S2", None, 2.0)],
+    df = spark.createDataFrame([("S1", "a, b", 1.5), (None, "q\"x", None), ("S2", None, 2.0), ("", "a\nb\r c\\", 0.5), (" x ", "\u2028", 1.0)],
                                "state string, city string, revenue double")
     write_single_csv(df, path)
     write_single_csv(df, path)  # replaces the earlier export
     assert len(glob.glob(f"{path}/*.csv")) == 1
-    back = spark.read.csv(path, header=True, schema="state string, city string, revenue double")
+    back = read_exact_csv(spark, path, "state string, city string, revenue double")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
@@ -72,13 +71,13 @@ def test_text_scan_and_inventory(spark):
     folder = tempfile.mkdtemp(prefix="files-")
     os.makedirs(f"{folder}/sub")
     with open(f"{folder}/sub/a.txt", "w") as f:
-        f.write("un\n\ndeux  \n")
+        f.write("un\n\nde\rx  \n")
     with open(f"{folder}/b.txt", "w") as f:
         f.write("trois\n")
     open(f"{folder}/empty.txt", "w").close()
     lines = text_scan(spark, folder, with_path=True).collect()
-    assert sorted(r.value for r in lines) == ["", "deux  ", "trois", "un"]
-    inv = {os.path.basename(r.path): r.length for r in file_inventory(spark, folder).collect()}
+    assert sorted(r.value for r in lines) == ["", "de\rx  ", "trois", "un"]
+    inv = {os.path.basename(r.path): r.size_bytes for r in file_inventory(spark, folder).collect()}
     assert inv == {"a.txt": 11, "b.txt": 6}
 
 
@@ -137,3 +136,54 @@ def test_command_line_runner(spark, sf001, tmp_path):
     out = str(tmp_path / "kpis")
     assert main(["city_kpis_by_city", sf001, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_invoice_files_keep_line_breaks_empty_texts_and_their_own_date(spark, tmp_path):
+    from cityflow.plans.invoices import load_daily_files
+
+    # Made-up invoice lines in a folder whose name holds another date.
+    folder = tmp_path / "2020-01-01" / "in"
+    folder.mkdir(parents=True)
+    (folder / "2025-12-03.csv").write_text(
+        ',InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Country\n'
+        '7,A1,1,"red\nlamp",2,2025-12-03 10:00:00,1.5,France\n,A2,1,"",1,,2,\n')
+    rows = load_daily_files(spark, str(tmp_path / "2020-01-01" / "in"), str(tmp_path / "out")).collect()
+    assert {(r.invoice_no, r.description, str(r.file_date), r.country) for r in rows} == {
+        ("A1", "red\nlamp", "2025-12-03", "France"), ("A2", "", "2025-12-03", None)}
+
+
+def test_word_counts_survive_unusual_white_space(spark, tmp_path):
+    from cityflow.plans.text import word_count_files
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_bytes("a\rb c\u2028,d c\u2028,d\n".encode())
+    counts = word_count_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert {(r.word, r["count"]) for r in counts} == {("a\rb", 1), ("c\u2028,d", 2)}
+
+
+def test_shop_files_become_typed_tables(spark, tmp_path):
+    from cityflow.plans.sales import load_shop_files
+
+    for name, text in {
+        "orders": 'a\tb\tc\td\te\tf\tg\th\ti\tj\tk\n1\t7\t\t2025-01-02 01:50:26.000123\t"Li\tlle\n"\t""\t 59\tCB\t12.5\t2\t3\n',
+        "lines": "orderlineid\torderid\n 1\t1\n", "products": "PRODUCTID\nP\\\n"}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "1.tsv").write_text(text)
+    order = load_shop_files(spark, *[str(tmp_path / n) for n in ("orders", "lines", "products")]).collect()
+    assert [tuple(r) for r in order] == [
+        (1, 7, None, dt.datetime(2025, 1, 2, 1, 50, 26, 123), "Li\tlle\n", "", " 59", "CB", 12.5, 2, 3)]
+    assert spark.table("cityflow_shop.order_lines").first().orderlineid == " 1"
+    assert spark.table("cityflow_shop.products").first().PRODUCTID == "P\\"
+
+
+def test_publishing_needs_only_a_server_list(spark, sf001, monkeypatch):
+    from cityflow.plans.geo import message_ingest_publish
+    from cityflow.plans.orders import orders_topic_publish
+    from cityflow.sinks import topics
+
+    sent = []
+    monkeypatch.setattr(topics, "publish", lambda records, servers, idempotent=False: sent.append((servers, idempotent)))
+    for job in (message_ingest_publish, orders_topic_publish):
+        job(spark, sf001)
+        job(spark, sf001, servers="b1:9092")
+    assert sent == [("b1:9092", False), ("b1:9092", True)]

@@ -48,13 +48,7 @@ def expected(doc: dict, key: str):
             except ValueError:
                 return None
         return None
-    # Text fields: strings are kept as written; Spark's reader renders other
-    # scalars as their JSON text and nested values as JSON.
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    return json.dumps(v, separators=(",", ":")) if isinstance(v, list) else json.dumps(v)
+    return v if isinstance(v, str) else None
 
 
 def test_random_messages_follow_the_typing_rules(spark):
@@ -80,8 +74,19 @@ def test_random_messages_follow_the_typing_rules(spark):
             continue
         for key in INT_FIELDS + ["event_date"] + TEXT_FIELDS:
             want = expected(doc, key)
-            if key in TEXT_FIELDS and isinstance(doc.get(key), float):
-                # Spark writes JSON numbers back in its own notation (3.0 -> "3.0").
-                assert r[key] is not None
-                continue
             assert r[key] == want, (key, doc.get(key), r[key])
+
+
+def test_only_single_json_objects_are_messages(spark):
+    from cityflow.plans.records import quarantine
+
+    # Made-up values: first messages, then others.
+    good = ['{"id":"1"}', ' {"id":"1"} \n', "{}", '{"id":"1","id":"2"}', '{"id":5,"City":[7]}', '{"a":{"b":"}"},"retweetCount":"x"}']
+    bad = ['{"id":"1"} xyz', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', "{'id':'1'}", '[{"id":"1"}]', "5", "null",
+           '"{}"', '{"id":"1"', "   ", '{"id":"1"}}']
+    rows = [(None, v.encode(), "t", 0, i, dt.datetime(2026, 3, 2), 0) for i, v in enumerate(good + bad)]
+    records = spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
+    for fields in (None, ["id"], ["retweetCount"], []):
+        flags = {r.offset: r.malformed for r in parse_records(records, fields).collect()}
+        assert [v for i, v in enumerate(good + bad) if flags[i] != (i >= len(good))] == [], fields
+    assert sorted(r.offset for r in quarantine(records).collect()) == list(range(len(good), len(rows)))

@@ -14,7 +14,7 @@ from cityflow.sources.topics import file_record_stream
 from cityflow.streaming.city_kpis import (append_parquet, read_city_kpi_upsert, read_city_window_counts,
                                           start_city_kpi_stream, start_city_kpi_upsert, start_city_window_counts)
 from cityflow.streaming.dedup import read_message_dedup, start_message_dedup
-from cityflow.streaming.keyed_table import read_latest, write_epoch
+from cityflow.streaming.keyed_table import compacted, read_latest, write_epoch
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -61,6 +61,19 @@ def test_kpi_stream_batches_restart_and_empty(spark):
     assert [(r.city, r.tweet_count, r.retweeted_count) for r in new] == [("Lille", 0, 1)]
 
 
+def test_kpi_feed_counts_whole_intervals(spark):
+    from cityflow.streaming.city_kpis import batch_partitioned_parquet, read_city_kpi_feed
+
+    base = tempfile.mkdtemp(prefix="kpi-split-")
+    write_slice(spark, f"{base}/in", "a", [rec(1, "Lille", "1", 1, 10), rec(2, "Lille", None, 0, 20), rec(3, None, "3", 0, 5)])
+    write_slice(spark, f"{base}/in", "b", [rec(4, "Lille", "4", 0, 30)])
+    stream = file_record_stream(spark, f"{base}/in/*", max_files_per_trigger=1)
+    run(start_city_kpi_stream(stream, batch_partitioned_parquet(f"{base}/out"), f"{base}/cp", available_now=True))
+    rows = read_city_kpi_feed(spark.read.parquet(f"{base}/out")).collect()
+    assert sorted((str(r.city), r.tweet_count, r.retweeted_count) for r in rows) == [
+        ("Lille", 2, 1)] * 3 + [("None", 1, 0)]
+
+
 def test_upsert_and_windows_across_micro_batches(spark):
     base = tempfile.mkdtemp(prefix="kpi-upsert-")
     src = f"{base}/in"
@@ -104,6 +117,10 @@ def test_keyed_table_replay_is_idempotent(spark):
     got = {r.k: r.n for r in read_latest(spark, path, ["k"], ["k", "n"]).collect()}
     assert got == {"a": 5, "b": 1}
     assert spark.read.parquet(path).count() == 3
+    # A lost checkpoint starts again at batch 0; what it writes is newer.
+    write_epoch(spark.createDataFrame([("a", 9)], "k string, n long"), path, 0)
+    compacted(spark, path, path + "-small", ["k"], ["k", "n"])
+    assert [tuple(r) for r in read_latest(spark, path + "-small", ["k"], ["k", "n"]).collect()] == [("a", 9)]
 
 
 def test_batch_counts_stream_per_micro_batch(spark):

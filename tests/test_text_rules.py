@@ -45,16 +45,15 @@ def dec_model(s: str):
     t = s.strip(" ")
     if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t):
         return None
-    # Money is held with 8 decimals: more digits are rounded half-up.
-    d = Decimal(t).quantize(Decimal("1e-8"), rounding=ROUND_HALF_UP)
-    return d if abs(d) < Decimal(10) ** 10 else None
+    # Money is held with 12 decimals: more digits are rounded half-up.
+    return Decimal(t).quantize(Decimal("1e-12"), rounding=ROUND_HALF_UP)
 
 
 def test_generated_strings_follow_the_rules(spark):
     rng = random.Random(7)
     values = ["".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 12))) for _ in range(1500)]
     values += ["", " ", "   ", "a  b ", " 15 ", "+7", "-0", "12.50", "1.", ".5", "2147483648", "99999999999",
-               "0.123456789", "-0.000000005"]
+               "0.1234567890125", "-0.000000005"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     rows = df.select("v", split_single_space("v").alias("tokens"), trim_control("v").alias("trimmed"),
                      white_space_words("v").alias("words"), word_count("v").alias("n_words"),
