@@ -109,14 +109,17 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(linked)
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    keys = nodes.select("node", "key1", "key2")
-    left = pairs.join(keys.withColumnRenamed("node", "a"), "a").join(texts, ["key1", "key2"]).select(
-        "a", "b", F.col("text").alias("text_a"))
-    both = left.join(keys.withColumnRenamed("node", "b"), "b").join(texts, ["key1", "key2"]).select(
-        "a", "b", "text_a", F.col("text").alias("text_b"))
-    return stored(both.mapInArrow(_similar, "a long, b long").distinct(), "similar")
+def _verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Only texts of nodes in a pair are kept, one for each node, so repeated
+    equal rows do not multiply the pairs.
+    """
+    ends = pairs.select("a").distinct().union(pairs.select("b").distinct()).toDF("node").distinct()
+    wanted = nodes.select("node", "key1", "key2").join(ends, "node")
+    texts = stored(rows.join(wanted, ["key1", "key2"]).groupBy("node").agg(F.first("text").alias("text")), "texts")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"), "similar")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
