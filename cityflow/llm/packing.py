@@ -34,11 +34,11 @@ def power_lengths(n: int, longest: int) -> list[int]:
 
 
 def separate_words(text: bytes) -> list[bytes]:
-    """Parts of a text that the tokenizer handles apart from one another.
+    """Words of a text for a tokenizer that ignores case and parts letters from punctuation.
 
-    It ignores case and parts letters from punctuation, so small letters and a
-    separate final comma or full stop give the same tokens with fewer distinct
-    words. Texts with ``<|`` may name special tokens, whose case counts.
+    Small letters and a separate final comma or full stop give the same tokens
+    with fewer distinct words. Texts with ``<|`` may name special tokens, whose
+    case counts.
     """
     if b"<|" in text:
         return text.split()
@@ -64,14 +64,17 @@ def packed_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id
         if store.source != tokenizer_json:
             store.source, store.tokenizer, store.ids = tokenizer_json, Tokenizer.from_str(tokenizer_json), {}
         tokenizer, ids = store.tokenizer, store.ids
+        whole, word, mark = (tokenizer.encode(x, add_special_tokens=False).ids for x in ("Word.", "word", "."))
+        words_of = separate_words if whole == word + mark else bytes.split
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column("text")):
                 if len(ids) > CACHED_WORDS:
                     ids.clear()
-                words = [separate_words(data[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                words = [words_of(data[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 missing = list(set().union(*words).difference(ids))
-                found = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
+                found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in missing],
+                                                    add_special_tokens=False)
                 ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, found, strict=True))
                 rows = []
                 for i, text in enumerate(words):
