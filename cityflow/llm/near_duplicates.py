@@ -165,9 +165,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     grouped = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_nodes = stored(grouped.join(split.select("band"), "band").join(traits, "node"), "open-bands")
-    others = open_nodes.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "marks", "root")])
-    rest = (open_nodes.join(others, "band").where((F.col("root") < F.col("other_root")) & similar)
+    open_nodes = grouped.join(split.select("band"), "band").groupBy("node").agg(
+        F.first("root").alias("root"), F.collect_list("band").alias("bands"))
+    open_nodes = stored(open_nodes.join(traits, "node"), "open-nodes").withColumn("band", F.explode("bands"))
+    others = open_nodes.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "marks", "root", "bands")])
+    # A pair comes from the smallest of the bands that it shares, not from each of them.
+    first_shared = F.col("band") == F.array_min(F.array_intersect("bands", "other_bands"))
+    rest = (open_nodes.join(others, "band").where((F.col("root") < F.col("other_root")) & similar & first_shared)
             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
     rest = stored(rest, "pairs")
     if not rest.isEmpty():
