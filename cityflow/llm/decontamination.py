@@ -3,14 +3,16 @@
 Numbers, units and names become typed placeholders. A document that shares a
 window of 13 such template tokens with a benchmark item contains it, provided
 the placeholders were filled consistently: one value in the item always stands
-for one value in the document, and the other way round.
+for one value in the document, and the other way round. A shorter item must be
+there as a whole. Short ones with few plain words match by equal words only.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,50 +54,105 @@ class Template(dict):
         return found
 
 
-def template_windows(words: list[bytes], template: Template) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(window hashes, kinds, values, positions) of one text.
+class TemplateWords:
+    """The words of a block of texts, and the ways to read them as templates.
 
-    A capital at the start of a sentence makes no name. A text under 13 tokens
-    is one window. Windows with fewer than 7 plain words have hash 0.
+    There are two readings: words only, and with placeholders. A capital at
+    the start of a sentence makes no name. Equal templates have equal hashes in
+    whatever reading.
+    """
+
+    def __init__(self, texts: list[list[bytes]], template: Template):
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        codes = np.fromiter(map(template.__getitem__, chain.from_iterable(texts)), np.uint64, int(sizes.sum()))
+        first = np.cumsum(sizes) - sizes
+        starts_sentence = np.ones(len(codes), bool)
+        starts_sentence[1:] = (codes[:-1] & np.uint64(4)) > 0
+        starts_sentence[first[sizes > 0]] = True
+        values = codes & ~np.uint64(7)
+        at = np.flatnonzero(values)
+        kinds, self.values = codes[at] & np.uint64(3), values[at]
+        self.text = np.repeat(np.arange(len(texts)), sizes)[at]
+        self.position = at - first[self.text]
+        self.sizes = np.bincount(self.text, minlength=len(texts))
+        slots = kinds != KINDS["word"]
+        self.slots = [np.zeros(len(at), bool), slots & ~((kinds == KINDS["name"]) & starts_sentence[at])]
+        self.hashes = [PrefixHash(mixed(np.where(s, kinds, self.values))) for s in self.slots]
+        self.filled = [np.concatenate([[0], np.cumsum(s)]) for s in self.slots]
+
+    def windows(self, length: int) -> np.ndarray:
+        """Hashes of all windows of ``length`` words, one row per reading.
+
+        They are 0 where a window runs into the next text, where a reading
+        adds no placeholder to the one before, and where it has placeholders
+        and fewer than 7 plain words. Short windows then match by equal words only.
+        """
+        n = max(0, len(self.values) - length + 1)
+        found = np.zeros((len(self.slots), n), np.uint64)
+        inside = self.text[:n] == self.text[length - 1:]
+        before = np.full(n, -1)
+        for row, hashes, filled in zip(found, self.hashes, self.filled, strict=True):
+            if length == WINDOW and filled is self.filled[0]:
+                continue
+            slots = filled[length:] - filled[:n]
+            good = inside & (slots > before) & ((slots == 0) | (length - slots >= LEAST_WORDS))
+            row[good] = mixed(hashes.windows(length) + np.uint64(length))[good]
+            before = slots
+        return found
+
+
+class KnownHashes:
+    """A set of hashes. One look into a table rules out most others."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.sort(hashes)
+        bits = min(25, max(10, (16 * len(hashes)).bit_length()))
+        self.shift = np.uint64(64 - bits)
+        self.seen = np.zeros(1 << bits, bool)
+        self.seen[hashes >> self.shift] = True
+
+    def places(self, x: np.ndarray) -> np.ndarray:
+        """Where ``x`` has a hash of the set."""
+        maybe = np.flatnonzero(self.seen[x >> self.shift])
+        nearest = np.minimum(np.searchsorted(self.hashes, x[maybe]), len(self.hashes) - 1)
+        return maybe[self.hashes[nearest] == x[maybe]]
+
+
+WINDOW_COLUMNS = "window long, length int, start long, slots array<long>, readings array<long>"
+
+
+def _windows_of(rest: list[str], known: np.ndarray | None = None, lengths: Sequence[int] = range(1, WINDOW + 1)):
+    """Task function: the windows of each text.
+
+    With ``known``, they are all windows of ``lengths`` whose hash is among
+    them. Without, they have 13 words, or all words of a shorter text.
     """
-    if not words:
-        none = np.zeros(0, np.uint64)
-        return none, none.astype(np.int64), none, none.astype(np.int64)
-    codes = np.fromiter(map(template.__getitem__, words), np.uint64, len(words))
-    kinds, ends, values = (codes & np.uint64(3)).astype(np.int64), (codes & np.uint64(4)) > 0, codes & ~np.uint64(7)
-    starts_sentence = np.concatenate([[True], ends[:-1]])
-    kinds = np.where((kinds == KINDS["name"]) & starts_sentence, KINDS["word"], kinds)
-    at = np.flatnonzero(values)
-    kinds, values = kinds[at], values[at]
-    length = min(WINDOW, len(at))
-    plain = kinds == KINDS["word"]
-    tokens = mixed(np.where(plain, values, kinds.astype(np.uint64)))
-    hashes = mixed(PrefixHash(tokens).windows(length) + np.uint64(length)) if length else values
-    enough = np.convolve(plain, np.ones(length, int), "valid") >= LEAST_WORDS if length else plain
-    return np.where(enough, hashes, np.uint64(0)), kinds, values, at
-
-
-def _windows_of(known: np.ndarray | None, rest: list[str]):
-    """Task function: windows of each text; with ``known``, only those whose hash is among them."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = Template()
+        wanted = None if known is None else KnownHashes(known)
         for batch in batches:
-            rows, hashes, starts, slots = [], [], [], []
+            rows, hashes, sizes, starts, slots, readings = [], [], [], [], [], []
             for first, data, bounds in text_blocks(batch.column("text")):
-                for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    found, kinds, values, at = template_windows(data[a:b].tobytes().split(), template)
-                    good = found != 0
-                    if known is not None and len(known):
-                        good &= known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found
-                    for w in np.flatnonzero(good):
-                        inside = slice(w, w + WINDOW)
-                        rows.append(first + i)
-                        hashes.append(found[w])
-                        starts.append(at[w])
-                        slots.append(signed(values[inside][kinds[inside] != KINDS["word"]]))
+                words = TemplateWords([data[a:b].tobytes().split() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], template)
+                for length in lengths:
+                    found = words.windows(length)
+                    if wanted is None and length < WINDOW:
+                        found[:, words.sizes[words.text[:found.shape[1]]] != length] = 0
+                    for reading, slot in zip(found, words.slots, strict=True):
+                        places = np.flatnonzero(reading) if wanted is None else wanted.places(reading)
+                        rows.append(first + words.text[places])
+                        hashes.append(reading[places])
+                        sizes.append(np.full(len(places), length, np.int32))
+                        starts.append(words.position[places])
+                        for w in places:
+                            inside = slice(w, w + length)
+                            slots.append(signed(words.values[inside][slot[inside]]))
+                            readings.append(signed(found[:, w][found[:, w] != 0]))
+            joined = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in rest), pa.array(signed(np.array(hashes, np.uint64))),
-                 pa.array(starts, pa.int64()), pa.array(slots, pa.list_(pa.int64()))], [*rest, "window", "start", "slots"])
+                [*(batch.column(c).take(pa.array(joined(rows, np.int64))) for c in rest), pa.array(signed(joined(hashes, np.uint64))),
+                 pa.array(joined(sizes, np.int32)), pa.array(joined(starts, np.int64)), pa.array(slots, pa.list_(pa.int64())),
+                 pa.array(readings, pa.list_(pa.int64()))], [*rest, "window", "length", "start", "slots", "readings"])
 
     return find
 
@@ -114,24 +171,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     shuffled to the join. They hold the items' hashes in blocks of a fixed
     size; a larger benchmark takes more passes. ``text_key`` tells documents
     with a repeated id apart. Null and empty texts match nothing; equal items
-    each match; repeated documents count their windows together.
+    each match; repeated documents count their windows together. An item of one
+    or two words is in every document that has them: leave such items out of
+    ``benchmark`` if they say nothing.
     """
     as_bytes = lambda c: F.coalesce(F.col(c), F.lit("")).cast("binary").alias("text")
     items = benchmark.select("item_id", as_bytes("text")).mapInArrow(
-        _windows_of(None, ["item_id"]), "item_id long, window long, start long, slots array<long>")
+        _windows_of(["item_id"]), f"item_id long, {WINDOW_COLUMNS}")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
                         as_bytes(text_column))
     windows = items.select("window").distinct()
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())  # 13 at most
     passes = max(1, -(-windows.count() // HASHES_AT_ONCE))
     hits = None
     for k in range(passes):
         block = windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == k).toPandas()["window"]
         known = np.sort(block.to_numpy(np.int64).view(np.uint64))
-        found = texts.mapInArrow(_windows_of(known, ["doc_id", "text_key"]),
-                                 "doc_id long, text_key long, window long, start long, slots array<long>")
+        found = texts.mapInArrow(_windows_of(["doc_id", "text_key"], known, lengths),
+                                 f"doc_id long, text_key long, {WINDOW_COLUMNS}")
         hits = found if hits is None else hits.union(found)
-    items = items.select("item_id", "window", F.col("slots").alias("item_slots"))
-    return (hits.join(items, "window").where(consistent(F.col("slots"), F.col("item_slots")))
+    items = items.select("item_id", "window", F.col("slots").alias("item_slots"), F.col("readings").alias("item_readings"))
+    # Two windows that match in several readings count once, in the one with the fewest placeholders.
+    once = F.array_intersect("readings", "item_readings")[0] == F.col("window")
+    return (hits.join(items, "window").where(once & consistent(F.col("slots"), F.col("item_slots")))
             .groupBy("doc_id", "text_key", "item_id")
             .agg(F.count("*").alias("n_windows"), F.min("start").alias("first_word")))
 

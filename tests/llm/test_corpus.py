@@ -134,6 +134,20 @@ def test_decontamination_finds_changed_slots(spark):
     assert left.columns == docs.columns and {4, 5, None} <= {r.doc_id for r in left.collect()} <= {3, 4, 5, None}
 
 
+def matched(spark, items, texts):
+    """(document, item) pairs by their places in the lists."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r.doc_id, r.item_id): r.n_windows for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+
+
+def test_decontamination_finds_short_items_in_long_documents(spark):
+    # Made-up questions.
+    items = ["Which planet is the largest one in our solar system?", "Name 3 noble gases."]
+    texts = [f"{'some words before it ' * 5}{item} {'and others after it ' * 5}" for item in items]
+    assert matched(spark, items, [*texts, "Which planet is the largest", "some words " * 20, "name 4 noble gases " * 5]) == {(0, 0): 1, (1, 1): 1}
+
+
 def test_secrets_and_redaction(spark, no_docs):
     # Credentials made up for this test.
     key = hashlib.sha256(b"made up").hexdigest()[:32]
