@@ -57,9 +57,10 @@ class Template(dict):
 class TemplateWords:
     """The words of a block of texts, and the ways to read them as templates.
 
-    There are two readings: words only, and with placeholders. A capital at
-    the start of a sentence makes no name. Equal templates have equal hashes in
-    whatever reading.
+    A capital at the start of a sentence may make a name or not, so there are
+    three readings with more and more placeholders: words only, names within
+    sentences, and names at their start as well. Equal templates have equal
+    hashes in whatever reading.
     """
 
     def __init__(self, texts: list[list[bytes]], template: Template):
@@ -76,7 +77,7 @@ class TemplateWords:
         self.position = at - first[self.text]
         self.sizes = np.bincount(self.text, minlength=len(texts))
         slots = kinds != KINDS["word"]
-        self.slots = [np.zeros(len(at), bool), slots & ~((kinds == KINDS["name"]) & starts_sentence[at])]
+        self.slots = [np.zeros(len(at), bool), slots & ~((kinds == KINDS["name"]) & starts_sentence[at]), slots]
         self.hashes = [PrefixHash(mixed(np.where(s, kinds, self.values))) for s in self.slots]
         self.filled = [np.concatenate([[0], np.cumsum(s)]) for s in self.slots]
 

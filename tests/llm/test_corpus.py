@@ -148,6 +148,14 @@ def test_decontamination_finds_short_items_in_long_documents(spark):
     assert matched(spark, items, [*texts, "Which planet is the largest", "some words " * 20, "name 4 noble gases " * 5]) == {(0, 0): 1, (1, 1): 1}
 
 
+def test_decontamination_finds_changed_names_at_sentence_starts(spark):
+    # Made-up questions: the second text changes the names, the third gives two people one name.
+    question = "{} has 5 red apples. {} has 7 green apples. {} has 3 apples. How many apples do they have together?"
+    texts = [question.format(*names) for names in (("Tom", "Ben", "Sam"), ("Ann", "Eva", "Liz"), ("Ann", "Ann", "Ann"))]
+    found = matched(spark, texts[:1], texts)
+    assert found[0, 0] == found[1, 0] == 9 and found.get((2, 0), 0) < 9
+
+
 def test_secrets_and_redaction(spark, no_docs):
     # Credentials made up for this test.
     key = hashlib.sha256(b"made up").hexdigest()[:32]
