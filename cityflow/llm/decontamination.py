@@ -4,7 +4,7 @@ Numbers, units and names become typed placeholders. A document that shares a
 window of 13 such template tokens with a benchmark item contains it, provided
 the placeholders were filled consistently: one value in the item always stands
 for one value in the document, and the other way round. A shorter item must be
-there as a whole. Short ones with few plain words match by equal words only.
+there as a whole. Windows with few plain words match by equal words only.
 """
 
 from __future__ import annotations
@@ -86,15 +86,13 @@ class TemplateWords:
 
         They are 0 where a window runs into the next text, where a reading
         adds no placeholder to the one before, and where it has placeholders
-        and fewer than 7 plain words. Short windows then match by equal words only.
+        and fewer than 7 plain words. Such windows match by equal words only.
         """
         n = max(0, len(self.values) - length + 1)
         found = np.zeros((len(self.slots), n), np.uint64)
         inside = self.text[:n] == self.text[length - 1:]
         before = np.full(n, -1)
         for row, hashes, filled in zip(found, self.hashes, self.filled, strict=True):
-            if length == WINDOW and filled is self.filled[0]:
-                continue
             slots = filled[length:] - filled[:n]
             good = inside & (slots > before) & ((slots == 0) | (length - slots >= LEAST_WORDS))
             row[good] = mixed(hashes.windows(length) + np.uint64(length))[good]

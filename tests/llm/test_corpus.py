@@ -156,6 +156,16 @@ def test_decontamination_finds_changed_names_at_sentence_starts(spark):
     assert found[0, 0] == found[1, 0] == 9 and found.get((2, 0), 0) < 9
 
 
+def test_decontamination_finds_copies_with_few_plain_words(spark):
+    # Made-up items: title case, capitals, names and numbers.
+    items = ["The Old Man Who Sold His House To Buy A Very Small Boat And Sail",
+             "WHICH OF THE FOLLOWING METALS IS LIQUID AT ROOM TEMPERATURE AND NORMAL PRESSURE ON EARTH",
+             "Anna, Omar, Lena, Paul, Mia, Noah, Emma, Liam, Ava, Lucas, Ella, Hugo, Nora, Felix",
+             "1 4 9 16 25 36 49 64 81 100 121 144 169 196 225"]
+    texts = [f"{'some words before it ' * 5}{item} {'and others after it ' * 5}" for item in items]
+    assert set(matched(spark, items, [*texts, items[1].lower(), "2 " * 15])) == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 1)}
+
+
 def test_secrets_and_redaction(spark, no_docs):
     # Credentials made up for this test.
     key = hashlib.sha256(b"made up").hexdigest()[:32]
