@@ -2,7 +2,7 @@
 
 A document, or one line of it, is a licence text when its canonical form has
 the digest of a known one. The canonical form ignores case, punctuation,
-spacing, copyright lines and spelling variants.
+spacing, copyright notices and spelling variants.
 """
 
 from __future__ import annotations
@@ -62,10 +62,23 @@ SPELLINGS = [
 ]
 
 
+# A copyright notice: its sign or year (or a capitalised holder at the start of a line), and the holder up to
+# the end of the line or sentence or to the first words of a licence.
+NOTICE = (
+    r"(?m)(?:(?i:\bcopyright[ \t:]*(?:\(c\)|©|(?=[0-9]{4}))|\(c\)(?=[^\n]{0,100}\b(?:19|20)[0-9]{2}\b)|©)"
+    r"|^[\s*#/;-]*Copyright[ \t]+(?!(?:Holder|Owner|Notice|Law|Act|License)s?\b)(?=\p{Lu}|the\b))"
+    r"[^\n]*?(?:$|(?<!\b(?i:inc|ltd|corp|co|jr|sr|\p{L}))\.(?=\s)|(?i:(?=\b(?:all\s+rights\s+reserved|permission\s+(?:is|to)\b"
+    r"|redistribution\s+and\s+use|everyone\s+is\s+permitted|this\s+(?:work|software)\s+is|(?:licen[cs]ed|released)\s+under))))")
+
+
 def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, one space between words, one spelling per word."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[\s*#/;-]*(copyright|\(c\)|©)[^\n]*$", " ")
+    """Lower case, no copyright notices, one space between words, one spelling per word.
+
+    "All rights reserved" counts only where nothing else is said.
+    """
+    out = F.lower(F.regexp_replace(text, NOTICE, " "))
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
+    out = F.regexp_replace(out, "all rights reserved (?=.)|(?<=.) all rights reserved", "")
     for pattern, spelling in SPELLINGS:
         out = F.regexp_replace(out, pattern, spelling)
     return F.trim(F.regexp_replace(out, " +", " "))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -183,6 +184,18 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license, r.line) for r in licenses.find_licenses(docs).collect()} == {(1, "MIT", 1), (2, "MIT", None)}
 
 
+def test_licenses_in_any_layout(spark):
+    # Made-up copyright holders.
+    notices = ["", "Copyright (c) 2020 Someone\n", "Copyright 2020 Some Firm Inc. All rights reserved.\n\n", "Copyright The Authors\n", "© 2019-2021 Someone "]
+    texts = [(name, notice + (textwrap.fill(text, width) if width else " ".join(text.split())))
+             for name, text in (("MIT", licenses.MIT), ("ISC", licenses.ISC)) for notice in notices for width in (0, *range(30, 121, 6))]
+    texts += [("LicenseRef-All-Rights-Reserved", "Copyright (c) 2020 Someone. All rights reserved."),
+              ("MIT", "(c) 2020 J. Someone. Licensed under the MIT License.")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.find_licenses(docs).where("whole_text").collect()}
+    assert [text for i, (name, text) in enumerate(texts) if found.get(i) != name] == []
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 7, 500])
 def test_shards_are_even_and_gapless(spark, n):
     rows = sharding.shuffled_shards(spark, spark.range(n), ["id"], 5).collect()
