@@ -196,6 +196,18 @@ def test_licenses_in_any_layout(spark):
     assert [text for i, (name, text) in enumerate(texts) if found.get(i) != name] == []
 
 
+def test_license_texts_above_other_content(spark):
+    notice = ("Apache-2.0", "Licensed under the Apache License, Version 2.0.")
+    known = [("MIT", licenses.MIT), ("ISC", licenses.ISC), notice, *licenses.full_texts()]
+    filled = lambda text, width: "\n\n".join(textwrap.fill(x, width) for x in text.split("\n\n"))
+    texts = [(name, f"first line\n\n{filled(text, width)}\n\nimport something\n") for name, text in known for width in (40, 76)]
+    blocks = len(texts)
+    texts += [(name, text) for name, text in licenses.full_texts()]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = Counter((r.doc_id, r.license, r.whole_text) for r in licenses.find_licenses(docs).collect())
+    assert [(i, name, text[:60]) for i, (name, text) in enumerate(texts) if found[i, name, i >= blocks] != 1] == []
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 7, 500])
 def test_shards_are_even_and_gapless(spark, n):
     rows = sharding.shuffled_shards(spark, spark.range(n), ["id"], 5).collect()
