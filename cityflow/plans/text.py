@@ -98,12 +98,11 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_counts_as_text(counts: DataFrame, out_dir: str) -> None:
-    """Write ``(word,count)`` lines into one file in the new folder ``out_dir``.
+    """Write ``(word,count)`` lines into the new folder ``out_dir``, a file per partition.
 
-    Fails if ``out_dir`` exists. The counts are computed in parallel; only
-    the final rows are gathered into the single writing task.
+    Fails if ``out_dir`` exists.
     """
-    write_text_tuples(counts.select("word", "count"), out_dir)
+    write_text_tuples(counts.select("word", "count"), out_dir, single_file=False)
 
 
 def read_saved_counts(spark: SparkSession, out_dir: str) -> DataFrame:

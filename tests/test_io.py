@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cityflow.plans.text import read_saved_counts, save_counts_as_text
 from cityflow.sinks.files import orc_lookup_options, write_orc, write_single_csv, write_text_tuples
 from cityflow.sinks.jdbc import jdbc_append, jdbc_read
 from cityflow.sinks.topics import producer_options, topic_records
@@ -187,3 +188,10 @@ def test_publishing_needs_only_a_server_list(spark, sf001, monkeypatch):
         job(spark, sf001)
         job(spark, sf001, servers="b1:9092")
     assert sent == [("b1:9092", False), ("b1:9092", True)]
+
+
+def test_saved_counts_are_written_in_parallel(spark, tmp_path):
+    counts = spark.range(100).selectExpr("concat('w,', id) AS word", "id AS count").repartition(4)
+    save_counts_as_text(counts, str(tmp_path / "counts"))
+    assert len(list((tmp_path / "counts").glob("part-*"))) == 4
+    assert {tuple(r) for r in read_saved_counts(spark, str(tmp_path / "counts")).collect()} == {(f"w,{i}", i) for i in range(100)}
