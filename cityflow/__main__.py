@@ -19,7 +19,8 @@ import sys
 
 MODULES = ["cityflow.plans.messages", "cityflow.plans.records", "cityflow.plans.geo", "cityflow.plans.sales",
            "cityflow.plans.orders", "cityflow.plans.invoices", "cityflow.plans.cleaning", "cityflow.plans.text",
-           "cityflow.plans.models", "cityflow.streaming.jobs"]
+           "cityflow.plans.models", "cityflow.plans.clients", "cityflow.plans.recommendations",
+           "cityflow.streaming.jobs"]
 
 
 def jobs() -> dict:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityflow.functions.numbers import truncated_ratio
+from cityflow.functions.numbers import MONEY, decimal_text, integer_text, truncated_ratio
 from cityflow.schemas import ORDER_FIELDS
 from cityflow.session import fresh_path, use_utc
 from cityflow.sources.tables import read_table
@@ -83,6 +83,45 @@ def order_ten_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.select("orderid", "orderdate", w.start.alias("window_start"), w.end.alias("window_end"))
 
 
+# --- Reconciliation ----------------------------------------------------------------
+
+# Totals that differ by less than this are the same amount of money.
+SAME_TOTAL = 0.005
+
+
+def line_totals(lines: DataFrame) -> DataFrame:
+    """Per order id: recorded lines, units and total. Lines equal in every column count once.
+
+    ``units`` and ``total`` are null where no line has a readable value.
+    """
+    orderid = integer_text("orderid", "bigint")
+    return lines.distinct().where(orderid.isNotNull()).groupBy(orderid.alias("orderid")).agg(
+        F.count(F.lit(1)).alias("found_lines"), F.sum(integer_text("numunits", "int")).alias("found_units"),
+        F.sum(decimal_text("totalprice")).alias("found_total"))
+
+
+def reconcile(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every order row with what its lines add up to, and whether that is what the order declares.
+
+    Lines are added up per order first, so orders repeated in the export do not
+    multiply them. A null on either side is no match.
+    """
+    o = orders.select("orderid", "numorderlines", "numunit", "totalprice")
+    both = o.join(line_totals(lines), "orderid", "left").withColumn("found_lines", F.coalesce("found_lines", F.lit(0)))
+    apart = F.abs(F.col("totalprice").try_cast(MONEY) - F.col("found_total"))
+    same = {"lines_match": F.col("numorderlines") == F.col("found_lines"),
+            "units_match": F.col("numunit") == F.col("found_units"), "total_match": apart < F.lit(SAME_TOTAL).cast(MONEY)}
+    match = {k: F.coalesce(v, F.lit(False)).alias(k) for k, v in same.items()}
+    return both.select("orderid", "numorderlines", "found_lines", match["lines_match"], "numunit", "found_units",
+                       match["units_match"], "totalprice", F.col("found_total").cast("double").alias("found_total"),
+                       match["total_match"])
+
+
+def order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the lines, units and total that every order declares against its recorded lines."""
+    return reconcile(_orders(spark, tables_dir), read_table(spark, tables_dir, "order_lines"))
+
+
 # --- Clean load -------------------------------------------------------------------
 
 def split_conflicts(orders: DataFrame) -> tuple[DataFrame, DataFrame]:

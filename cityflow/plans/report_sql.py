@@ -535,3 +535,51 @@ SELECT day, CAST(sum(n) AS BIGINT) AS records, CAST(sum(nulls) AS BIGINT) AS nul
        CAST(sum(n - is_first) AS BIGINT) AS extra_copies
 FROM (SELECT *, CASE WHEN day = min(day) OVER (PARTITION BY topic, "partition", "offset") THEN 1 ELSE 0 END AS is_first
       FROM per_position) GROUP BY day""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT InvoiceNo AS i, StockCode AS p FROM invoice_lines
+           WHERE InvoiceNo IS NOT NULL AND NOT starts_with(InvoiceNo, 'C') AND StockCode IS NOT NULL),
+t AS (SELECT p, count(*) AS n FROM b GROUP BY p),
+pairs AS (SELECT x.p AS pa, y.p AS pb, count(*) AS n FROM b x JOIN b y ON x.i = y.i AND x.p < y.p GROUP BY ALL HAVING count(*) >= 2)
+SELECT pa AS product_a, pb AS product_b, pairs.n AS invoices_together, ta.n AS invoices_a, tb.n AS invoices_b,
+       pairs.n / ta.n AS confidence_ab, pairs.n / tb.n AS confidence_ba,
+       pairs.n * (SELECT count(DISTINCT i) FROM b) / (ta.n * tb.n) AS lift
+FROM pairs JOIN t ta ON ta.p = pa JOIN t tb ON tb.p = pb"""
+
+CLIENT_COHORT_RETENTION_SQL = r"""
+WITH p AS (SELECT DISTINCT _c0 AS c, date_trunc('month', TRY_CAST(InvoiceDate AS TIMESTAMP))::DATE AS m FROM invoice_lines
+           WHERE _c0 IS NOT NULL AND InvoiceNo IS NOT NULL AND NOT starts_with(InvoiceNo, 'C')
+             AND regexp_full_match(InvoiceDate, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND TRY_CAST(InvoiceDate AS TIMESTAMP) IS NOT NULL),
+f AS (SELECT c, min(m) AS first FROM p GROUP BY c),
+s AS (SELECT first, count(*) AS size FROM f GROUP BY first)
+SELECT f.first AS cohort_month, CAST(date_diff('month', f.first, p.m) AS INTEGER) AS months_later, count(*) AS clients,
+       any_value(size) AS cohort_size, count(*) / any_value(size) AS retention
+FROM p JOIN f USING (c) JOIN s ON s.first = f.first GROUP BY f.first, p.m"""
+
+ORDER_RECONCILIATION_SQL = f"""
+WITH l AS (
+  SELECT TRY_CAST(trim(orderid, ' ') AS BIGINT) AS oid, count(*) AS n,
+    sum(CASE WHEN regexp_full_match(trim(numunits, ' '), '{_INT_TEXT}') THEN TRY_CAST(trim(numunits, ' ') AS INTEGER) END) AS u,
+    sum(CASE WHEN regexp_full_match(trim(totalprice, ' '), '{_DEC_TEXT}') THEN TRY_CAST(trim(totalprice, ' ') AS DECIMAL(38, 12)) END) AS t
+  FROM (SELECT DISTINCT * FROM order_lines) WHERE regexp_full_match(trim(orderid, ' '), '{_INT_TEXT}') GROUP BY ALL)
+SELECT orderid, numorderlines, coalesce(n, 0) AS found_lines, coalesce(numorderlines = coalesce(n, 0), false) AS lines_match,
+       numunit, CAST(u AS BIGINT) AS found_units, coalesce(numunit = u, false) AS units_match, totalprice,
+       CAST(t AS DOUBLE) AS found_total,
+       coalesce(abs(CAST(CAST(totalprice AS VARCHAR) AS DECIMAL(38, 12)) - t) < 0.005, false) AS total_match
+FROM shop_orders LEFT JOIN l ON oid = orderid"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH o AS (SELECT customerid AS c, count(DISTINCT orderid) AS orders, sum(totalprice) AS v, max(orderdate) AS latest
+           FROM shop_orders GROUP BY ALL),
+i AS (SELECT TRY_CAST(trim(_c0, ' ') AS BIGINT) AS c, count(DISTINCT InvoiceNo) FILTER (NOT starts_with(InvoiceNo, 'C')) AS invoices,
+        sum(CASE WHEN regexp_full_match(trim(Quantity, ' '), '{_DEC_TEXT}') AND regexp_full_match(trim(UnitPrice, ' '), '{_DEC_TEXT}')
+            THEN round(CAST(trim(Quantity, ' ') AS DECIMAL(18, 6)) * CAST(trim(UnitPrice, ' ') AS DECIMAL(18, 6)), 2) END) AS spend
+      FROM invoice_lines WHERE regexp_full_match(trim(_c0, ' '), '{_INT_TEXT}') AND TRY_CAST(trim(_c0, ' ') AS BIGINT) IS NOT NULL
+      GROUP BY ALL),
+t AS (SELECT *, regexp_replace(phone_number, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS tel FROM contacts),
+p AS (SELECT customerid AS c, arg_max(tel, row(updated_at, contactid)) AS phone FROM t
+      WHERE regexp_full_match(tel, '0[0-9]{{9}}') GROUP BY ALL),
+every AS (SELECT c FROM o UNION SELECT c FROM i UNION SELECT customerid FROM contacts)
+SELECT c AS customerid, coalesce(orders, 0) AS orders, v AS order_value, latest AS last_order_at, coalesce(invoices, 0) AS invoices,
+       CAST(spend AS DOUBLE) AS invoice_spend, phone AS phone_number
+FROM every LEFT JOIN o USING (c) LEFT JOIN i USING (c) LEFT JOIN p USING (c) WHERE c IS NOT NULL"""

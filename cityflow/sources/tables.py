@@ -30,3 +30,15 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def write_and_read(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the work folder and read back.
+
+    Later jobs and lost executors do not compute it again, and Spark knows its size.
+    """
+    from cityflow.session import fresh_path
+
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return read_written(df.sparkSession, path, df.schema)

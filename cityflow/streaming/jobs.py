@@ -1,6 +1,6 @@
 """Stream jobs replayed over a landed record table.
 
-Each function streams the ``tweet_records`` table of a tables folder with
+Each function streams a table of a tables folder (``tweet_records`` unless stated) with
 ``availableNow`` (every record present at start, then stop), writes its
 table and checkpoint under a fresh folder of the session's work root, and
 returns the written table read back. Pointing the same ``start_*``
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cityflow.functions.messages import messages
 from cityflow.session import fresh_path, use_utc
 from cityflow.sources.tables import read_written
 from cityflow.sources.topics import file_record_stream, table_stream_path
@@ -22,6 +23,8 @@ from cityflow.streaming.city_kpis import (KPI_STREAM_COLUMNS, batch_partitioned_
                                           start_city_kpi_upsert, start_city_window_counts)
 from cityflow.streaming.audit import start_batch_counts, start_record_audit
 from cityflow.streaming.dedup import read_message_dedup, start_message_dedup
+from cityflow.streaming.hashtags import read_popular_hashtags, start_popular_hashtags
+from cityflow.streaming.statuses import start_status_ingest, status_line_stream
 
 RECORDS = "tweet_records"
 AUDIT_SCHEMA = ("topic string, partition int, offset long, arrived_at timestamp, key_text string, "
@@ -95,3 +98,24 @@ def record_batch_counts_stream(spark: SparkSession, tables_dir: str, out_dir: st
                             available_now=True))
     out = read_written(spark, f"{base}/table", BATCH_COUNTS_SCHEMA)
     return out.select("batch_id", "topic", "partition", "records", "min_offset", "max_offset")
+
+
+def popular_hashtags_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten most used hashtags of every hour, a new hour starting every ten minutes."""
+    base = out_dir or fresh_path(spark, "popular_hashtags")
+    _run(start_popular_hashtags(_replay(spark, tables_dir), f"{base}/table", f"{base}/checkpoint", available_now=True))
+    return read_popular_hashtags(spark, f"{base}/table")
+
+
+def status_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None, topic: str = "geo_messages",
+                       servers: str | None = None) -> DataFrame:
+    """Flatten the live status feed (``raw_statuses``) and publish it to the topic that the KPI jobs read.
+
+    Without ``servers`` the records land as files. Returns the landed records as
+    the KPI jobs parse them; with ``servers``, the topic has to be read instead.
+    """
+    use_utc(spark)
+    base = out_dir or fresh_path(spark, "status_feed")
+    lines = status_line_stream(spark, table_stream_path(tables_dir, "raw_statuses"))
+    _run(start_status_ingest(lines, topic, f"{base}/checkpoint", servers, f"{base}/records", available_now=True))
+    return messages(read_written(spark, f"{base}/records", "key string, value string, topic string"), keep=[])

@@ -26,11 +26,12 @@ def write_epoch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str],
-                schema: T.StructType | str | None = None) -> DataFrame:
+                schema: T.StructType | str | None = None, before_epoch: int | None = None) -> DataFrame:
     """Current content: the row of each key that was written last.
 
     Null key values are one key. Rows of a key meet in a partial aggregation
-    before the shuffle, so a long history stays where it is.
+    before the shuffle, so a long history stays where it is. With
+    ``before_epoch`` the content is that before this micro-batch.
     """
     from cityflow.sources.tables import read_written
 
@@ -40,6 +41,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[s
         struct = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
         raw = read_written(spark, path, T.StructType([*struct.fields, T.StructField(WRITTEN_AT, T.TimestampType()),
                                                       T.StructField(EPOCH, T.LongType())]))
+    if before_epoch is not None:
+        raw = raw.where(F.col(EPOCH) < before_epoch)
     last = F.max_by(F.struct(*columns), F.struct(WRITTEN_AT, EPOCH)).alias("__last")
     return raw.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(last).select("__last.*")
 
