@@ -39,13 +39,33 @@ def decimal_text(c, kind: str = MONEY, trim: bool = True) -> Column:
     return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(kind))
 
 
+def _long_product(a: Column, b: Column) -> Column:
+    """``a * b`` cut off after twelve decimals, for factors of the money type.
+
+    No decimal type holds all digits of such a product, so whole and fractional
+    parts are multiplied apart. Half-up rounding looks at one digit only, so
+    cutting off the digits behind it changes no rounded amount. Null beyond 24
+    digits before the point.
+    """
+    def parts(x: Column) -> tuple[Column, Column]:
+        size = F.abs(x).try_cast("decimal(36,12)")
+        whole = F.floor(size).cast("decimal(24,0)")
+        return whole, (size - whole).cast("decimal(12,12)")
+
+    (whole_a, rest_a), (whole_b, rest_b) = parts(a), parts(b)
+    crossed = (whole_a * rest_b + whole_b * rest_a).try_cast("decimal(36,12)")
+    rests = F.floor(rest_a * rest_b, F.lit(12)).cast("decimal(12,12)")
+    size = F.try_multiply(whole_a, whole_b).try_cast("decimal(24,0)") + (crossed + rests)
+    return F.when((a < 0) != (b < 0), -size).otherwise(size)
+
+
 def _by_length(a, b, finish) -> Column:
-    """``finish(a * b)``. Spark cuts the decimals of a product of two long types
-    to six, so factors that fit the short type are multiplied in it."""
+    """``finish(a * b)``. Usual factors fit the short type, whose products keep every digit."""
     a, b = _col(a), _col(b)
     short_a, short_b = a.try_cast(SHORT_MONEY), b.try_cast(SHORT_MONEY)
+    long_a, long_b = a.cast(MONEY), b.cast(MONEY)
     return F.when((short_a == a) & (short_b == b), finish(short_a * short_b)).otherwise(
-        finish(F.try_multiply(a.cast(MONEY), b.cast(MONEY))))
+        F.coalesce(finish(_long_product(long_a, long_b)), finish(F.try_multiply(long_a, long_b))))
 
 
 def exact_amount(a, b, scale: int) -> Column:

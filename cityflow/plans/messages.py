@@ -260,12 +260,15 @@ def message_sample_by_city(spark: SparkSession, tables_dir: str, seed: int = 7,
         parsed: DataFrame | None = None) -> DataFrame:
     """A per-city Bernoulli sample of messages, thinner for the busiest town.
 
-    Each message is kept with its city's fraction. The draw is a hash of the
-    seed, id and arrival time, so the same seed gives the same rows however the
-    input is split; redelivered copies stay or go together.
+    Each message is kept with its city's fraction, redelivered copies
+    independently of one another. The draw is a hash of the seed and the row's
+    place in its file, so the same seed gives the same rows however the input is split.
     """
-    m = _messages(spark, tables_dir, ["id", "City"], parsed=parsed)
+    use_utc(spark)
+    source = read_table(spark, tables_dir, RECORDS) if parsed is None else parsed
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    placed = source.withColumn("__draw", F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53)))
+    keep, fields = ["timestamp", "__draw"], ["id", "City"]
+    m = messages(placed, fields=fields, keep=keep) if parsed is None else placed.select(*keep, *fields)
     p = F.when(F.col("City") == hot_town, F.lit(hot_fraction)).otherwise(F.lit(fraction))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "timestamp"), 11) / F.lit(float(1 << 53))
-    return m.where(draw < p).select("id", F.col("City").alias("city"),
-                                            F.col("timestamp").alias("arrived_at"))
+    return m.where(F.col("__draw") < p).select("id", F.col("City").alias("city"), F.col("timestamp").alias("arrived_at"))

@@ -98,11 +98,11 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_counts_as_text(counts: DataFrame, out_dir: str) -> None:
-    """Write ``(word,count)`` lines into the new folder ``out_dir``, a file per partition.
+    """Write ``(word,count)`` lines into one file in the new folder ``out_dir``; fails if ``out_dir`` exists.
 
-    Fails if ``out_dir`` exists.
+    Counting stays parallel; only the finished counts pass through the task that writes the file.
     """
-    write_text_tuples(counts.select("word", "count"), out_dir, single_file=False)
+    write_text_tuples(counts.select("word", "count"), out_dir)
 
 
 def read_saved_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -83,6 +83,16 @@ def test_sample_fractions_and_repeatability(spark, sf001):
         assert abs(kept[city] - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 2, (city, kept[city], n)
 
 
+def test_redelivered_copies_are_sampled_apart(spark):
+    from cityflow.session import fresh_path
+
+    folder = fresh_path(spark, "copies")
+    # One message made up for the test, delivered 4,000 times.
+    copy = F.encode(F.lit('{"id": "1", "City": "Lille"}'), "UTF-8")
+    spark.range(4000).select(copy.alias("value"), F.lit(0).cast("timestamp").alias("timestamp")).write.parquet(f"{folder}/tweet_records.parquet")
+    assert 700 < msgs.message_sample_by_city(spark, folder).count() < 900
+
+
 def test_retweet_classifier_beats_base_rate_on_later_messages(spark, sf001):
     scored = models.retweet_classifier(spark, sf001).where(F.col("label").isNotNull())
     rows = scored.select("label", "prediction", "retweet_probability").collect()

@@ -63,6 +63,18 @@ def test_exact_amount_rounds_half_up(spark):
     assert got == [1.01, -1.01, 10.4, 0.25, 12345678901.51]
 
 
+def test_amounts_of_many_digits_are_rounded_once(spark):
+    from decimal import ROUND_HALF_UP, Decimal, getcontext
+
+    getcontext().prec = 90
+    factors = ["1", "0.0004999999", "-0.0005", "0.000499999999", "0.999999999999", "-123456789012.123456789012", "3.000000000001",
+               "0", "98765432109876543210.5", "0.000000000001", "1000.0005"]
+    df = spark.createDataFrame([(a, b) for a in factors for b in factors], "q string, p string")
+    for r in df.select("q", "p", exact_amount(decimal_text("q"), decimal_text("p"), 3).alias("a")).collect():
+        want = (Decimal(r.q) * Decimal(r.p)).quantize(Decimal("0.001"), ROUND_HALF_UP)
+        assert r.a == want or abs(want) >= Decimal(10) ** 24, (r.q, r.p, r.a, want)
+
+
 def test_truncated_ratio(spark):
     df = spark.createDataFrame([(10, 2), (20, 2), (20, 8), (-7, 2), (12, 0), (None, 3), (3, None)], "a int, b int")
     got = [r.x for r in df.select(truncated_ratio("a", "b").alias("x")).collect()]

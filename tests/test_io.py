@@ -75,11 +75,16 @@ def test_text_scan_and_inventory(spark):
         f.write("un\n\nde\rx  \n")
     with open(f"{folder}/b.txt", "w") as f:
         f.write("trois\n")
-    open(f"{folder}/empty.txt", "w").close()
+    os.makedirs(f"{folder}/_temporary")
+    for name in ("empty.txt", "_SUCCESS", ".b.txt.crc", "_temporary/c.txt"):
+        open(f"{folder}/{name}", "w").close()
     lines = text_scan(spark, folder, with_path=True).collect()
     assert sorted(r.value for r in lines) == ["", "de\rx  ", "trois", "un"]
     inv = {os.path.basename(r.path): r.size_bytes for r in file_inventory(spark, folder).collect()}
-    assert inv == {"a.txt": 11, "b.txt": 6}
+    assert inv == {"a.txt": 11, "b.txt": 6, "empty.txt": 0}
+    assert file_inventory(spark, f"{folder}/_temporary").count() == 1
+    times = {os.path.basename(r.path): r.modified_at for r in file_inventory(spark, folder).collect()}
+    assert abs(times["empty.txt"].timestamp() - os.path.getmtime(f"{folder}/empty.txt")) < 1
 
 
 def test_jdbc_append_in_memory_database(spark):
@@ -190,8 +195,8 @@ def test_publishing_needs_only_a_server_list(spark, sf001, monkeypatch):
     assert sent == [("b1:9092", False), ("b1:9092", True)]
 
 
-def test_saved_counts_are_written_in_parallel(spark, tmp_path):
+def test_saved_counts_are_one_file(spark, tmp_path):
     counts = spark.range(100).selectExpr("concat('w,', id) AS word", "id AS count").repartition(4)
     save_counts_as_text(counts, str(tmp_path / "counts"))
-    assert len(list((tmp_path / "counts").glob("part-*"))) == 4
+    assert len(list((tmp_path / "counts").glob("part-*"))) == 1
     assert {tuple(r) for r in read_saved_counts(spark, str(tmp_path / "counts")).collect()} == {(f"w,{i}", i) for i in range(100)}
