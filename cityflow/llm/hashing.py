@@ -7,6 +7,7 @@ documents at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[*range(9, 14), 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+LONG_WORD = 1000  # bytes
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -78,6 +80,10 @@ class Words:
         self.first = np.searchsorted(self.starts, bounds)
         lengths = self.stops - self.starts
         self.hashes = mixed(PrefixHash(BYTE_VALUES[data]).of(self.starts, lengths) + lengths.astype(np.uint64))
+        # Long patterned strings can share a polynomial hash modulo a power of two.
+        for i in np.flatnonzero(lengths > LONG_WORD):
+            digest = blake2b(data[self.starts[i]:self.stops[i]].tobytes(), digest_size=8).digest()
+            self.hashes[i] = int.from_bytes(digest, "little")
 
 
 def text_blocks(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -1,6 +1,6 @@
 """Substring deduplication: passages of 20 or more words stay only where they occur first.
 
-Every window of 20 words has a Rabin-Karp hash. Spark finds the first place of
+Every window of 20 words has a Rabin-Karp hash of 128 bits. Spark finds the first place of
 each window that may repeat, and all other places merge into the longest
 possible removals.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.llm.anchors import PICKS, keyed_texts, listed, pick_batch, picks, repeated_anchors, smallest
-from cityflow.llm.hashing import PrefixHash, Words, mixed, signed, text_blocks
+from cityflow.llm.hashing import STEP, PrefixHash, Words, mixed, signed, text_blocks
 from cityflow.llm.stored import stored
 from cityflow.sources.tables import read_table
 
@@ -53,11 +53,14 @@ def _candidates(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Words,
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         docs, tags = batch.column("doc").to_numpy(), batch.column("key1").to_numpy() & ((1 << TAG_BITS) - 1)
-        for row, _, _, _, _, starts, hashes in _candidates(batch):
+        for row, _, words, a, _, starts, hashes in _candidates(batch):
             hashes, at = np.unique(hashes, return_index=True)
+            # The second half of the hash is made of the words' hashes in another way.
+            last = int(starts.max(initial=0)) + WINDOW
+            checks = PrefixHash(mixed(words.hashes[a:a + last] + STEP)).of(starts[at], WINDOW) if len(at) else hashes
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(hashes)), pa.array(np.full(len(at), docs[row])), pa.array(starts[at] << TAG_BITS | tags[row])],
-                ["window", "doc", "place"])
+                [pa.array(signed(hashes)), pa.array(signed(checks)), pa.array(np.full(len(at), docs[row])), pa.array(starts[at] << TAG_BITS | tags[row])],
+                ["window", "check", "doc", "place"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +100,8 @@ def without_repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_co
     info = stored(info.withColumn("anchors", F.coalesce("anchors", none)), "repeated-anchors")
 
     places = (texts.join(info, ["key1", "key2"]).where((F.col("doc") <= F.col("first_doc")) & (F.size("anchors") > 0))
-              .select("doc", "text", "key1", "anchors").mapInArrow(_windows, "window long, doc long, place long"))
-    firsts = places.groupBy("window").agg(F.min(F.struct("doc", "place")).alias("first")).select("first.*")
+              .select("doc", "text", "key1", "anchors").mapInArrow(_windows, "window long, check long, doc long, place long"))
+    firsts = places.groupBy("window", "check").agg(F.min(F.struct("doc", "place")).alias("first")).select("first.*")
     firsts = (firsts.select(F.col("doc").alias("first_doc"), F.col("place").bitwiseAND(F.lit((1 << TAG_BITS) - 1)).alias("tag"),
                             F.shiftright("place", TAG_BITS).alias("start"))
               .groupBy("first_doc", "tag").agg(F.collect_list("start").alias("firsts")))

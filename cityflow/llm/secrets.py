@@ -22,8 +22,12 @@ KNOWN_FORMS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 
-# Runs that the tests judge: 20 or more code-like characters with a letter and a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+# Runs that the tests judge: 20 or more code-like characters with a letter and a digit. An assignment is
+# passed over, and so is a run that ends with its name.
+NAMES = "(?i:password|passwd|secret|token|api_?key)"
+RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+CANDIDATE = f"""{NAMES}["']?\\x20*[:=]\\x20*["']?[A-Za-z0-9+/_.=-]+|({RUN})(?!(?<={NAMES})["']?\\x20*[:=])"""
+KNOWN_RUN = "AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
 
 # Encoding, pattern, alphabet size, chance that two neighbours of a random
 # string differ in character class, and sum of squared character shares in text.
@@ -40,27 +44,47 @@ STEPS = 8  # histogram steps for each power of ten of a p-value
 MOST_STEPS = 30 * STEPS
 
 
-def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Spans (start, end, kind, value) of ``pattern``; positions count code points.
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
 
-    The pieces between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+def pieces(text: Column, pattern: str, group: int) -> Column:
+    """The text cut at the matches of ``pattern``: each ``gap``, the ``hit`` behind it, and the hit's ``group`` as ``value``.
+
+    The last gap has no hit (null).
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     valued = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
-    both = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"), valued.alias("value"))
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"), valued.alias("value"))
+
+
+def running_totals(sizes: Column) -> Column:
+    """Sums of all array elements up to each one.
+
+    Every step adds the element 1, 2, 4, ... places before, so a long array
+    takes few steps over all of it.
+    """
+    def add(totals: Column, step: Column) -> Column:
+        back = F.least(F.pow(F.lit(2), step).cast("int"), F.size(totals))
+        before = F.concat(F.array_repeat(F.lit(0), back), F.slice(totals, F.lit(1), F.size(totals) - back))
+        return F.zip_with(totals, before, lambda x, y: x + y)
+
+    steps = F.ceil(F.log2(F.greatest(F.size(sizes), F.lit(2)))).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), steps - 1), sizes, add)
+
+
+def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
+    """Spans (start, end, kind, value) of ``pattern``; positions count code points."""
     none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["hit"].alias("value"))
-        kept = F.coalesce(F.length(x["value"]) >= least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(kept, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+    def located(cut: Column) -> Column:
+        ends = running_totals(F.transform(cut, lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))))
+        spans = F.zip_with(cut, ends, lambda x, end: F.struct(
+            (end - F.length(x["hit"])).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value")))
+        return F.filter(spans, lambda x: F.length(x["value"]) >= least)
 
-    found = F.aggregate(both, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), bound(pieces(text, pattern, group), located)).otherwise(none)
 
 
 def normal_cdf(z: Column) -> Column:
@@ -71,14 +95,25 @@ def normal_cdf(z: Column) -> Column:
     return F.when(z > 0, 1 - tail).otherwise(tail)
 
 
-def text_chance(value: Column) -> Column:
-    """How likely ordinary text is to look as random as ``value`` does.
+# Words of a run end at hyphens, slashes and the like, and where a capital or digit follows small letters.
+WORD_ENDS = r"[+/_-]+|(?<=[a-z]{2})(?=[A-Z0-9])|(?=[A-Z][a-z]{2})"
 
-    Chi-squared: text uses few characters of the inferred alphabet, so its
-    statistic is large. Runs: text seldom changes between digits, capitals and
-    small letters. Serial correlation: counters and alphabets move steadily.
-    The three normal scores are combined into one (Stouffer's method).
+
+def text_chance(run: Column) -> Column:
+    """How likely ordinary text is to look as random as ``run`` does.
+
+    Paths, titles and names in code are words put together, so only what happens
+    within a word counts. Chi-squared: text uses few characters of the inferred
+    alphabet, so its statistic is large. Runs: words seldom change between digits,
+    capitals and small letters. Serial correlation: counters and alphabets move
+    steadily. The first two speak against words and are combined (Stouffer's
+    method); the third speaks against counters. The less decisive verdict counts.
     """
+    return bound(F.trim(F.regexp_replace(run, WORD_ENDS, " ")), lambda words: bound(
+        F.replace(words, F.lit(" "), F.lit("")), lambda value: _text_chance(words, value)))
+
+
+def _text_chance(words: Column, value: Column) -> Column:
     def by_encoding(i: int) -> Column:
         out = F.lit(float(ENCODINGS[-1][i]))
         for e in reversed(ENCODINGS[:-1]):
@@ -92,18 +127,28 @@ def text_chance(value: Column) -> Column:
         n - F.length(F.replace(value, c, F.lit(""))), F.lit(2.0)))
     excess = n * (size * squares - 1)
     chi = (size * same / n - n - (size - 1) - excess) / F.sqrt(2 * (size - 1) + 4 * excess)
-    classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]+", "0"), "[a-z]+", "a"), "[A-Z]+", "A")
-    expected = (n - 1) * TEXT_CLASS_CHANGES
-    runs = (F.length(classes) - 1.5 - expected) / F.sqrt(expected * (1 - TEXT_CLASS_CHANGES))
-    codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda a, x: a + x) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))
-    pairs = F.zip_with(F.slice(codes, F.lit(1), F.length(value) - 1), F.slice(codes, F.lit(2), F.length(value) - 1),
-                       lambda x, y: (x - mean) * (y - mean))
-    r = F.aggregate(pairs, F.lit(0.0), lambda a, x: a + x) / F.greatest(spread, F.lit(1e-9))
-    r = F.greatest(F.least(r, F.lit(0.999)), F.lit(-0.999))
-    serial = (F.atanh(F.abs(r)) - math.atanh(TEXT_CORRELATION)) * F.sqrt(n - 3)
-    return normal_cdf((chi - runs + serial) / math.sqrt(3))
+
+    classes = words
+    for pattern, mark in (("[A-Z]?[a-z]+", "a"), ("[A-Z]+", "A"), ("[0-9]+", "0")):
+        classes = F.regexp_replace(classes, pattern, mark)
+    n_words = F.regexp_count(words, F.lit(" +")) + 1
+    changes = F.length(F.replace(classes, F.lit(" "), F.lit(""))) - n_words
+    expected = F.greatest(n - n_words, F.lit(1.0)) * TEXT_CLASS_CHANGES
+    runs = (changes - 0.5 - expected) / F.sqrt(expected * (1 - TEXT_CLASS_CHANGES))
+
+    def correlation(codes: Column) -> Column:
+        total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
+
+        def centred(xs: Column) -> Column:
+            next_ones = F.slice(xs, F.lit(2), F.greatest(F.size(xs) - 1, F.lit(0)))
+            pairs = F.zip_with(xs, next_ones, lambda x, y: x * F.coalesce(y, F.lit(0.0)))
+            return total(pairs) / F.greatest(total(F.transform(xs, lambda x: x * x)), F.lit(1e-9))
+
+        return bound(total(codes) / n, lambda mean: bound(F.transform(codes, lambda x: x - mean), centred))
+
+    r = bound(F.transform(chars, lambda c: F.ascii(c).cast("double")), correlation)
+    serial = (F.atanh(F.least(F.abs(r), F.lit(0.999))) - math.atanh(TEXT_CORRELATION)) * F.sqrt(F.greatest(n - 3, F.lit(1.0)))
+    return bound(F.greatest((chi - runs) / math.sqrt(2), serial), normal_cdf)
 
 
 def length_class(value: Column) -> Column:
@@ -123,8 +168,8 @@ def discovery_limits(docs: DataFrame, text_column: str = "text", false_share: fl
     Benjamini and Hochberg's rule over a histogram of all runs: three length
     classes with 241 steps each reach the driver, whatever the corpus size.
     """
-    runs = docs.where(F.col(text_column).rlike(CANDIDATE)).select(F.explode(
-        F.regexp_extract_all(F.col(text_column), F.lit(CANDIDATE), F.lit(0))).alias("run"))
+    runs = docs.where(F.col(text_column).rlike(RUN)).select(F.explode(
+        F.regexp_extract_all(F.col(text_column), F.lit(CANDIDATE), F.lit(1))).alias("run")).where(judged(F.col("run")))
     counts = runs.select(length_class(F.col("run")).alias("length_class"), chance_step(F.col("run")).alias("step")
                          ).groupBy("length_class", "step").count().collect()
     limits = {}
@@ -138,22 +183,24 @@ def discovery_limits(docs: DataFrame, text_column: str = "text", false_share: fl
     return limits
 
 
-def secret_spans(text: Column, limits: dict[int, int]) -> Column:
-    """All spans by start, then kind; ``random`` ones only where no known form lies."""
-    known = F.concat(*[matches(text, *form) for form in KNOWN_FORMS])
-    limit = F.lit(MOST_STEPS + 1)
-    runs = matches(text, "random", CANDIDATE, 0, 20)
+def judged(run: Column) -> Column:
+    """Whether a run is left to the tests: it was captured, and holds no known form."""
+    return (F.length(run) > 0) & ~run.rlike(KNOWN_RUN)
+
 
-    def random(x: Column) -> Column:
-        least = limit
-        for length, step in limits.items():
-            least = F.when(length_class(x["value"]) == length, step).otherwise(least)
-        return chance_step(x["value"]) >= least
+def passes_for_random(run: Column, limits: dict[int, int]) -> Column:
+    least = F.lit(MOST_STEPS + 1)
+    for length, step in limits.items():
+        least = F.when(length_class(run) == length, step).otherwise(least)
+    return judged(run) & (chance_step(run) >= least)
 
-    free = F.filter(runs, lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
+
+def secret_spans(text: Column, limits: dict[int, int]) -> Column:
+    """All spans by start, then kind; ``random`` ones only where no known form lies."""
+    runs = F.filter(matches(text, "random", CANDIDATE, 1, 20), lambda x: passes_for_random(x["value"], limits))
     order = {kind: i for i, kind in enumerate([*[f[0] for f in KNOWN_FORMS], "random"])}
     rank = F.create_map(*[F.lit(v) for pair in order.items() for v in pair])
-    ranked = F.transform(F.concat(known, F.filter(free, random)), lambda x: F.struct(
+    ranked = F.transform(F.concat(*[matches(text, *form) for form in KNOWN_FORMS], runs), lambda x: F.struct(
         x["start"].alias("start"), rank[x["kind"]].alias("rank"), x["end"].alias("end"), x["kind"].alias("kind")))
     return F.array_sort(ranked)
 
@@ -170,22 +217,19 @@ def find_secrets(docs: DataFrame, text_column: str = "text", spans_column: str =
 def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mark``; other columns stay as they are.
 
-    Overlapping spans become one mark. Texts without secrets, null included, do not change.
+    Assignments are replaced first, then the other known forms, then random
+    strings. Texts without secrets, null included, do not change.
     """
-    spans = "_secret_spans"
-    text = F.col(text_column)
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
-
-    def cut(s: Column, x: Column) -> Column:
-        fresh = x["start"] >= s["at"]
-        gap = F.substring(text, s["at"] + 1, x["start"] - s["at"])
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"),
-                        F.when(fresh, F.concat(s["kept"], gap, F.lit(mark))).otherwise(s["kept"]).alias("kept"))
-
-    cleaned = F.aggregate(F.col(spans), state, cut,
-                          lambda s: F.concat(s["kept"], F.substring(text, s["at"] + 1, F.length(text))))
-    return (find_secrets(docs, text_column, spans)
-            .withColumn(text_column, F.when(F.size(spans) > 0, cleaned).otherwise(text)).drop(spans))
+    def replaced(text: Column, pattern: str, group: int, is_secret) -> Column:
+        marked = F.transform(pieces(text, pattern, group), lambda x: F.array(
+            x["gap"], F.when(is_secret(x["value"]), F.lit(mark)).otherwise(x["hit"])))
+        return F.when(text.rlike(pattern), F.array_join(F.flatten(marked), "")).otherwise(text)
+
+    limits = discovery_limits(docs, text_column)
+    for _, pattern, group, least in KNOWN_FORMS:
+        long_enough = lambda value, least=least: F.length(value) >= least
+        docs = docs.withColumn(text_column, replaced(F.col(text_column), pattern, group, long_enough))
+    return docs.withColumn(text_column, replaced(F.col(text_column), CANDIDATE, 1, lambda value: passes_for_random(value, limits)))
 
 
 def joined_spans(spans: Column) -> Column:

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
+import re
+import string
 import textwrap
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cityflow.llm import (decontamination, licenses, near_duplicates, packing, quality, repeated_bytes, repeated_windows,
                           secrets, sharding, url_filter)
+from cityflow.session import fresh_path
+from tests.conftest import data_root
 
 COLUMNS = "doc_id long, text string, key1 string, n_shingles string"
 
@@ -178,6 +185,90 @@ def test_secrets_and_redaction(spark, no_docs):
     assert secrets.redact_secrets(no_docs).count() == 0
 
 
+def keys_and_names(draw):
+    """Random keys of several encodings, and paths, titles and names in code, all made up for the test."""
+    words = "the best places visit summer guide house garden report update linux server parser stream window Main Index Read zone".split()
+    some = lambda n: [draw.choice(words) for _ in range(n)]
+    names = [make() for _ in range(120) for make in (
+        lambda: "-".join(some(7)) + f"-{draw.randint(1, 2026)}", lambda: f"2026-03-{draw.randint(10, 30)}-" + "-".join(some(5)),
+        lambda: "/".join(some(4)) + f"/v{draw.randint(1, 9)}/" + "_".join(some(3)),
+        lambda: "".join(w.capitalize() for w in some(5)) + str(draw.randint(1, 99)), lambda: "ISO-8601-date-and-time-format")]
+    keys = [make() for _ in range(60) for make in (
+        lambda: base64.b64encode(draw.randbytes(27)).decode(), lambda: base64.urlsafe_b64encode(draw.randbytes(24)).decode(),
+        lambda: "".join(draw.choices(string.ascii_lowercase + string.digits, k=36)))]
+    return keys, names
+
+
+def test_random_keys_are_told_from_names(spark):
+    keys, names = keys_and_names(random.Random(4))
+    for some_keys in (keys, []):
+        docs = spark.createDataFrame([(i, f"see {x} for more") for i, x in enumerate(some_keys + names)], "doc_id long, text string")
+        found = {r.doc_id for r in secrets.find_secrets(docs).where(F.size("secret_spans") > 0).collect()}
+        assert len(found) >= 0.97 * len(some_keys) and all(i < len(some_keys) for i in found)
+    kept = secrets.redact_secrets(docs)
+    assert {r.text for r in kept.collect()} == {f"see {x} for more" for x in names}
+
+
+def test_long_lists_of_checksums_take_seconds(spark):
+    lines = "\n".join(f"{hashlib.sha1(str(i).encode()).hexdigest()}  é-{i}.tar.gz" for i in range(10_000))
+    docs = spark.createDataFrame([(1, lines)], "doc_id long, text string")
+    began = time.monotonic()
+    spans = secrets.find_secrets(docs).first().secret_spans
+    redacted = secrets.redact_secrets(docs).first().text
+    assert time.monotonic() - began < 60
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer("[0-9a-f]{40}", lines)]
+    assert redacted == re.sub("[0-9a-f]{40}", "[secret]", lines)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_known_secrets_match_plain_patterns(spark, folder):
+    tables = str(data_root() / folder)
+    forms = [("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+             ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    for r in secrets.document_secrets(spark, tables).collect():
+        spans = sorted((m.start(), k, f"{kind}:{m.start()}:{m.end()}") for k, (kind, pattern, group, least) in enumerate(forms)
+                       for m in re.finditer(pattern, texts[r.doc_id]) if len(m[group]) >= least)
+        assert r.base_sha256 == hashlib.sha256(",".join(s[2] for s in spans).encode()).hexdigest()
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(s[1] == k for s in spans) for k in range(3)]
+        assert {s[2] for s in spans} <= set(r.spans.split(","))
+
+
+def test_repeats_around_400_bytes_in_a_whole_table(spark, sf001):
+    folder, draw = fresh_path(spark, "planted"), random.Random(6)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    letters = lambda n: "".join(draw.choices(string.ascii_letters, k=n))
+    planted = []
+    for i, size in enumerate([399, 400, 401, 520]):
+        passage = letters(size)
+        planted += [(10**6 + 2 * i + j, f"{letters(300)} {passage} {letters(300)}") for j in range(2)]
+    docs.union(spark.createDataFrame(planted, docs.schema)).write.parquet(f"{folder}/documents.parquet")
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    times = Counter(hash(t[j:j + 400]) for t in texts.values() for j in range(len(t) - 399))
+    want = {}
+    for i, t in texts.items():
+        cut = np.zeros(len(t) + 1, np.int64)
+        for j in range(len(t) - 399):
+            if times[hash(t[j:j + 400])] > 1:
+                cut[j] += 1
+                cut[j + 400] -= 1
+        gone = np.cumsum(cut)[:-1] > 0
+        want[i] = (len(t), int(gone.sum()), hashlib.sha256(np.frombuffer(t, np.uint8)[~gone].tobytes()).hexdigest())
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in repeated_bytes.document_repeats(spark, folder).collect()}
+    assert got == want
+    # The spaces around a passage repeat as well.
+    assert [want[10**6 + i][1] for i in range(8)] == [401, 401, 402, 402, 403, 403, 522, 522]
+
+
+def test_long_patterned_words_are_told_apart(spark):
+    """Words that follow the Thue-Morse sequence and its complement share every polynomial hash modulo 2^64."""
+    bits = [i.bit_count() % 2 for i in range(4096)]
+    one, other = ("".join(pair[b] for b in bits) for pair in ("ab", "ba"))
+    passage = " ".join(f"w{i}" for i in range(19))
+    docs = spark.createDataFrame([(1, f"{one} {passage}"), (2, f"{other} {passage}"), (3, f"{one} {passage}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeated_windows.without_repeated_windows(docs).collect()} == {1: 0, 2: 0, 3: 20}
+
+
 def test_licenses(spark):
     docs = spark.createDataFrame([(1, "text\n  RELEASED under the MIT licence!\nmore"), (2, "Copyright (c) 2020 Someone\n" + licenses.MIT),
                                   (3, "a licence to read"), (4, None)], "doc_id long, text string")
