@@ -52,8 +52,11 @@ def packed_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id
     ``tokenizer_json`` is the content of a tokenizer file whose words end at
     white space. Tokens are found once per distinct word. Each document ends
     with id 2; a null or empty text is that id alone. Equal documents each give
-    their own sequences. Sequences of one length belong in one batch: write the
-    result with ``partitionBy("length")``.
+    their own sequences.
+
+    Within each partition, sequences of one length lie together, as a batch
+    takes them. They are sorted where they are, so a common length fills no
+    single task; ``partitionBy("length")`` writes one file a task for each length.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -96,7 +99,7 @@ def packed_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
     pieces = texts.mapInArrow(cut, ", ".join(f"{n} {k}" for n, k in zip(names, kinds, strict=True)))
-    return pieces.withColumn("sequence_id", F.monotonically_increasing_id())
+    return pieces.sortWithinPartitions("length").withColumn("sequence_id", F.monotonically_increasing_id())
 
 
 def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:

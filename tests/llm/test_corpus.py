@@ -122,6 +122,8 @@ def test_packing_round_trip(docs, no_docs, rows):
     source = packing.read_tokenizer()
     pieces = packing.packed_pieces(docs, source).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
+    in_order = sorted(pieces, key=lambda p: p.sequence_id)
+    assert all(a.length <= b.length for a, b in zip(in_order, in_order[1:]) if a.sequence_id >> 33 == b.sequence_id >> 33)
     for i, text, *_ in rows:
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         assert all(p.length & (p.length - 1) == 0 and p.length <= 4096 for p in own)
