@@ -42,7 +42,7 @@ def _parse_struct(fields: list[str], extra: list[T.StructField]) -> T.StructType
 
 def _nothing_follows(text: Column) -> Column:
     """Whether a text that starts with a JSON object ends with it."""
-    only_brace_is_last = F.instr(text, "}") == F.length(text)
+    only_brace_is_last = text.rlike(r"\A[^}]*\}\z")
     return only_brace_is_last | F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
@@ -96,7 +96,9 @@ def parse_records(records: DataFrame, fields: list[str] | None = None,
     else:
         parsed = present.select(*base)
         message = is_json_object(F.col("_text"))
-    malformed = ~message
+    # Worked out once here, not again for every field that depends on it.
+    parsed = parsed.withColumn("_is_message", message)
+    message = F.col("_is_message")
     cols = [F.col(c).alias(c) for c in keep]
     for n in names:
         v = F.col("_m")[n]
@@ -106,9 +108,9 @@ def parse_records(records: DataFrame, fields: list[str] | None = None,
             v = F.when(F.col("_kinds").isNull() | (F.schema_of_variant(F.col("_kinds")[n]) == "STRING"), v)
         cols.append((v if only_messages else F.when(message, v)).alias(n))
     if only_messages:
-        rows = F.when(~malformed, F.array(F.struct(*cols)))
+        rows = F.when(message, F.array(F.struct(*cols)))
     else:
-        rows = F.array(F.struct(*cols, malformed.alias("malformed"), F.col("_text").alias("_text")))
+        rows = F.array(F.struct(*cols, (~message).alias("malformed"), F.col("_text").alias("_text")))
     return parsed.select(F.inline(rows))
 
 
