@@ -28,6 +28,7 @@ INSIDE_PERCENT = 50
 PHRASES = 2000
 NO_LANGUAGE = "und"
 ONE = 1_000_000
+ROWS_AT_ONCE = 50_000
 
 # Pieces end at these characters and at U+000A to U+000D; words also at space and tab.
 ENDS = np.zeros(256, bool)
@@ -69,8 +70,12 @@ def _edges(longest: int):
                 grams = pa.chunked_array([longest_grams(data, bounds, longest) for _, data, bounds in text_blocks(texts)],
                                          pa.binary())
                 counts = pc.value_counts(grams)
-                yield pa.RecordBatch.from_arrays([pa.repeat(language, len(counts)), counts.field(0).cast(pa.string()),
-                                                  counts.field(1)], ["lang", "phrase", "n"])
+                del grams
+                # Small batches, as each is held by both this process and the executor.
+                for at in range(0, len(counts), ROWS_AT_ONCE):
+                    rows = counts.slice(at, ROWS_AT_ONCE).flatten()
+                    yield pa.RecordBatch.from_arrays([pa.repeat(language, len(rows[0])), rows[0].cast(pa.string()), rows[1]],
+                                                     ["lang", "phrase", "n"])
     return run
 
 
