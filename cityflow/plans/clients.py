@@ -1,9 +1,12 @@
-"""Clients over time and over all sources: retention by cohort, and one profile per customer."""
+"""Clients over time and over all sources: retention by cohort, buying segments, and one profile per customer."""
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from cityflow.functions.dates import strict_timestamp
 from cityflow.functions.numbers import integer_text
 from cityflow.functions.phones import valid_phone
 from cityflow.functions.text import trim_control
+from cityflow.operators.grouping import spread_for_iterations
 from cityflow.plans.invoices import INVOICES, is_cancellation, line_amount
 from cityflow.session import use_utc
 from cityflow.sources.tables import read_table, write_and_read
@@ -44,6 +48,51 @@ def client_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_retention(lines.select(F.col("_c0").alias("client"), month.alias("month")).where("month is not null"))
 
 
+# --- Segments ---------------------------------------------------------------------------
+
+def buying_measures(lines: DataFrame) -> DataFrame:
+    """Per client: days from the last purchase to the latest of all clients, invoices, and money spent."""
+    at = strict_timestamp("InvoiceDate")
+    bought = lines.where(F.col("_c0").isNotNull() & F.col("InvoiceNo").isNotNull() & ~is_cancellation() & at.isNotNull())
+    # Invoices first, so a client with very many lines is no single task.
+    invoices = bought.groupBy(F.col("_c0").alias("client_id"), "InvoiceNo").agg(F.max(F.to_date(at)).alias("day"), F.sum(line_amount()).alias("amount"))
+    clients = write_and_read(invoices.groupBy("client_id").agg(
+        F.max("day").alias("day"), F.count(F.lit(1)).alias("invoices"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("spend")), "buying-measures")
+    latest = clients.agg(F.max("day")).first()[0]
+    return clients.select("client_id", F.datediff(F.lit(latest).cast("date"), "day").alias("recency_days"), "invoices", "spend")
+
+
+def segment_clients(clients: DataFrame, k: int = 4, seeds: int = 5) -> DataFrame:
+    """Put clients into ``k`` segments by k-means over recency, invoices and spend.
+
+    Invoices and spend count by their order of magnitude, so a few very large
+    clients are no segment of their own, and all three measures weigh the same. Of
+    ``seeds`` runs the tightest segments are kept. Fewer different clients than
+    ``k`` give fewer segments.
+    """
+    measures = {"recency_days": F.col("recency_days").cast("double"), "invoices": F.log1p("invoices"),
+                "spend": F.signum("spend") * F.log1p(F.abs("spend"))}
+    spreads = clients.agg(*[F.stddev_pop(m).alias(name) for name, m in measures.items()]).first()
+    if spreads["invoices"] is None:
+        return clients.withColumn("segment", F.lit(None).cast("int"))
+    scaled = clients.withColumns({f"__{name}": m / F.lit(spreads[name] or 1.0) for name, m in measures.items()})
+    points = VectorAssembler(inputCols=[f"__{name}" for name in measures], outputCol="__point").transform(scaled)
+    kept = spread_for_iterations(clients.sparkSession, points.select("__point")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = [KMeans(k=k, seed=seed, featuresCol="__point", predictionCol="__segment", solver="row").fit(kept) for seed in range(1, seeds + 1)]
+        best = min(models, key=lambda model: model.summary.trainingCost)
+    finally:
+        kept.unpersist()
+    return best.transform(points).select(*clients.columns, (F.col("__segment") + 1).alias("segment"))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Segments of clients by how recently, how often and for how much they buy."""
+    use_utc(spark)
+    return segment_clients(buying_measures(read_table(spark, tables_dir, INVOICES)), k)
+
+
 # --- Profiles ---------------------------------------------------------------------------
 
 def order_profile(orders: DataFrame) -> DataFrame:

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from cityflow.functions.text import (capitalize_first, count_suffix, is_blank_control,
                                      split_single_space, trim_control, word_count)
+from cityflow.operators.grouping import top_k_per_group
 from cityflow.session import use_utc
 from cityflow.sinks.files import write_text_tuples
 from cityflow.sources.files import text_scan
-from cityflow.sources.tables import read_table
+from cityflow.sources.tables import read_table, write_and_read
 
 LINES = "text_lines"
 # The word searched for in text lines by default.
 NEEDLE = "banane"
+# Runs of letters, marks and decimal digits.
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +126,26 @@ def word_count_files(spark: SparkSession, folder: str, out_dir: str) -> DataFram
         raise ValueError("the output folder must lie outside the input folder")
     save_counts_as_text(count_tokens(read_text_files(spark, folder)), out_dir)
     return read_saved_counts(spark, out_dir)
+
+
+def file_keywords(lines: DataFrame, listed: int = 10) -> DataFrame:
+    """The ``listed`` words of each file with the highest score, ties by code point.
+
+    A word scores its occurrences in the file times the logarithm of all files over
+    the files that have it, so a word of every file scores 0. Words are counted per
+    file first; no task sees a file's text as a whole.
+    """
+    words = lines.select("path", F.explode(F.regexp_extract_all("value", F.lit(WORD), F.lit(0))).alias("word"))
+    counts = write_and_read(words.groupBy("path", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("occurrences")),
+                            "file-words")
+    files = lines.select("path").distinct().count()
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("occurrences") * F.log(F.lit(files) / F.col("files")), 6)
+    scored = counts.join(holders, "word").select("path", "word", "occurrences", score.alias("score"))
+    best = top_k_per_group(scored, ["path"], [F.col("score").desc(), F.col("word").asc()], listed, "keyword_rank")
+    return best.select("path", "keyword_rank", "word", "occurrences", "score")
+
+
+def text_file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that most set each text file apart from the others."""
+    return file_keywords(_lines(spark, tables_dir))

@@ -24,7 +24,9 @@ from cityflow.streaming.city_kpis import (KPI_STREAM_COLUMNS, batch_partitioned_
 from cityflow.streaming.audit import start_batch_counts, start_record_audit
 from cityflow.streaming.dedup import read_message_dedup, start_message_dedup
 from cityflow.streaming.hashtags import read_popular_hashtags, start_popular_hashtags
+from cityflow.streaming.status_store import read_standing, start_status_store, store_merged
 from cityflow.streaming.statuses import start_status_ingest, status_line_stream
+from cityflow.streaming.surges import read_surges, start_town_hours
 
 RECORDS = "tweet_records"
 AUDIT_SCHEMA = ("topic string, partition int, offset long, arrived_at timestamp, key_text string, "
@@ -119,3 +121,21 @@ def status_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines = status_line_stream(spark, table_stream_path(tables_dir, "raw_statuses"))
     _run(start_status_ingest(lines, topic, f"{base}/checkpoint", servers, f"{base}/records", available_now=True))
     return messages(read_written(spark, f"{base}/records", "key string, value string, topic string"), keep=[])
+
+
+def status_store_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The statuses of the live feed (``raw_statuses``) that still stand, each in its newest version."""
+    use_utc(spark)
+    base = out_dir or fresh_path(spark, "status_store")
+    lines = status_line_stream(spark, table_stream_path(tables_dir, "raw_statuses"))
+    _run(start_status_store(lines, f"{base}/changes", f"{base}/checkpoint", available_now=True))
+    store_merged(spark, f"{base}/changes", f"{base}/table")
+    return read_standing(spark, f"{base}/table")
+
+
+def city_surge_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, factor: float = 3,
+                             min_messages: int = 5) -> DataFrame:
+    """Hours in which a town sent far more messages than in the 24 hours before."""
+    base = out_dir or fresh_path(spark, "city_surges")
+    _run(start_town_hours(_replay(spark, tables_dir), f"{base}/table", f"{base}/checkpoint", available_now=True))
+    return read_surges(spark, f"{base}/table", factor, min_messages)

@@ -42,12 +42,17 @@ def count_of(path: str) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
 
+def status_text() -> Column:
+    """The whole text of a parsed status, also if ``text`` holds only its start."""
+    return F.coalesce(text_of("extended_tweet.full_text"), text_of("text"))
+
+
 def flat_statuses(lines: DataFrame) -> DataFrame:
     """One message, in the declared fields, for every status among the feed's lines (column ``body``)."""
     parsed = lines.where(F.col("body").contains("id_str")).select("body", F.from_json("body", NESTED, STRICT).alias("s"))
     created = text_of("created_at")
     day = F.when(created.rlike(CREATED_AT), F.try_to_date(F.regexp_replace(created, CREATED_AT, "$3 $1 $2"), "yyyy MMM dd"))
-    fields = {"event_date": day, "text": F.coalesce(text_of("extended_tweet.full_text"), text_of("text"))}
+    fields = {"event_date": day, "text": status_text()}
     fields |= {name: text_of(path) for name, path in TEXTS.items()} | {name: count_of(path) for name, path in COUNTS.items()}
     # Through a generator, no filter is pushed below the parse to run it again.
     status = fields["id"].isNotNull() & is_json_object(F.col("body"))
