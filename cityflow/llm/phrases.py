@@ -67,15 +67,14 @@ def _edges(longest: int):
             languages = batch.column("lang")
             for language in pc.unique(languages):
                 texts = batch.column("text").filter(pc.equal(languages, language))
-                grams = pa.chunked_array([longest_grams(data, bounds, longest) for _, data, bounds in text_blocks(texts)],
-                                         pa.binary())
-                counts = pc.value_counts(grams)
-                del grams
-                # Small batches, as each is held by both this process and the executor.
-                for at in range(0, len(counts), ROWS_AT_ONCE):
-                    rows = counts.slice(at, ROWS_AT_ONCE).flatten()
-                    yield pa.RecordBatch.from_arrays([pa.repeat(language, len(rows[0])), rows[0].cast(pa.string()), rows[1]],
-                                                     ["lang", "phrase", "n"])
+                # Counting a block of text at a time bounds the memory; Spark adds up the counts.
+                for _, data, bounds in text_blocks(texts):
+                    counts = pc.value_counts(longest_grams(data, bounds, longest))
+                    # Small batches, as each is held by both this process and the executor.
+                    for at in range(0, len(counts), ROWS_AT_ONCE):
+                        rows = counts.slice(at, ROWS_AT_ONCE).flatten()
+                        yield pa.RecordBatch.from_arrays([pa.repeat(language, len(rows[0])), rows[0].cast(pa.string()), rows[1]],
+                                                         ["lang", "phrase", "n"])
     return run
 
 
