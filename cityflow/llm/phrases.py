@@ -87,13 +87,13 @@ def gram_counts(docs: DataFrame, lang_column: str, text_column: str, longest: in
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
     edges = stored(texts.mapInArrow(_edges(longest), "lang string, phrase string, n long")
-                   .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("words", words_of()), "edges")
+                   .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("words", words_of()), "edges", "zstd")
     level = edges.where(F.col("words") == longest)
     levels = [level.where(F.col("n") >= least)]
     for words in range(longest - 1, 0, -1):
         left = level.union(edges.where(F.col("words") == words))
         level = stored(left.groupBy("lang", F.substring_index("phrase", " ", words).alias("phrase")).agg(
-            F.sum("n").alias("n")).withColumn("words", F.lit(words)), "nodes")
+            F.sum("n").alias("n")).withColumn("words", F.lit(words)), "nodes", "zstd")
         levels.append(level.where(F.col("n") >= least))
     totals = level.groupBy("lang").agg(F.sum("n").alias("total"))
     return stored(reduce(DataFrame.union, levels), "phrase-counts"), totals
